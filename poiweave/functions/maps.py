@@ -36,3 +36,13 @@ def null_if_empty(m: Column) -> Column:
 
 def empty_string_map() -> Column:
     return F.create_map().cast("map<string,string>")
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Inside higher-order functions the optimizer cannot share a repeated
+    subexpression, so a costly value read several times would be computed
+    each time; binding it to a variable computes it once per row.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

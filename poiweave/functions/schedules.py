@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from poiweave.functions.maps import let
 from poiweave.functions.text import dmy_to_iso, is_blank, month_day, strip_ws
 
 WEEK = ["Mo", "Tu", "We", "Th", "Fr", "Sa", "Su"]
@@ -56,16 +57,18 @@ def hours_from_date_lists(starts: Column, ends: Column, sep: str = "<br />") ->
         parts = F.coalesce(F.split(c, sep.replace("/", "\\/")), F.array().cast("array<string>"))
         return F.filter(F.transform(parts, lambda d: dmy_to_iso(strip_ws(d))), lambda d: d.isNotNull())
 
-    s, e = dates(starts), dates(ends)
-    both = F.concat(s, e)
-    pairs = F.transform(
-        s, lambda d, i: F.array_join(F.array_distinct(F.array(month_day(d), month_day(F.get(e, i)))), "-")
-    )
-    return _schedule(
-        F.when(F.size(both) > 0, F.array_min(both)),
-        F.when(F.size(both) > 0, F.array_max(both)),
-        F.array_join(pairs, ";"),
-    )
+    def with_lists(s: Column, e: Column) -> Column:
+        both = F.concat(s, e)
+        pairs = F.transform(
+            s, lambda d, i: F.array_join(F.array_distinct(F.array(month_day(d), month_day(F.get(e, i)))), "-")
+        )
+        return _schedule(
+            F.when(F.size(both) > 0, F.array_min(both)),
+            F.when(F.size(both) > 0, F.array_max(both)),
+            F.array_join(pairs, ";"),
+        )
+
+    return let(F.struct(dates(starts).alias("s"), dates(ends).alias("e")), lambda x: with_lists(x["s"], x["e"]))
 
 
 def _ruby_split(text: Column, sep_regex: str) -> Column:
@@ -99,22 +102,33 @@ def _shared_layout(rest: Column) -> Column:
 def _grid_layout(rest: Column) -> Column:
     # The last field (closed days) is dropped; trailing empty fields were
     # already removed, so a grid without closed days loses its last time.
-    times = F.slice(rest, 1, F.greatest(F.size(rest) - 1, F.lit(0)))
-    n_slices = F.ceil(F.size(times) / 4).cast("int")
-    idx = F.sequence(F.lit(0), n_slices - 1)
-    slices = F.when(n_slices > 0, F.transform(idx, lambda i: F.slice(times, i * 4 + 1, 4))).otherwise(F.array())
-    keys = F.transform(slices, lambda s: F.concat(F.size(s).cast("string"), F.lit(":"), F.array_join(s, "|", "~")))
     week = F.array(*[F.lit(d) for d in WEEK])
-    firsts = F.filter(F.sequence(F.lit(0), F.size(keys) - 1), lambda i: F.array_position(keys, F.get(keys, i)) == i + 1)
-    groups = F.transform(
-        firsts,
-        lambda i: days_hours(
-            F.array_join(F.transform(F.filter(F.sequence(F.lit(0), F.size(keys) - 1), lambda j: F.get(keys, j) == F.get(keys, i)),
-                                     lambda j: F.get(week, j)), ","),
-            F.get(F.get(slices, i), 0), F.get(F.get(slices, i), 1), F.get(F.get(slices, i), 2), F.get(F.get(slices, i), 3),
-        ),
-    )
-    return F.when(F.size(keys) > 0, F.nullif(F.array_join(groups, ","), F.lit("")))
+
+    def with_slices(slices: Column) -> Column:
+        keys = F.transform(slices, lambda s: F.concat(F.size(s).cast("string"), F.lit(":"), F.array_join(s, "|", "~")))
+
+        def with_keys(keys: Column) -> Column:
+            idx = F.sequence(F.lit(0), F.size(keys) - 1)
+            firsts = F.filter(idx, lambda i: F.array_position(keys, F.get(keys, i)) == i + 1)
+            groups = F.transform(
+                firsts,
+                lambda i: let(F.get(slices, i), lambda sl: days_hours(
+                    F.array_join(F.transform(F.filter(idx, lambda j: F.get(keys, j) == F.get(keys, i)),
+                                             lambda j: F.get(week, j)), ","),
+                    F.get(sl, 0), F.get(sl, 1), F.get(sl, 2), F.get(sl, 3),
+                )),
+            )
+            return F.when(F.size(keys) > 0, F.nullif(F.array_join(groups, ","), F.lit("")))
+
+        return let(keys, with_keys)
+
+    def with_times(times: Column) -> Column:
+        n_slices = F.ceil(F.size(times) / 4).cast("int")
+        slices = F.when(n_slices > 0, F.transform(F.sequence(F.lit(0), n_slices - 1),
+                                                  lambda i: F.slice(times, i * 4 + 1, 4))).otherwise(F.array())
+        return let(slices, with_slices)
+
+    return let(F.slice(rest, 1, F.greatest(F.size(rest) - 1, F.lit(0))), with_times)
 
 
 def hours_from_packed(text: Column, layout: str = "auto") -> Column:
@@ -131,21 +145,28 @@ def hours_from_packed(text: Column, layout: str = "auto") -> Column:
 
     def render(p):
         raw_n = F.size(F.split(p, "\\|"))
-        parts = F.transform(_ruby_split(p, "\\|"), _presence)
-        on = F.get(parts, 0)
-        off = F.get(parts, 1)
-        on_iso = F.when(on.isNotNull(), F.array_join(F.reverse(F.split(on, "/")), "-"))
-        off_iso = F.when(off.isNotNull(), F.array_join(F.reverse(F.split(off, "/")), "-"))
-        rest = F.when(F.size(parts) > 2, F.slice(parts, 3, 1 << 16)).otherwise(F.array().cast("array<string>"))
         grid = {"shared": F.lit(False), "grid": F.lit(True)}.get(layout, raw_n > 7)
-        dh = F.when(grid, _grid_layout(rest)).otherwise(_shared_layout(rest))
-        txt = F.concat_ws(" ", date_range(on_iso, off_iso), dh)
-        return F.struct(on_iso.alias("on"), off_iso.alias("off"), txt.alias("txt"))
-
-    rendered = F.transform(periods, render)
-    texts = F.filter(F.transform(rendered, lambda r: r["txt"]), lambda t: t != "")
-    ons = F.filter(F.transform(rendered, lambda r: r["on"]), lambda d: d.isNotNull())
-    offs = F.filter(F.transform(rendered, lambda r: r["off"]), lambda d: d.isNotNull())
-    return F.when(text.isNotNull(), _schedule(
-        F.array_min(ons), F.array_max(offs), F.nullif(F.array_join(texts, ";"), F.lit(""))
-    ))
+
+        def with_parts(parts: Column) -> Column:
+            on = F.get(parts, 0)
+            off = F.get(parts, 1)
+            on_iso = F.when(on.isNotNull(), F.array_join(F.reverse(F.split(on, "/")), "-"))
+            off_iso = F.when(off.isNotNull(), F.array_join(F.reverse(F.split(off, "/")), "-"))
+            rest = F.when(F.size(parts) > 2, F.slice(parts, 3, 1 << 16)).otherwise(F.array().cast("array<string>"))
+
+            def with_rest(x: Column) -> Column:
+                dh = F.when(grid, _grid_layout(x["rest"])).otherwise(_shared_layout(x["rest"]))
+                txt = F.concat_ws(" ", date_range(x["on"], x["off"]), dh)
+                return F.struct(x["on"].alias("on"), x["off"].alias("off"), txt.alias("txt"))
+
+            return let(F.struct(on_iso.alias("on"), off_iso.alias("off"), rest.alias("rest")), with_rest)
+
+        return let(F.transform(_ruby_split(p, "\\|"), _presence), with_parts)
+
+    def summary(rendered: Column) -> Column:
+        texts = F.filter(F.transform(rendered, lambda r: r["txt"]), lambda t: t != "")
+        ons = F.filter(F.transform(rendered, lambda r: r["on"]), lambda d: d.isNotNull())
+        offs = F.filter(F.transform(rendered, lambda r: r["off"]), lambda d: d.isNotNull())
+        return _schedule(F.array_min(ons), F.array_max(offs), F.nullif(F.array_join(texts, ";"), F.lit("")))
+
+    return F.when(text.isNotNull(), let(F.transform(periods, render), summary))

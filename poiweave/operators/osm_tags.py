@@ -192,9 +192,13 @@ def resolve_names(df: DataFrame) -> DataFrame:
     takes the first of name, alt_name, loc_name, official_name that has it.
     Finally ``fr`` becomes ``fr-FR`` when that is absent, and is dropped when
     equal to it.
+
+    Every intermediate map is its own column: the optimizer keeps a costly
+    expression that is read several times in a separate projection instead
+    of copying it into each reader.
     """
     tags = F.col("tags")
-    maps = {}
+    staged = df
     for key in TEXT_KEYS:
         m = _suffix_map(tags, key)
         bare = tags[key]
@@ -202,30 +206,37 @@ def resolve_names(df: DataFrame) -> DataFrame:
         with_default = F.when(
             locales_only["fr-FR"].isNull(), F.map_concat(locales_only, F.create_map(F.lit("fr-FR"), bare))
         ).otherwise(locales_only)
-        maps[key] = F.when(bare.isNotNull(), with_default).otherwise(m)
-    locales = F.array_distinct(F.flatten(F.array(*[F.map_keys(maps[k]) for k in NAME_KEYS])))
-    name = F.map_from_arrays(
-        locales, F.transform(locales, lambda loc: F.coalesce(*[maps[k][loc] for k in NAME_KEYS]))
-    )
-
-    def fr_variant(m: Column) -> Column:
-        moved = F.when(
+        staged = staged.withColumn(f"_m_{key}", F.when(bare.isNotNull(), with_default).otherwise(m))
+    maps = {k: F.col(f"_m_{k}") for k in TEXT_KEYS}
+    staged = staged.withColumn(
+        "_locales", F.array_distinct(F.flatten(F.array(*[F.map_keys(maps[k]) for k in NAME_KEYS]))))
+    locales = F.col("_locales")
+    staged = staged.withColumn("_name", F.map_from_arrays(
+        locales, F.transform(locales, lambda loc: F.coalesce(*[maps[k][loc] for k in NAME_KEYS]))))
+
+    def fr_moved(m: Column) -> Column:
+        return F.when(
             m["fr-FR"].isNull() & m["fr"].isNotNull(),
             F.map_concat(F.map_filter(m, lambda k, v: k != "fr"), F.create_map(F.lit("fr-FR"), m["fr"])),
         ).otherwise(m)
+
+    def fr_dropped(moved: Column) -> Column:
         return null_if_empty(F.map_filter(moved, lambda k, v: ~((k == "fr") & (v == moved["fr-FR"]))))
 
+    staged = staged.withColumn("_name_moved", fr_moved(F.col("_name"))) \
+        .withColumn("_desc_moved", fr_moved(maps["description"]))
     prefixes = TEXT_KEYS
     rest = F.map_filter(
         tags,
         lambda k, v: ~(F.array_contains(F.array(*[F.lit(p) for p in prefixes]), k)
                        | F.exists(F.array(*[F.lit(p + ":") for p in prefixes]), lambda q: k.startswith(q))),
     )
-    extra = {k: null_if_empty(maps[k]) for k in ("alt_name", "loc_name", "official_name")}
-    out = df.withColumn("name", fr_variant(name)).withColumn("description", fr_variant(maps["description"]))
-    for k, v in extra.items():
-        out = out.withColumn(k, v)
-    return out.withColumn("tags", rest)
+    out = staged.withColumn("name", fr_dropped(F.col("_name_moved"))) \
+        .withColumn("description", fr_dropped(F.col("_desc_moved")))
+    for k in ("alt_name", "loc_name", "official_name"):
+        out = out.withColumn(k, null_if_empty(maps[k]))
+    out = out.withColumn("tags", rest)
+    return out.drop(*[f"_m_{k}" for k in TEXT_KEYS], "_locales", "_name", "_name_moved", "_desc_moved")
 
 
 def merge_phone_street(df: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiweave.functions import geometry as G
+from poiweave.model import FEATURE_SCHEMA, rejects, to_features, vlist, vnum, vtext, vtexts
 from poiweave.operators import osm_tags as T
 from poiweave.operators.attributes import exclude_rows, filter_by_values, select_layers, trim_map
 from poiweave.operators.geocode import reverse_geocode
@@ -24,6 +25,8 @@ from poiweave.operators.taxonomy import (
     taxonomy_rules,
     taxonomy_translations,
 )
+from poiweave.session import work_dir
+from poiweave.sources.layers import write_catalog, write_layers
 from poiweave.sources.osm import osm_features
 from poiweave.sources.tables import read_table
 
@@ -194,3 +197,104 @@ def reverse_geocode_rows(spark: SparkSession, root: str) -> DataFrame:
     pts = e.select(*KEY, "lon", "lat", t["addr:postcode"].alias("postcode"), t["addr:city"].alias("city"),
                    t["addr:street"].alias("street"), t["addr:place"].alias("place"))
     return reverse_geocode(pts, read_table(spark, root, "addresses"), 500.0, KEY)
+
+
+def latest_elements(elements: DataFrame) -> DataFrame:
+    """One row per element: its highest version (repeated and late rows carry the same content)."""
+    cols = [c for c in elements.columns if c not in ("elem_type", "elem_id")]
+    best = elements.groupBy("elem_type", "elem_id").agg(
+        F.max_by(F.struct(*cols), F.col("version")).alias("e"))
+    return best.select("elem_type", "elem_id", *[F.col(f"e.{c}").alias(c) for c in cols])
+
+
+def _first_entries(entries: Column) -> Column:
+    """A map from (key, value) entries, the first entry of a key winning."""
+    keys = F.transform(entries, lambda e: e["key"])
+    kept = F.filter(entries, lambda e, i: (F.array_position(keys, e["key"]) == i + 1) & e["value"].isNotNull())
+    return F.map_from_entries(kept)
+
+
+def normalized_bag(df: DataFrame) -> Column:
+    """The feature ``tags`` bag of a row that went through all normalisation stages."""
+    def entries_of(m: Column, to_v) -> Column:
+        return F.transform(F.map_entries(F.coalesce(m, F.create_map())),
+                           lambda e: F.struct(e["key"].alias("key"), to_v(e["value"]).alias("value")))
+
+    def one(key: str, v: Column) -> Column:
+        return F.array(F.struct(F.lit(key).alias("key"), v.alias("value")))
+
+    maps = [n for n in ("addr", "ref", "source", "route", "name", "description", "alt_name", "loc_name",
+                        "official_name") if n in df.columns]
+    parts = [one(n, vtexts(F.col(n))) for n in maps]
+    parts += [one("phone", vlist(F.col("phone"))),
+              one("mapillary", vnum(F.col("mapillary"))),
+              one("panoramax", vtext(F.col("panoramax"))),
+              one("type", vtext(F.col("type"))),
+              one("colour", vtext(F.col("colour"))),
+              one("length", vtext(F.col("length")))]
+    parts.append(entries_of(F.col("capacities"), lambda v: v.cast("variant")))
+    parts.append(entries_of(F.col("lists"), lambda v: vlist(v)))
+    parts.append(entries_of(F.col("tags"), lambda v: vtext(v)))
+    return _first_entries(F.concat(*parts))
+
+
+def osm_poi_features(spark: SparkSession, root: str, area_level: int = 6,
+                     area_ids: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(features, leaves) of the taxonomy-driven OSM job, not yet written.
+
+    Elements are reduced to their latest version, restricted to the listed
+    areas (all areas of ``area_level`` unless ``area_ids`` is given),
+    assigned to every taxonomy leaf whose selectors they meet, and
+    normalised.  An element in several leaves gives one feature per leaf.
+    """
+    elements = latest_elements(_elements(spark, root))
+    areas = read_table(spark, root, "admin_areas")
+    listed = (spark.createDataFrame([(int(a),) for a in area_ids], "area_id BIGINT") if area_ids is not None
+              else areas.where(F.col("admin_level") == area_level).select("area_id"))
+    inside = within_areas(element_positions(elements), areas, listed).where(F.col("elem_id").isNotNull()) \
+        .select("elem_type", "elem_id").distinct()
+    leaves = _leaves(spark, root)
+    layered = classify_by_selectors(elements, selector_table(leaves))
+    kept = elements.join(inside, ["elem_type", "elem_id"], "left_semi")
+    feats = osm_features(kept)
+    norm = T.normalize_tags(feats)
+    norm = norm.withColumn("bag", normalized_bag(norm))
+    placed = norm.join(layered, ["elem_type", "elem_id"])
+    out = to_features(placed, layer=F.col("layer"), id=F.col("id"), updated_at=F.col("updated_at"),
+                      geometry=F.col("geometry"), tags=F.col("bag"), source=F.lit("osm_elements"))
+    return out, leaves
+
+
+def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, job: str = "osm",
+                   area_level: int = 6) -> DataFrame:
+    """Publish one normalised layer per taxonomy leaf (empty leaves included) with its catalog.
+
+    Features without a geometry or at (0, 0) are rejected
+    (``missing_geometry``, ``null_island_geometry``); malformed ones are
+    published and left to the geometry report.  Writes ``data``, ``rejects``, ``manifest``
+    and the catalog (metadata from leaf labels, rules from selectors,
+    value translations).  Returns the published features as
+    (layer, id, updated_at, geometry_type, n_tags).
+    """
+    out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/{job}"
+    feats, leaves = osm_poi_features(spark, root, area_level)
+    status = geometry_status(F.col("geometry"))
+    checked = feats.withColumn("_status", status)
+    dropped = F.col("_status").isin("missing", "null_island")
+    good = checked.where(~dropped).drop("_status")
+    refused = rejects(checked.where(dropped), layer=F.col("layer"), id=F.col("id"),
+                      stage="check_geometry", reason=F.concat(F.col("_status"), F.lit("_geometry")))
+    layers = leaves.select("layer", F.map_filter(F.create_map(F.lit("fr-FR"), F.col("label_fr"),
+                                                              F.lit("en-US"), F.col("label_en")),
+                                                 lambda k, v: v.isNotNull()).alias("name"),
+                           F.lit('<a href="https://www.openstreetmap.org/copyright" target="_blank">'
+                                 '&copy; OpenStreetMap contributors</a>').alias("attribution"),
+                           F.lit(False).alias("internal")).dropDuplicates(["layer"])
+    write_layers(good, layers, out)
+    refused.write.mode("overwrite").parquet(f"{out}/rejects")
+    ontology = read_table(spark, root, "ontology")
+    write_catalog(layers, f"{out}/catalog", rules=taxonomy_rules(leaves),
+                  translations=taxonomy_translations(ontology), selectors=selector_table(leaves))
+    back = spark.read.schema(FEATURE_SCHEMA).parquet(f"{out}/data")
+    return back.select("layer", "id", "updated_at", F.col("geometry.type").alias("geometry_type"),
+                       F.size("tags").cast("int").alias("n_tags"))

@@ -202,9 +202,11 @@ def map_records(records: DataFrame, photo_base_url: str = "https://media.example
     checks = checks[:6] + [("mapping_error", ~c("_stars_known") | c("_bad_route"))] + checks[6:]
     admitted, refused = admit(df, checks)
     is_event = c("ObjectTypeName") == EVENT_TYPE
-    packed = hours_from_packed(c("OUVERTURE"))
-    dated = hours_from_date_lists(c("DATESDEBUT"), c("DATESFIN"))
-    cats = FD.fold_category_tags(FD.unpack_fields(c("CUISINE")), CUISINES)
+    # Values read several times are computed once, in their own projection.
+    admitted = admitted.withColumn("_packed", hours_from_packed(c("OUVERTURE"))) \
+        .withColumn("_dated", hours_from_date_lists(c("DATESDEBUT"), c("DATESFIN"))) \
+        .withColumn("_cats", FD.fold_category_tags(FD.unpack_fields(c("CUISINE")), CUISINES))
+    packed, dated, cats = c("_packed"), c("_dated"), c("_cats")
     photos = F.transform(FD.unpack_fields(c("PHOTO"), part=0), lambda p: F.concat(F.lit(photo_base_url), p))
     urls = F.filter(FD.unpack_fields(c("URL")), valid_https)
     steps = FD.explode_steps(df, "SyndicObjectID", "ETAPE", "Updated", STEP_LAYER)
