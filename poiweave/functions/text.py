@@ -78,3 +78,33 @@ def dmy_to_iso(c: Column) -> Column:
         c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
         F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2)),
     )
+
+
+# Latin letters with diacritics and the plain letters they fold to (same position).
+ACCENTED = "àáâãäåāăąèéêëēĕėęěìíîïĩīĭįòóôõöøōŏőùúûüũūŭůűųýÿçćĉċčñńņňďđĝğġģĥħĵķĺļľłŕŗřśŝşšţťŧŵŷźżž"
+PLAIN = "aaaaaaaaaeeeeeeeeeiiiiiiiiooooooooouuuuuuuuuuyycccccnnnnddgggghhjkllllrrrsssstttwyzzz"
+# Ligatures that fold to two letters.
+LIGATURES = {"œ": "oe", "æ": "ae", "Œ": "OE", "Æ": "AE", "ß": "ss"}
+
+
+def fold_accents(c: Column) -> Column:
+    """Remove diacritics from Latin letters (``é`` to ``e``, ``Ç`` to ``C``, ``œ`` to ``oe``)."""
+    out = F.translate(c, ACCENTED + ACCENTED.upper(), PLAIN + PLAIN.upper())
+    for lig, plain in LIGATURES.items():
+        out = F.regexp_replace(out, lig, plain)
+    return out
+
+
+def layer_slug(label: Column) -> Column:
+    """A layer name from a label: ``Salon de thé & café`` gives ``salon-de-the-and-cafe``."""
+    s = strip_ws(F.regexp_replace(label, r"\s+", " "))
+    s = F.regexp_replace(F.regexp_replace(s, " ", "-"), "&", "and")
+    s = F.regexp_replace(fold_accents(s), r"[^\p{L}\p{N}_-]", "")
+    return F.lower(F.regexp_replace(s, "-+", "-"))
+
+
+def url_slug(label: Column) -> Column:
+    """A detail-link slug: accents removed, quotes and signs deleted, other runs of symbols as ``-``."""
+    s = F.regexp_replace(fold_accents(label), "[°«»/'\"’><®]", "")
+    s = F.regexp_replace(F.lower(s), "[^a-z0-9_-]+", "-")
+    return F.regexp_replace(s, "^-+|-+$", "")
