@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from poiweave.functions import geometry as G
 from poiweave.functions.text import is_blank, lenient_double
@@ -32,9 +33,16 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", quote: str =
 
 def point_columns(df: DataFrame, id_cols: list[str], lon: str, lat: str, timestamp: str | None) -> DataFrame:
     """Adds id, updated_at, lon_read, lat_read, has_geometry and null_island to a flat table."""
+    def read(c: str):
+        # Numeric columns are taken as they are; text is read leniently (a
+        # double printed as text may use an exponent, which text rules misread).
+        if isinstance(df.schema[c].dataType, NumericType):
+            return F.col(c).cast("double")
+        return lenient_double(F.col(c))
+
     missing = is_blank(F.col(lon).cast("string")) | is_blank(F.col(lat).cast("string"))
-    x = F.when(~missing, lenient_double(F.col(lon).cast("string")))
-    y = F.when(~missing, lenient_double(F.col(lat).cast("string")))
+    x = F.when(~missing, read(lon))
+    y = F.when(~missing, read(lat))
     ts = F.coalesce(F.col(timestamp).cast("string"), F.lit(EPOCH)) if timestamp else F.lit(EPOCH)
     return df.select(
         "*",
