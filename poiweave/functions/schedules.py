@@ -170,3 +170,164 @@ def hours_from_packed(text: Column, layout: str = "auto") -> Column:
         return _schedule(F.array_min(ons), F.array_max(offs), F.nullif(F.array_join(texts, ";"), F.lit("")))
 
     return F.when(text.isNotNull(), let(F.transform(periods, render), summary))
+
+
+# Typed opening periods of tourism objects.
+PERIODS_TYPE = (
+    "ARRAY<STRUCT<dateDebut: STRING, dateFin: STRING, type: STRING, tousLesAns: BOOLEAN, "
+    "horaireOuverture: STRING, horaireFermeture: STRING, ouverturesJournalieres: ARRAY<STRUCT<jour: STRING>>, "
+    "ouverturesJourDuMois: ARRAY<STRUCT<jour: STRING, jourDuMois: STRING>>, "
+    "ouverturesExceptionnelles: ARRAY<STRUCT<dateOuverture: STRING, dateSpeciale: STRING>>>>"
+)
+CLOSURES_TYPE = "ARRAY<STRUCT<dateFermeture: STRING, dateSpeciale: STRING>>"
+
+# Upper-case French weekday names of typed periods and their day codes.
+PERIOD_DAYS = {
+    "LUNDI": "Mo", "MARDI": "Tu", "MERCREDI": "We", "JEUDI": "Th", "VENDREDI": "Fr", "SAMEDI": "Sa",
+    "DIMANCHE": "Su",
+}
+# Week of the month of a day: first to fourth, and last.
+MONTH_WEEKS = {"D_1ER": "1", "D_2EME": "2", "D_3EME": "3", "D_4EME": "4", "D_DERNIER": "-1"}
+# Named holidays and the opening-hours day they stand for (unpadded, or relative to Easter).
+HOLIDAYS = {
+    "PREMIER_JANVIER": "Jan 1", "BERCHTOLDSTAG": "Jan 2", "SAINT_JOSEPH": "Mar 19",
+    "VENDREDI_SAINT": "easter -2 day", "LUNDI_PAQUES": "easter +1 day", "PREMIER_MAI": "May 1",
+    "HUIT_MAI": "May 8", "QUATORZE_JUILLET": "Jul 14", "FETE_NATIONALE_SUISSE": "Aug 1", "QUINZE_AOUT": "Aug 15",
+    "LUNDI_DU_JEUNE_FEDERAL": "", "PREMIER_NOVEMBRE": "Nov 1", "ONZE_NOVEMBRE": "Nov 11",
+    "IMMACULEE_CONCEPTION": "Dec 8", "VINGT_CINQ_DECEMBRE": "Dec 25",
+}
+PERIOD_KINDS = ["OUVERTURE_TOUS_LES_JOURS", "OUVERTURE_SAUF", "OUVERTURE_SEMAINE", "OUVERTURE_MOIS"]
+
+
+def _lit_map(d: dict[str, str]) -> Column:
+    return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
+
+
+def _special_day(date: Column, special: Column) -> Column:
+    """A dated exception as ``Mon DD``, else the named holiday (null when unknown)."""
+    return F.when(date.isNotNull(), month_day(date)).otherwise(_lit_map(HOLIDAYS)[special])
+
+
+def hours_from_periods(periods: Column, closures: Column) -> Column:
+    """Typed periods and exceptional closures to a schedule struct, plus ``known`` (all period types known).
+
+    Each period renders ``<dates> <days> <hours>``: days from its type
+    (every day, listed days, all days but the listed ones, n-th weekdays as
+    ``Sa[2]``), hours ``HH:MM-HH:MM``, ``HH:MM+`` when only one end is known.
+    Its exceptional openings follow it with the same hours; closures come
+    last as ``<day> off``.  The start is the earliest start; the end is the
+    latest end of the periods after the last yearly one.
+    """
+    days = _lit_map(PERIOD_DAYS)
+    weeks = _lit_map(MONTH_WEEKS)
+    week = F.array(*[F.lit(d) for d in WEEK])
+
+    def render(p):
+        on, off = p["dateDebut"], p["dateFin"]
+        d_on = F.when(on.isNotNull(), month_day(on))
+        d_off = F.when(off.isNotNull() & (d_on.isNull() | (month_day(off) != d_on)), month_day(off))
+        dates = F.concat_ws("-", d_on, d_off)
+        listed = F.transform(F.coalesce(p["ouverturesJournalieres"], F.array()), lambda o: days[o["jour"]])
+        monthly = F.transform(F.coalesce(p["ouverturesJourDuMois"], F.array()), lambda o: F.concat(
+            days[o["jour"]], F.when(o["jourDuMois"].isNotNull(), F.concat(F.lit("["), weeks[o["jourDuMois"]],
+                                                                            F.lit("]"))).otherwise(F.lit(""))))
+        kind = p["type"]
+        day_text = (F.when(kind == "OUVERTURE_SAUF", F.array_join(F.array_except(week, listed), ","))
+                    .when(kind == "OUVERTURE_SEMAINE", F.array_join(listed, ","))
+                    .when(kind == "OUVERTURE_MOIS", F.array_join(monthly, ",")))
+        o, c = F.substring(p["horaireOuverture"], 1, 5), F.substring(p["horaireFermeture"], 1, 5)
+        hours = (F.when(p["horaireOuverture"].isNotNull(),
+                        F.concat(o, F.when(p["horaireFermeture"].isNotNull(), F.concat(F.lit("-"), c))
+                                 .otherwise(F.lit("+"))))
+                 .when(p["horaireFermeture"].isNotNull(), F.concat(c, F.lit("+"))))
+        head = F.concat_ws(" ", dates, day_text, hours)
+        extra = F.transform(
+            F.filter(F.transform(F.coalesce(p["ouverturesExceptionnelles"], F.array()),
+                                 lambda e: _special_day(e["dateOuverture"], e["dateSpeciale"])),
+                     lambda d: d.isNotNull()),
+            lambda d: F.concat_ws(" ", d, hours))
+        return F.concat(F.array(head), extra)
+
+    def with_periods(ps: Column) -> Column:
+        texts = F.flatten(F.transform(ps, render))
+        offs = F.transform(F.filter(F.transform(F.coalesce(closures, F.array().cast(CLOSURES_TYPE)),
+                                                lambda e: _special_day(e["dateFermeture"], e["dateSpeciale"])),
+                                    lambda d: d.isNotNull()), lambda d: F.concat(d, F.lit(" off")))
+        end = F.aggregate(ps, F.lit(None).cast("string"), lambda acc, p: F.when(
+            F.coalesce(p["tousLesAns"], F.lit(False)), F.lit(None).cast("string")).otherwise(
+            F.greatest(acc, p["dateFin"])))
+        known = F.forall(ps, lambda p: p["type"].isin(*PERIOD_KINDS))
+        return F.struct(F.array_min(F.transform(ps, lambda p: p["dateDebut"])).alias("start_date"),
+                        end.alias("end_date"), F.array_join(F.concat(texts, offs), ";").alias("opening_hours"),
+                        known.alias("known"))
+
+    return let(F.coalesce(periods, F.array().cast(PERIODS_TYPE)), with_periods)
+
+
+# Coded periods of tourism records.
+CODED_PERIODS_TYPE = (
+    "ARRAY<STRUCT<type: STRING, startDate: STRING, endDate: STRING, days: ARRAY<STRUCT<type: STRING, "
+    "days: ARRAY<STRUCT<day: STRING, schedules: ARRAY<STRUCT<startTime: STRING, endTime: STRING>>>>>>>>"
+)
+# Period types that count: reception, event, opening, booking.  A null type is skipped; others are unknown.
+COUNTED_PERIOD_CODES = ["09.01.01", "09.01.05", "09.01.06", "09.01.07"]
+# Day codes: Sunday to Saturday, then every day (no day prefix).
+DAY_CODES = {
+    "09.02.01": "Su", "09.02.02": "Mo", "09.02.03": "Tu", "09.02.04": "We", "09.02.05": "Th", "09.02.06": "Fr",
+    "09.02.07": "Sa",
+}
+OPEN_DAY_TYPES = ["09.03.02", "09.03.04"]
+CLOSED_DAY_TYPES = ["09.03.01", "09.03.03"]
+
+
+def hours_from_codes(periods: Column) -> Column:
+    """Coded periods to a schedule struct plus ``known`` (no period of an unknown type).
+
+    A period renders its dates then its day groups: days of open day types
+    first, then days of closed types marked ``off``; days sharing the same
+    slots form one group (days joined by ``,``) in order of first occurrence.
+    """
+    day_names = _lit_map(DAY_CODES)
+
+    def entries(p, types, off: bool):
+        blocks = F.filter(F.coalesce(p["days"], F.array()), lambda b: b["type"].isin(*types))
+        days = F.flatten(F.transform(blocks, lambda b: F.coalesce(b["days"], F.array())))
+
+        def entry(d):
+            slots = F.transform(F.filter(d["schedules"], lambda s: s["startTime"].isNotNull()), lambda s: F.concat(
+                F.substring(s["startTime"], 1, 5),
+                F.when(s["endTime"].isNull(), F.lit("+")).otherwise(F.concat(F.lit("-"), F.substring(s["endTime"], 1, 5)))))
+            hours = F.when(F.size(slots) > 0, F.array_join(slots, ","))
+            text = F.concat_ws(" ", hours, F.lit("off") if off else F.lit(None))
+            return F.struct(day_names[d["day"]].alias("d"), F.nullif(text, F.lit("")).alias("h"),
+                            F.concat(F.coalesce(hours, F.lit("\u0000")), F.lit("|" if off else "")).alias("k"))
+
+        return F.transform(days, entry)
+
+    def groups(es: Column) -> Column:
+        keys = F.transform(es, lambda e: e["k"])
+        idx = F.sequence(F.lit(0), F.size(es) - 1)
+        firsts = F.filter(idx, lambda i: F.array_position(keys, F.get(keys, i)) == i + 1)
+        return F.when(F.size(es) > 0, F.transform(firsts, lambda i: F.concat_ws(
+            " ", F.nullif(F.array_join(F.transform(F.filter(es, lambda e: e["k"] == F.get(keys, i)), lambda e: e["d"]),
+                                       ","), F.lit("")),
+            F.get(es, i)["h"]))).otherwise(F.array().cast("array<string>"))
+
+    def render(p):
+        on, off = F.substring(p["startDate"], 1, 10), F.substring(p["endDate"], 1, 10)
+        d_on = F.when(p["startDate"].isNotNull(), month_day(on))
+        d_off = F.when(p["endDate"].isNotNull() & (d_on.isNull() | (month_day(off) != d_on)), month_day(off))
+        dates = F.concat_ws("-", d_on, d_off)
+        day_groups = let(F.concat(entries(p, OPEN_DAY_TYPES, False), entries(p, CLOSED_DAY_TYPES, True)), groups)
+        return F.concat_ws(" ", F.concat(F.array(dates), day_groups))
+
+    def with_periods(ps: Column) -> Column:
+        counted = F.filter(ps, lambda p: p["type"].isin(*COUNTED_PERIOD_CODES))
+        texts = F.array_join(F.transform(counted, render), ";")
+        return F.struct(
+            F.array_min(F.transform(counted, lambda p: F.substring(p["startDate"], 1, 10))).alias("start_date"),
+            F.array_max(F.transform(counted, lambda p: F.substring(p["endDate"], 1, 10))).alias("end_date"),
+            F.nullif(texts, F.lit("")).alias("opening_hours"),
+            F.forall(ps, lambda p: p["type"].isNull() | p["type"].isin(*COUNTED_PERIOD_CODES)).alias("known"))
+
+    return let(F.coalesce(periods, F.array().cast(CODED_PERIODS_TYPE)), with_periods)
