@@ -30,3 +30,13 @@ SELECT concat_ws(',', coalesce(CAST(citycode AS VARCHAR), ''), coalesce(CAST(pos
        city AS name
 FROM addresses WHERE kind = 'municipality'
 """
+
+
+def geocode_address_rows(spark: SparkSession, root: str, min_score: float = 0.7) -> DataFrame:
+    """Records of the syndication export located from their postal address."""
+    from poiweave.operators.geocode import geocode
+
+    raw = read_table(spark, root, "tour_records").dropDuplicates(["SyndicObjectID"])
+    rows = raw.select(F.col("SyndicObjectID").alias("id"), F.col("AD1").alias("street"),
+                      F.col("AD3").alias("hamlet"), F.col("CP").alias("postcode"), F.col("COMMUNE").alias("city"))
+    return geocode(rows, read_table(spark, root, "addresses"), min_score)
