@@ -63,11 +63,14 @@ def geojson_lines(features: DataFrame) -> DataFrame:
 
 
 def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "parquet",
-                 strict: bool = True) -> DataFrame:
+                 strict: bool = True, only_declared: bool = False) -> DataFrame:
     """Write the features of each declared layer under ``path``; returns the manifest.
 
     Raises ``UndeclaredLayerError`` (in strict mode) when a feature's layer
-    is not declared in ``layers``; nothing is written then.
+    is not declared in ``layers``; nothing is written then.  With
+    ``only_declared`` the declared layers replace their own partitions and
+    every other layer already under ``path`` is left as it is (a partial
+    refresh); otherwise the whole folder is replaced.
     """
     spark = features.sparkSession
     manifest = layer_manifest(features, layers).persist()
@@ -81,12 +84,15 @@ def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "
     )
     placed = features.join(F.broadcast(loc), "layer")
     part_cols = ["visibility", "layer_file"]
+    mode = "dynamic" if only_declared else "static"
     if fmt == "parquet":
         out = placed.select(*part_cols, *[c for c in features.columns])
-        out.write.mode("overwrite").partitionBy(*part_cols).parquet(f"{path}/data")
+        out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*part_cols) \
+            .parquet(f"{path}/data")
     elif fmt == "geojsonseq":
         out = geojson_lines(placed.select("*")).join(F.broadcast(loc), "layer").select("value", *part_cols)
-        out.write.mode("overwrite").partitionBy(*part_cols).text(f"{path}/data")
+        out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*part_cols) \
+            .text(f"{path}/data")
     else:
         raise ValueError(f"unknown format {fmt}")
     # Declared layers without features still get their (empty) output.
@@ -98,9 +104,11 @@ def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "
             spark.createDataFrame([], FEATURE_SCHEMA).write.mode("overwrite").parquet(target)
         else:
             spark.createDataFrame([], "value STRING").write.mode("overwrite").text(target)
-    manifest.write.mode("overwrite").parquet(f"{path}/manifest")
+    manifest.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("file_name") \
+        .parquet(f"{path}/manifest")
     manifest.unpersist()
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
+    written = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
+    return written.select(*[c.split()[0] for c in MANIFEST_SCHEMA.split(", ")])
 
 
 def read_layers(spark: SparkSession, path: str, native_keys: list[str] | None = None) -> DataFrame:
