@@ -61,12 +61,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     a parseable envelope).
     """
     feed = F.col("feed")
-    doc = F.try_parse_json(F.col("body"))
+    # The body is parsed once, in its own projection, and read three times.
+    pages = pages.where(is_record_feed(feed)).select(
+        "feed", "page_no", "url", "status", "fetched_at",
+        F.when(F.col("status") == 200, F.try_parse_json(F.col("body"))).alias("_doc"))
+    doc = F.col("_doc")
     records = _by_envelope(feed, lambda r, _t: F.try_variant_get(doc, f"$.{r}", "array<variant>"))
     announced = _by_envelope(
         feed, lambda _r, t: F.try_variant_get(doc, f"$.{t}", "bigint") if t else F.lit(None).cast("bigint"))
     next_url = F.when(feed.startswith("geotrek/"), F.try_variant_get(doc, "$.next", "string"))
-    parsed = pages.where(is_record_feed(feed)).select(
+    parsed = pages.select(
         "feed", "page_no", "url", "status", "fetched_at",
         F.when(F.col("status") == 200, records).alias("records"),
         F.when(F.col("status") == 200, announced).alias("announced"),
