@@ -62,53 +62,77 @@ def geojson_lines(features: DataFrame) -> DataFrame:
     return features.select(text.alias("value"), "layer")
 
 
+UNDECLARED = "undeclared"
+
+
 def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "parquet",
                  strict: bool = True, only_declared: bool = False) -> DataFrame:
     """Write the features of each declared layer under ``path``; returns the manifest.
 
-    Raises ``UndeclaredLayerError`` (in strict mode) when a feature's layer
-    is not declared in ``layers``; nothing is written then.  With
-    ``only_declared`` the declared layers replace their own partitions and
-    every other layer already under ``path`` is left as it is (a partial
-    refresh); otherwise the whole folder is replaced.
+    Features are computed once: they are written in the same pass that
+    places them, and the per-layer counts are read back from the written
+    partitions (file metadata only for Parquet).  Features of a layer
+    missing from ``layers`` land under ``visibility=undeclared``; in strict
+    mode ``UndeclaredLayerError`` is raised before the manifest is written.
+    With ``only_declared`` the declared layers replace their own partitions
+    and every other layer already under ``path`` is left as it is (a
+    partial refresh); otherwise the whole folder is replaced.  The layer
+    catalog is small (one row per layer) and is broadcast.
     """
     spark = features.sparkSession
-    manifest = layer_manifest(features, layers).persist()
-    bad = manifest.where(~F.col("declared")).select("layer").limit(20).collect()
-    if strict and bad:
-        manifest.unpersist()
-        raise UndeclaredLayerError(f"features in undeclared layers: {[r.layer for r in bad]}")
-    loc = manifest.select(
-        "layer", F.when(F.col("internal"), F.lit("internal")).otherwise(F.lit("public")).alias("visibility"),
-        F.col("file_name").alias("layer_file"),
-    )
-    placed = features.join(F.broadcast(loc), "layer")
+    declared = layers.where(F.col("layer").isNotNull()).groupBy("layer").agg(
+        F.coalesce(F.bool_or("internal"), F.lit(False)).alias("internal"))
+    loc = declared.select(
+        "layer", "internal",
+        F.when(F.col("internal"), F.lit("internal")).otherwise(F.lit("public")).alias("visibility"),
+        file_name(F.col("layer")).alias("layer_file"),
+    ).persist()
+    placed = features.join(F.broadcast(loc.drop("internal")), "layer", "left").select(
+        F.coalesce("visibility", F.lit(UNDECLARED)).alias("visibility"),
+        F.coalesce("layer_file", file_name(F.col("layer"))).alias("layer_file"),
+        *features.columns)
     part_cols = ["visibility", "layer_file"]
     mode = "dynamic" if only_declared else "static"
     if fmt == "parquet":
-        out = placed.select(*part_cols, *[c for c in features.columns])
-        out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*part_cols) \
+        placed.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*part_cols) \
             .parquet(f"{path}/data")
+        written = spark.read.schema(f"{FEATURE_SCHEMA}, visibility STRING, layer_file STRING").parquet(f"{path}/data")
     elif fmt == "geojsonseq":
-        out = geojson_lines(placed.select("*")).join(F.broadcast(loc), "layer").select("value", *part_cols)
+        out = geojson_lines(placed).join(placed.select("layer", *part_cols).distinct(), "layer") \
+            .select("value", *part_cols)
         out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*part_cols) \
             .text(f"{path}/data")
+        written = spark.read.schema("value STRING, visibility STRING, layer_file STRING").text(f"{path}/data")
     else:
         raise ValueError(f"unknown format {fmt}")
+    counts = written.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("n_features")).persist()
+    bad = counts.where(F.col("visibility") == UNDECLARED).select("layer_file").limit(20).collect()
+    if strict and bad:
+        loc.unpersist()
+        counts.unpersist()
+        raise UndeclaredLayerError(f"features in undeclared layers: {[r.layer_file for r in bad]}")
     # Declared layers without features still get their (empty) output.
-    empty = manifest.where(F.col("declared") & (F.col("n_features") == 0)).select("file_name", "internal").collect()
+    empty = loc.join(counts, part_cols, "left_anti").select("layer_file", "visibility").collect()
     for row in empty:
-        vis = "internal" if row.internal else "public"
-        target = f"{path}/data/visibility={vis}/layer_file={row.file_name}"
+        target = f"{path}/data/visibility={row.visibility}/layer_file={row.layer_file}"
         if fmt == "parquet":
             spark.createDataFrame([], FEATURE_SCHEMA).write.mode("overwrite").parquet(target)
         else:
             spark.createDataFrame([], "value STRING").write.mode("overwrite").text(target)
+    known = loc.join(counts, part_cols, "left").select(
+        "layer", F.col("layer_file").alias("file_name"), "internal",
+        F.when(F.col("internal"), F.lit("internal/")).otherwise(F.lit("")).alias("folder"),
+        F.lit(True).alias("declared"), F.coalesce("n_features", F.lit(0)).cast("bigint").alias("n_features"))
+    unknown = counts.where(F.col("visibility") == UNDECLARED).select(
+        F.col("layer_file").alias("layer"), F.col("layer_file").alias("file_name"), F.lit(False).alias("internal"),
+        F.lit("").alias("folder"), F.lit(False).alias("declared"), F.col("n_features").cast("bigint"))
+    manifest = known if only_declared else known.unionByName(unknown)
     manifest.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("file_name") \
         .parquet(f"{path}/manifest")
-    manifest.unpersist()
-    written = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
-    return written.select(*[c.split()[0] for c in MANIFEST_SCHEMA.split(", ")])
+    loc.unpersist()
+    counts.unpersist()
+    written_manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
+    return written_manifest.select(*[c.split()[0] for c in MANIFEST_SCHEMA.split(", ")])
 
 
 def read_layers(spark: SparkSession, path: str, native_keys: list[str] | None = None) -> DataFrame:
