@@ -81,25 +81,49 @@ def within_areas(points: DataFrame, areas: DataFrame, area_ids: list[int] | Data
     return found.unionByName(missing)
 
 
+# Metres per degree of latitude on the sphere used for distances.
+METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180.0
+# Search radii tried in turn, as fractions of the largest one.
+NEAREST_LEVELS = (1 / 16, 1 / 4, 1.0)
+
+
 def nearest_within(points: DataFrame, targets: DataFrame, max_m: float, point_key: list[str],
-                   target_id: str = "addr_id") -> DataFrame:
+                   target_id: str = "addr_id", levels: tuple[float, ...] = NEAREST_LEVELS) -> DataFrame:
     """For each point, the nearest target within ``max_m`` metres (ties to the smallest id).
 
-    Points and targets carry ``lon`` and ``lat``.  Targets are bucketed in
-    cells of about ``max_m``; each point probes as many neighbouring cells as
-    its latitude needs, so no match within the radius is missed.  Returns the
-    point key columns, ``target_id`` and ``distance_m``.
+    An adaptive grid keeps the work local: a point first meets only the
+    targets of small cells around it (radius ``max_m * levels[0]``); only
+    points with nothing that close move on to the next, wider radius.  At
+    each radius ``r`` the cells probed cover every target within ``r``
+    (one cell of latitude each way, and as many cells of longitude as the
+    point's latitude needs), so a point with a candidate within ``r`` has
+    its exact answer.  Dense areas therefore never pair a point with a
+    whole town's addresses.  Returns the key columns, ``target_id`` and
+    ``distance_m``.
     """
-    cell = max_m / 111_320.0
-    t = targets.select(target_id, "lon", "lat").withColumn("cx", _cell(F.col("lon"), cell)).withColumn(
-        "cy", _cell(F.col("lat"), cell))
-    p = points.select(*point_key, F.col("lon").alias("plon"), F.col("lat").alias("plat"))
-    reach = F.ceil(F.lit(1.0) / F.greatest(F.cos(F.radians(F.abs("plat")) + F.lit(max_m / EARTH_RADIUS_M)), F.lit(1e-6))).cast("int")
-    p = p.withColumn("px", _cell(F.col("plon"), cell)).withColumn("py", _cell(F.col("plat"), cell))
-    p = p.withColumn("dx", F.explode(F.sequence(-reach - 1, reach + 1))).withColumn(
-        "dy", F.explode(F.sequence(F.lit(-2), F.lit(2))))
-    p = p.select(*point_key, "plon", "plat", (F.col("px") + F.col("dx")).alias("cx"), (F.col("py") + F.col("dy")).alias("cy"))
-    j = p.join(t, ["cx", "cy"]).withColumn("distance_m", haversine_m(F.col("plon"), F.col("plat"), F.col("lon"), F.col("lat")))
-    j = j.where(F.col("distance_m") <= max_m)
-    best = j.groupBy(*point_key).agg(F.min(F.struct("distance_m", target_id)).alias("b"))
-    return best.select(*point_key, F.col(f"b.{target_id}").alias(target_id), F.col("b.distance_m").alias("distance_m"))
+    pending = points.select(*point_key, F.col("lon").alias("plon"), F.col("lat").alias("plat"))
+    found = []
+    for i, frac in enumerate(levels):
+        r = max_m * frac
+        cell = r / METRES_PER_DEGREE
+        t = targets.select(target_id, "lon", "lat").withColumn("cx", _cell(F.col("lon"), cell)).withColumn(
+            "cy", _cell(F.col("lat"), cell))
+        reach = F.ceil(F.lit(1.0) / F.greatest(
+            F.cos(F.radians(F.abs("plat")) + F.lit(r / EARTH_RADIUS_M)), F.lit(1e-6))).cast("int")
+        p = pending.withColumn("px", _cell(F.col("plon"), cell)).withColumn("py", _cell(F.col("plat"), cell))
+        p = p.withColumn("dx", F.explode(F.sequence(-reach, reach))).withColumn(
+            "dy", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+        p = p.select(*point_key, "plon", "plat", (F.col("px") + F.col("dx")).alias("cx"),
+                     (F.col("py") + F.col("dy")).alias("cy"))
+        j = p.join(t, ["cx", "cy"]).withColumn(
+            "distance_m", haversine_m(F.col("plon"), F.col("plat"), F.col("lon"), F.col("lat")))
+        best = j.where(F.col("distance_m") <= r).groupBy(*point_key).agg(
+            F.min(F.struct("distance_m", target_id)).alias("b"))
+        best = best.select(*point_key, F.col(f"b.{target_id}").alias(target_id), F.col("b.distance_m").alias("distance_m"))
+        found.append(best)
+        if i < len(levels) - 1:
+            pending = pending.join(best.select(*point_key), point_key, "left_anti")
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out

@@ -298,3 +298,33 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
     back = spark.read.schema(FEATURE_SCHEMA).parquet(f"{out}/data")
     return back.select("layer", "id", "updated_at", F.col("geometry.type").alias("geometry_type"),
                        F.size("tags").cast("int").alias("n_tags"))
+
+
+# Reference SQL (DuckDB dialect) of the reverse geocoding rows: brute force over all node and address pairs.
+REVERSE_GEOCODE_SQL = """
+WITH pts AS (
+  SELECT row_number() OVER () AS rid, elem_type, elem_id, version, lon, lat, tags['addr:postcode'] AS postcode,
+         tags['addr:city'] AS city, tags['addr:street'] AS street, tags['addr:place'] AS place
+  FROM osm_elements
+  WHERE elem_type = 'node' AND lon IS NOT NULL AND lat IS NOT NULL AND NOT (lon = 0 AND lat = 0)
+),
+todo AS (SELECT * FROM pts WHERE NOT (postcode IS NOT NULL AND city IS NOT NULL AND (street IS NOT NULL OR place IS NOT NULL))),
+a AS (SELECT DISTINCT ON (addr_id) * FROM addresses ORDER BY addr_id),
+d AS (
+  SELECT t.rid, t.elem_type, t.elem_id, t.version, t.street AS own_street, t.place AS own_place, a.addr_id,
+         a.postcode AS a_postcode, a.city AS a_city, a.street AS a_street, a.locality AS a_locality,
+         2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin(radians(a.lat - t.lat) / 2), 2)
+           + cos(radians(t.lat)) * cos(radians(a.lat)) * pow(sin(radians(a.lon - t.lon) / 2), 2)))) AS dist
+  FROM todo t, a
+),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY dist, addr_id) AS rn
+                 FROM d WHERE dist <= 500) WHERE rn = 1
+)
+SELECT elem_type, elem_id, version, a_postcode AS postcode, a_city AS city,
+       CASE WHEN own_street IS NOT NULL OR own_place IS NOT NULL THEN own_street ELSE a_street END AS street,
+       CASE WHEN own_street IS NOT NULL OR own_place IS NOT NULL THEN NULL ELSE a_locality END AS locality,
+       addr_id,
+       CASE WHEN own_street IS NOT NULL OR own_place IS NOT NULL THEN 'addr:postcode,addr:city' ELSE 'addr' END AS credit
+FROM best
+"""

@@ -292,3 +292,27 @@ def cdt50_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     feats, _, _ = map_records(_records(spark, root), variant="cdt50")
     return feats.select("layer", "id", "updated_at", F.col("geometry.type").alias("geometry_type"),
                         F.to_json("tags").alias("tags_json"), "refs")
+
+
+# Reference SQL (DuckDB dialect) of the delimited-export mapping, used by the tests.
+CSV_FEATURES_SQL = r"""
+WITH t AS (
+  SELECT SyndicObjectID, Updated,
+         regexp_replace(LON, '^[ \t\n\x0B\f\r\x00]+|[ \t\n\x0B\f\r\x00]+$', '', 'g') AS x,
+         regexp_replace(LAT, '^[ \t\n\x0B\f\r\x00]+|[ \t\n\x0B\f\r\x00]+$', '', 'g') AS y
+  FROM tour_records
+),
+p AS (
+  SELECT SyndicObjectID AS id, coalesce(Updated, '1970-01-01') AS updated_at,
+         CASE WHEN coalesce(x, '') = '' OR coalesce(y, '') = '' THEN NULL
+              WHEN regexp_extract(x, '^[+-]?[0-9]+(\.[0-9]+)?') = '' THEN 0.0
+              ELSE CAST(regexp_extract(x, '^[+-]?[0-9]+(\.[0-9]+)?') AS DOUBLE) END AS lon,
+         CASE WHEN coalesce(x, '') = '' OR coalesce(y, '') = '' THEN NULL
+              WHEN regexp_extract(y, '^[+-]?[0-9]+(\.[0-9]+)?') = '' THEN 0.0
+              ELSE CAST(regexp_extract(y, '^[+-]?[0-9]+(\.[0-9]+)?') AS DOUBLE) END AS lat
+  FROM t
+)
+SELECT id, updated_at, lon, lat, lon IS NOT NULL AND lat IS NOT NULL AS has_geometry,
+       coalesce(lon = 0 AND lat = 0, false) AS null_island
+FROM p
+"""

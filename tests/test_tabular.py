@@ -11,3 +11,21 @@ def test_sql_features_match_sql(spark, data_root, scale):
     root = f"{data_root}/{scale}"
     got = tabular.sql_feature_rows(spark, root).collect()
     assert same(got, duck(root, tabular.SQL_FEATURES_SQL, ["addresses"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_csv_features_match_sql(spark, data_root, scale):
+    from poiweave.plans import syndication
+
+    root = f"{data_root}/{scale}"
+    got = syndication.csv_feature_rows(spark, root).collect()
+    assert same(got, duck(root, syndication.CSV_FEATURES_SQL, ["tour_records"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_check_catalog_matches_sql(spark, data_root, scale):
+    from poiweave.plans import catalog
+
+    root = f"{data_root}/{scale}"
+    got = catalog.check_catalog_rows(spark, root).collect()
+    assert same(got, duck(root, catalog.CHECK_CATALOG_SQL, ["layer_sidecars"]))
