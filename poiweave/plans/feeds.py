@@ -393,3 +393,30 @@ def pivot_award_rows(spark: SparkSession, root: str) -> DataFrame:
     """Stars and award levels of the playlist records."""
     recs = _records_of(spark, root, F.col("feed").startswith("tourism-system/playlist-"))
     return pivot_awards(recs, flatten_hierarchy_rows(spark, root))
+
+
+def group_criteria_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Classification and rating labels of the playlist records grouped into slugged native keys."""
+    from poiweave.operators.hierarchy import group_criteria
+
+    recs = _records_of(spark, root, F.col("feed").startswith("tourism-system/playlist-"))
+    r = F.col("record")
+    codes = F.concat(
+        F.transform(F.coalesce(vget(r, "$.data.dublinCore.classifications", "array<struct<code: string>>"),
+                               F.array()), lambda x: x["code"]),
+        F.transform(F.coalesce(vget(r, "$.data.ratings", "array<struct<code: string>>"), F.array()),
+                    lambda x: x["code"]))
+    rows = recs.select(vget(r, "$.data.dublinCore.externalReference").alias("id"),
+                       F.posexplode(codes).alias("n", "code"))
+    return group_criteria(rows, flatten_hierarchy_rows(spark, root))
+
+
+def class_descendant_rows(spark: SparkSession, root: str, top: str = "06") -> DataFrame:
+    """Descendants of one class of the code thesaurus, read as a class graph."""
+    from poiweave.operators.hierarchy import class_descendants
+
+    t = flatten_hierarchy_rows(spark, root)
+    edges = t.where(F.col("parent").isNotNull()).select(F.col("code").alias("child"), "parent")
+    labels = t.select(F.col("code").alias("class"),
+                      F.map_from_entries(F.array(F.struct(F.lit("fr-FR"), F.col("label")))).alias("labels"))
+    return class_descendants(edges, labels, top)

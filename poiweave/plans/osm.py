@@ -328,3 +328,20 @@ SELECT elem_type, elem_id, version, a_postcode AS postcode, a_city AS city,
        CASE WHEN own_street IS NOT NULL OR own_place IS NOT NULL THEN 'addr:postcode,addr:city' ELSE 'addr' END AS credit
 FROM best
 """
+
+
+def dissolve_rows(spark: SparkSession, root: str) -> DataFrame:
+    """OSM features of each taxonomy leaf dissolved per postcode: shared attributes and the union's size."""
+    from poiweave.operators.dissolve import dissolve
+
+    work_dir(spark)
+    feats, _ = osm_poi_features(spark, root)
+    feats = feats.checkpoint(eager=True)
+    postcode = F.try_variant_get(F.col("tags")["addr"], "$.postcode", "string")
+    groups, pieces = dissolve(feats, [postcode])
+    sizes = pieces.groupBy("layer", "group").agg(
+        F.count(F.when(F.col("kind") == "point", 1)).alias("n_points"),
+        F.count(F.when(F.col("kind") == "segment", 1)).alias("n_segments"))
+    return groups.join(sizes, ["layer", "group"], "left").select(
+        "layer", "group", "id", "updated_at", "members", F.coalesce("n_points", F.lit(0)).alias("n_points"),
+        F.coalesce("n_segments", F.lit(0)).alias("n_segments"), F.to_json("tags").alias("tags_json"))
