@@ -43,3 +43,16 @@ def start_landing(spark: SparkSession, pages_dir: str, out: str, checkpoint: str
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def land_pages_now(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Land the page files of ``root`` with the stream (run until caught up) and return the landed records."""
+    import uuid
+
+    from poiweave.session import work_dir
+
+    base = out_dir or f"{work_dir(spark)}/poiweave/stream/{uuid.uuid4().hex}"
+    q = start_landing(spark, root, f"{base}/records", f"{base}/checkpoint", files="feed_pages.parquet",
+                      available_now=True)
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/records").select("feed", "page_no", "pos", "record_json")
