@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from poiweave.functions import geometry as G
 from poiweave.model import FEATURE_SCHEMA, rejects, to_features, vlist, vnum, vtext, vtexts
@@ -279,7 +280,9 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
     out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/{job}"
     feats, leaves = osm_poi_features(spark, root, area_level)
     status = geometry_status(F.col("geometry"))
-    checked = feats.withColumn("_status", status)
+    # Published rows and rejects both come from the checked features: keep them
+    # (memory, spilling to disk; lost blocks are recomputed) so the mapping runs once.
+    checked = feats.withColumn("_status", status).persist(StorageLevel.MEMORY_AND_DISK)
     dropped = F.col("_status").isin("missing", "null_island")
     good = checked.where(~dropped).drop("_status")
     refused = rejects(checked.where(dropped), layer=F.col("layer"), id=F.col("id"),
@@ -295,6 +298,7 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
     ontology = read_table(spark, root, "ontology")
     write_catalog(layers, f"{out}/catalog", rules=taxonomy_rules(leaves),
                   translations=taxonomy_translations(ontology), selectors=selector_table(leaves))
+    checked.unpersist()
     back = spark.read.schema(FEATURE_SCHEMA).parquet(f"{out}/data")
     return back.select("layer", "id", "updated_at", F.col("geometry.type").alias("geometry_type"),
                        F.size("tags").cast("int").alias("n_tags"))

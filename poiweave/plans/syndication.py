@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from poiweave.functions import fields as FD
 from poiweave.functions import geometry as G
@@ -273,7 +274,8 @@ def syndication_layers(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/{job}"
     feats, steps, refused = map_records(_records(spark, root))
-    allf = feats.unionByName(steps)
+    # Features feed both the layers and their counts; keep them so the mapping runs once.
+    allf = feats.unionByName(steps).persist(StorageLevel.MEMORY_AND_DISK)
     names = sorted(set(TYPE_LAYERS.values()) | {f"{STEP_LAYER}-steps", "syndication"})
     layers = spark.createDataFrame(
         [(n, {"fr-FR": n}, '<a href="https://www.example.org/syndication" target="_blank">© syndication</a>', False) for n in names],
@@ -281,6 +283,7 @@ def syndication_layers(spark: SparkSession, root: str, out_dir: str | None = Non
     manifest = write_layers(allf, layers, out)
     refused.write.mode("overwrite").parquet(f"{out}/rejects")
     write_catalog(layers, f"{out}/catalog")
+    allf.unpersist()
     published = manifest.select("layer", F.lit("published").alias("status"), F.col("n_features").alias("rows"))
     refused_back = spark.read.parquet(f"{out}/rejects").groupBy("layer", F.col("reason").alias("status")).agg(
         F.count(F.lit(1)).alias("rows"))
