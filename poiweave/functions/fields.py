@@ -15,11 +15,14 @@ def unpack_fields(c: Column, part: int | None = None, sep: str = "#", part_sep:
     that part kept, then blanks and repeats are dropped again.  A null
     column gives an empty list.
     """
-    items = split_distinct(c, sep)
+    # Parts keep their own spacing; only blank ones (empty or white space) are dropped.
+    parts = F.filter(F.coalesce(F.split(c, "\\" + sep if sep in ".^$|?*+()[]{}" else sep),
+                                F.array().cast("array<string>")), lambda x: ~is_blank(x))
+    items = F.array_distinct(parts)
     if part is None:
         return items
-    picked = F.transform(items, lambda x: strip_ws(F.get(F.split(x, "\\" + part_sep), part)))
-    return F.array_distinct(F.filter(picked, lambda x: x.isNotNull() & (x != "")))
+    picked = F.transform(items, lambda x: F.get(F.split(x, "\\" + part_sep), part))
+    return F.array_distinct(F.filter(picked, lambda x: ~is_blank(x)))
 
 
 def literal_map(mapping: dict[str, str | None]) -> Column:

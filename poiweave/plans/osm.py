@@ -349,3 +349,25 @@ def dissolve_rows(spark: SparkSession, root: str) -> DataFrame:
     return groups.join(sizes, ["layer", "group"], "left").select(
         "layer", "group", "id", "updated_at", "members", F.coalesce("n_points", F.lit(0)).alias("n_points"),
         F.coalesce("n_segments", F.lit(0)).alias("n_segments"), F.to_json("tags").alias("tags_json"))
+
+
+# Reference SQL (DuckDB dialect) of the element mapping.
+OSM_FEATURES_SQL = """
+WITH e AS (
+  SELECT *, CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN 'own'
+                 WHEN center IS NOT NULL AND center.lon IS NOT NULL AND center.lat IS NOT NULL THEN 'center'
+                 WHEN elem_type = 'relation' AND coalesce(len(nodes), 0) > 0 THEN 'relation'
+                 WHEN elem_type = 'way' AND coalesce(len(nodes), 0) > 0 THEN 'way' END AS g
+  FROM osm_elements
+)
+SELECT substr(coalesce(tags['osm_type'], elem_type), 1, 1) || CAST(elem_id AS VARCHAR) AS id, version,
+       CASE g WHEN 'own' THEN 'Point' WHEN 'center' THEN 'Point' WHEN 'relation' THEN 'MultiLineString'
+              WHEN 'way' THEN 'LineString' END AS geometry_type,
+       CASE g WHEN 'own' THEN lon WHEN 'center' THEN center.lon END AS lon,
+       CASE g WHEN 'own' THEN lat WHEN 'center' THEN center.lat END AS lat,
+       CAST(CASE WHEN g IN ('own', 'center') THEN 1 WHEN g IN ('relation', 'way') THEN len(nodes) ELSE 0 END AS INT)
+         AS n_positions,
+       strftime(edited_at, '%Y-%m-%dT%H:%M:%SZ') AS updated_at,
+       CAST(cardinality(tags) - CASE WHEN list_contains(map_keys(tags), 'osm_type') THEN 1 ELSE 0 END AS INT) AS n_tags
+FROM e
+"""

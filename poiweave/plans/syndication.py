@@ -319,3 +319,49 @@ SELECT id, updated_at, lon, lat, lon IS NOT NULL AND lat IS NOT NULL AS has_geom
        coalesce(lon = 0 AND lat = 0, false) AS null_island
 FROM p
 """
+
+
+# Reference SQL of the strict capacity reading.
+LODGING_CAPACITIES_SQL = r"""
+WITH t AS (SELECT SyndicObjectID AS id,
+                  regexp_replace(CAPA, '^[ \t\n\x0B\f\r\x00]+|[ \t\n\x0B\f\r\x00]+$', '', 'g') AS s
+           FROM tour_records WHERE CAPA IS NOT NULL)
+SELECT id, CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN TRY_CAST(ltrim(s, '+') AS BIGINT) END AS capacity
+FROM t
+"""
+
+# Reference SQL of the packed-field lists: blank parts dropped, later repeats dropped, order kept.
+UNPACK_FIELDS_SQL = r"""
+WITH t AS (
+  SELECT SyndicObjectID AS id,
+    list_filter(coalesce(string_split(TEL, '#'), []), lambda p: trim(p, E' \t\n\r\x0B\f') <> '') AS tel,
+    list_filter(coalesce(string_split(PHOTO, '#'), []), lambda p: trim(p, E' \t\n\r\x0B\f') <> '') AS photo,
+    list_filter(coalesce(string_split(CUISINE, '#'), []), lambda p: trim(p, E' \t\n\r\x0B\f') <> '') AS cuisine
+  FROM tour_records
+),
+u AS (
+  SELECT id,
+    list_filter(tel, lambda x, i: list_position(tel, x) = i) AS phone,
+    list_filter(photo, lambda x, i: list_position(photo, x) = i) AS photo,
+    list_filter(cuisine, lambda x, i: list_position(cuisine, x) = i) AS cuisine_labels
+  FROM t
+),
+p AS (
+  SELECT id, phone, cuisine_labels,
+    list_filter(list_transform(photo, lambda x: string_split(x, '|')[1]),
+                lambda x: x IS NOT NULL AND trim(x, E' \t\n\r\x0B\f') <> '') AS parts
+  FROM u
+)
+SELECT id, phone, list_filter(parts, lambda x, i: list_position(parts, x) = i) AS photos, cuisine_labels FROM p
+"""
+
+# Reference SQL of the strict star recoding.
+RECODE_CODES_SQL = r"""
+WITH v(code, stars) AS (VALUES ('1 étoile', '1'), ('2 étoiles', '2'), ('3 étoiles', '3'), ('4 étoiles', '4'),
+                               ('5 étoiles', '5'), ('4 étoiles luxe', '4S'), ('Non classé', NULL)),
+t AS (SELECT SyndicObjectID AS id, CLAS,
+             regexp_replace(CLAS, '^[ \t\n\x0B\f\r\x00]+|[ \t\n\x0B\f\r\x00]+$', '', 'g') AS k
+      FROM tour_records WHERE CLAS IS NOT NULL)
+SELECT t.id, t.CLAS AS code, v.stars, v.code IS NULL AS rejected
+FROM t LEFT JOIN v ON v.code = t.k
+"""

@@ -144,3 +144,35 @@ FROM s JOIN srv ON srv.stop_id = s.stop_id
 WHERE NOT (s.lon = 0 AND s.lat = 0)
 GROUP BY s.stop_id, s.stop_name, s.lon, s.lat
 """
+
+# Reference SQL of the published rows of both layers.
+TRANSIT_LAYERS_SQL = f"""
+WITH r AS ({ROUTE_FEATURES_SQL}), s AS ({STOP_FEATURES_SQL})
+SELECT 'littoral-shape' AS layer, id, '1970-01-01' AS updated_at, 'MultiLineString' AS geometry_type,
+       CAST(len(refs) AS INT) AS n_refs FROM r
+UNION ALL
+SELECT 'littoral-stop', id, '1970-01-01', 'Point', CAST(len(refs) AS INT) FROM s
+"""
+
+# Reference SQL of the refs of published routes that match no published id.
+DANGLING_REFS_SQL = f"""
+WITH r AS ({ROUTE_FEATURES_SQL}), s AS ({STOP_FEATURES_SQL}),
+ids AS (SELECT id FROM r UNION SELECT id FROM s),
+raw AS (SELECT DISTINCT t.route_id AS id, st.stop_id AS ref
+        FROM gtfs_stop_times st JOIN gtfs_trips t ON t.trip_id = st.trip_id
+        WHERE t.route_id IN (SELECT id FROM r))
+SELECT id, ref FROM raw WHERE ref NOT IN (SELECT id FROM ids)
+"""
+
+# Reference SQL of the manifest of the transit job against the declared sidecar layers.
+LAYER_MANIFEST_SQL = f"""
+WITH f AS ({TRANSIT_LAYERS_SQL}),
+d AS (SELECT layer, bool_or(coalesce(internal, false)) AS internal FROM layer_sidecars
+      WHERE layer IS NOT NULL GROUP BY layer),
+c AS (SELECT layer, count(*) AS n FROM f GROUP BY layer)
+SELECT coalesce(d.layer, c.layer) AS layer, replace(coalesce(d.layer, c.layer), '/', '_') AS file_name,
+       coalesce(d.internal, false) AS internal,
+       CASE WHEN coalesce(d.internal, false) THEN 'internal/' ELSE '' END AS folder,
+       d.layer IS NOT NULL AS declared, CAST(coalesce(c.n, 0) AS BIGINT) AS n_features
+FROM d FULL OUTER JOIN c ON d.layer = c.layer
+"""

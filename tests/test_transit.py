@@ -73,3 +73,13 @@ def test_repeated_rows_change_nothing(spark, tmp_path):
     stops = {x.id: x for x in transit.stop_feature_rows(spark, root).collect()}
     assert set(stops) == {"s1", "s2"}
     assert stops["s1"].name == "Gare" and stops["s1"].refs == ["r1"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_published_rows_dangling_refs_and_manifest_match_sql(spark, data_root, scale, tmp_path):
+    root = f"{data_root}/{scale}"
+    got = transit.gtfs_transit_layers(spark, root, out_dir=str(tmp_path)).collect()
+    assert same(got, duck(root, transit.TRANSIT_LAYERS_SQL, GTFS))
+    assert same(transit.transit_dangling_refs(spark, root).collect(), duck(root, transit.DANGLING_REFS_SQL, GTFS))
+    assert same(transit.transit_manifest(spark, root).collect(),
+                duck(root, transit.LAYER_MANIFEST_SQL, GTFS + ["layer_sidecars"]))
