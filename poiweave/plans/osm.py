@@ -371,3 +371,17 @@ SELECT substr(coalesce(tags['osm_type'], elem_type), 1, 1) || CAST(elem_id AS VA
        CAST(cardinality(tags) - CASE WHEN list_contains(map_keys(tags), 'osm_type') THEN 1 ELSE 0 END AS INT) AS n_tags
 FROM e
 """
+
+
+# Reference SQL of the exclusion predicate (a null result keeps the row).
+EXCLUDE_ROWS_SQL = """
+SELECT elem_type, elem_id, version FROM osm_elements
+WHERE NOT coalesce(tags['disused'] = 'yes' OR tags['access'] = 'private', false)
+"""
+
+# Reference SQL of the value filter on raw tags.
+FILTER_BY_VALUES_SQL = """
+SELECT elem_type, elem_id, version FROM osm_elements
+WHERE coalesce(tags['amenity'] IN ('restaurant', 'cafe'), false)
+  AND coalesce(tags['wheelchair'] IN ('yes', 'limited'), false)
+"""
