@@ -20,42 +20,47 @@ def _cell(x: Column, size: float) -> Column:
     return F.floor(x / F.lit(size)).cast("long")
 
 
-def ray_inside(px: Column, py: Column, rings: Column) -> Column:
-    """Even-odd test over all rings (each treated as closed; holes included)."""
-    def crossings(r):
+EDGE = "STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE>"
+
+
+def ring_edges(rings: Column) -> Column:
+    """All edges of all rings, each ring closed (last vertex back to the first)."""
+    def of_ring(r):
         n = F.size(r)
-        return F.aggregate(
-            F.sequence(F.lit(0), n - 1),
-            F.lit(0),
-            lambda acc, i: acc + F.when(
-                ((F.get(r, i)["lat"] > py) != (F.get(r, (i + 1) % n)["lat"] > py))
-                & (
-                    px < (F.get(r, (i + 1) % n)["lon"] - F.get(r, i)["lon"]) * (py - F.get(r, i)["lat"])
-                    / (F.get(r, (i + 1) % n)["lat"] - F.get(r, i)["lat"]) + F.get(r, i)["lon"]
-                ),
-                1,
-            ).otherwise(0),
-        )
-
-    total = F.aggregate(F.transform(rings, crossings), F.lit(0), lambda a, b: a + b)
-    return (total % 2) == 1
+        return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
+            F.get(r, i)["lon"].alias("x1"), F.get(r, i)["lat"].alias("y1"),
+            F.get(r, (i + 1) % n)["lon"].alias("x2"), F.get(r, (i + 1) % n)["lat"].alias("y2")))
+
+    return F.flatten(F.transform(F.filter(rings, lambda r: F.size(r) > 0), of_ring))
+
+
+def ray_inside(px: Column, py: Column, edges: Column) -> Column:
+    """Even-odd test: an odd number of edges crossed by the ray from the point towards +x."""
+    crossings = F.filter(edges, lambda e: ((e["y1"] > py) != (e["y2"] > py)) & (
+        px < (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]))
+    return (F.size(crossings) % 2) == 1
 
 
 def area_cells(areas: DataFrame, cell: float) -> DataFrame:
-    """(area_id, cx, cy) for every grid cell touched by an area's bounding box."""
-    pts = F.flatten("rings")
-    b = areas.select(
-        "area_id", "rings",
-        _cell(F.array_min(F.transform(pts, lambda p: p["lon"])), cell).alias("x0"),
-        _cell(F.array_max(F.transform(pts, lambda p: p["lon"])), cell).alias("x1"),
-        _cell(F.array_min(F.transform(pts, lambda p: p["lat"])), cell).alias("y0"),
-        _cell(F.array_max(F.transform(pts, lambda p: p["lat"])), cell).alias("y1"),
+    """(area_id, cx, cy, edges) for every grid cell of an area's bounding box.
+
+    A horizontal ray only crosses edges whose latitude span contains the
+    point, so each row of cells keeps only the edges that overlap its band:
+    a point is tested against a slice of the boundary, not the whole ring.
+    """
+    staged = areas.select("area_id", ring_edges(F.col("rings")).alias("edges"))
+    b = staged.select(
+        "area_id", "edges",
+        _cell(F.array_min(F.transform("edges", lambda e: F.least(e["x1"], e["x2"]))), cell).alias("x0"),
+        _cell(F.array_max(F.transform("edges", lambda e: F.greatest(e["x1"], e["x2"]))), cell).alias("x1"),
+        _cell(F.array_min(F.transform("edges", lambda e: F.least(e["y1"], e["y2"]))), cell).alias("y0"),
+        _cell(F.array_max(F.transform("edges", lambda e: F.greatest(e["y1"], e["y2"]))), cell).alias("y1"),
     )
-    return b.select(
-        "area_id", "rings",
-        F.explode(F.sequence("x0", "x1")).alias("cx"),
-        "y0", "y1",
-    ).select("area_id", "rings", "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
+    rows = b.select("area_id", "edges", "x0", "x1", F.explode(F.sequence("y0", "y1")).alias("cy"))
+    lo, hi = F.col("cy") * F.lit(cell), (F.col("cy") + 1) * F.lit(cell)
+    banded = rows.select("area_id", "x0", "x1", "cy", F.filter(
+        "edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= lo) & (F.least(e["y1"], e["y2"]) <= hi)).alias("edges"))
+    return banded.select("area_id", F.explode(F.sequence("x0", "x1")).alias("cx"), "cy", "edges")
 
 
 def within_areas(points: DataFrame, areas: DataFrame, area_ids: list[int] | DataFrame,
@@ -63,8 +68,10 @@ def within_areas(points: DataFrame, areas: DataFrame, area_ids: list[int] | Data
     """(area_id, *id_cols) for each listed area and each point inside it, once.
 
     ``points`` has ``lon``, ``lat`` and the id columns; ``areas`` has
-    ``area_id`` and ``rings`` (``ARRAY<ARRAY<STRUCT<lon, lat>>>``).  Listed
-    areas missing from ``areas`` give one row with null ids.
+    ``area_id`` and ``rings`` (``ARRAY<ARRAY<STRUCT<lon, lat>>>``, holes
+    included, each ring treated as closed).  Listed areas missing from
+    ``areas`` give one row with null ids.  Points and area cells meet by an
+    equi-join on the grid cell; no point is paired with areas elsewhere.
     """
     spark = points.sparkSession
     listed = area_ids if isinstance(area_ids, DataFrame) else spark.createDataFrame(
@@ -73,7 +80,7 @@ def within_areas(points: DataFrame, areas: DataFrame, area_ids: list[int] | Data
     cells = area_cells(chosen, cell)
     p = points.select(*id_cols, "lon", "lat").where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct()
     p = p.withColumn("cx", _cell(F.col("lon"), cell)).withColumn("cy", _cell(F.col("lat"), cell))
-    hits = p.join(cells, ["cx", "cy"]).where(ray_inside(F.col("lon"), F.col("lat"), F.col("rings")))
+    hits = p.join(cells, ["cx", "cy"]).where(ray_inside(F.col("lon"), F.col("lat"), F.col("edges")))
     found = hits.select("area_id", *id_cols).distinct()
     missing = listed.join(areas.select("area_id"), "area_id", "left_anti").select(
         "area_id", *[F.lit(None).cast(t).alias(c) for c, t in zip(id_cols, [points.schema[c].dataType.simpleString() for c in id_cols])]
