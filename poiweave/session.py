@@ -24,11 +24,14 @@ def work_dir(spark: SparkSession) -> str:
     name a shared folder itself.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        try:
-            d = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            d = None
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
+    if d and not current:
+        # The setting was given after the context started: register it so checkpoint() writes there.
+        spark.sparkContext.setCheckpointDir(d)
+    d = d or current
     if d:
         return d.rstrip("/")
     if not _is_local(spark):
