@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiweave.functions.geometry import haversine_m
+from poiweave.session import work_dir
 
 EARTH_RADIUS_M = 6371000.0
 
@@ -127,9 +128,13 @@ def nearest_within(points: DataFrame, targets: DataFrame, max_m: float, point_ke
         best = j.where(F.col("distance_m") <= r).groupBy(*point_key).agg(
             F.min(F.struct("distance_m", target_id)).alias("b"))
         best = best.select(*point_key, F.col(f"b.{target_id}").alias(target_id), F.col("b.distance_m").alias("distance_m"))
-        found.append(best)
         if i < len(levels) - 1:
+            # One row per resolved point, written to the shared checkpoint folder: the next radius
+            # reads it instead of recomputing this level's join.
+            work_dir(points.sparkSession)
+            best = best.checkpoint(eager=True)
             pending = pending.join(best.select(*point_key), point_key, "left_anti")
+        found.append(best)
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
