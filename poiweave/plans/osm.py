@@ -270,9 +270,9 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
                    area_level: int = 6) -> DataFrame:
     """Publish one normalised layer per taxonomy leaf (empty leaves included) with its catalog.
 
-    Features without a geometry or at (0, 0) are rejected
-    (``missing_geometry``, ``null_island_geometry``); malformed ones are
-    published and left to the geometry report.  Writes ``data``, ``rejects``, ``manifest``
+    Features whose geometry is missing, at (0, 0) or malformed are rejected
+    at stage ``validate`` (``missing_geometry``, ``null_island_geometry``,
+    ``malformed_geometry``).  Writes ``data``, ``rejects``, ``manifest``
     and the catalog (metadata from leaf labels, rules from selectors,
     value translations).  Returns the published features as
     (layer, id, updated_at, geometry_type, n_tags).
@@ -283,10 +283,10 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
     # Published rows and rejects both come from the checked features: keep them
     # (memory, spilling to disk; lost blocks are recomputed) so the mapping runs once.
     checked = feats.withColumn("_status", status).persist(StorageLevel.MEMORY_AND_DISK)
-    dropped = F.col("_status").isin("missing", "null_island")
+    dropped = F.col("_status") != "ok"
     good = checked.where(~dropped).drop("_status")
     refused = rejects(checked.where(dropped), layer=F.col("layer"), id=F.col("id"),
-                      stage="check_geometry", reason=F.concat(F.col("_status"), F.lit("_geometry")))
+                      stage="validate", reason=F.concat(F.col("_status"), F.lit("_geometry")))
     layers = leaves.select("layer", F.map_filter(F.create_map(F.lit("fr-FR"), F.col("label_fr"),
                                                               F.lit("en-US"), F.col("label_en")),
                                                  lambda k, v: v.isNotNull()).alias("name"),

@@ -31,8 +31,8 @@ def check_attribute_rows(spark: SparkSession, root: str) -> DataFrame:
 def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, strict: bool = True) -> DataFrame:
     """The publishing pass: expiry, trimming, geometry and attribute checks, ref integrity, catalog, write.
 
-    Features whose end date is before ``as_of`` are dropped; missing and
-    null-island geometries are rejected; in ``strict`` mode a feature with
+    Features whose end date is before ``as_of`` are dropped; missing,
+    null-island and malformed geometries are rejected; in ``strict`` mode a feature with
     an attribute error is rejected too (warnings never reject).  Writes the
     layers, the merged catalog, the findings and the dangling refs; returns
     counts per layer and status.
@@ -44,13 +44,13 @@ def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, str
     status = geometry_status(F.col("geometry"))
     geo = trimmed.withColumn("_geo", status)
     rules = C.schema_rules(sidecars)
-    findings = check_attributes(geo.where(F.col("_geo").isin("ok", "malformed")).drop("_geo"), rules)
+    findings = check_attributes(geo.where(F.col("_geo") == "ok").drop("_geo"), rules)
     findings.write.mode("overwrite").parquet(f"{out}/findings")
     findings = spark.read.parquet(f"{out}/findings")
     errors = findings.where(F.col("severity") == "error").select("layer", "id").distinct()
-    refused_geo = geo.where(~F.col("_geo").isin("ok", "malformed")).select(
+    refused_geo = geo.where(F.col("_geo") != "ok").select(
         "layer", "id", F.concat(F.col("_geo"), F.lit("_geometry")).alias("reason"))
-    kept = geo.where(F.col("_geo").isin("ok", "malformed")).drop("_geo")
+    kept = geo.where(F.col("_geo") == "ok").drop("_geo")
     if strict:
         refused_attr = kept.join(errors, ["layer", "id"], "left_semi").select("layer", "id",
                                                                              F.lit("invalid_attributes").alias("reason"))
