@@ -99,3 +99,56 @@ def test_slugs(spark):
                                                   url_slug(F.col("label")).alias("b")).collect()}
     assert got["Salon de thé  & café"] == ("salon-de-the-and-cafe", "salon-de-the-cafe")
     assert got["Œuvre «d'art» °1"] == ("oeuvre-dart-1", "oeuvre-dart-1")
+
+
+def _rules(side):
+    out = []
+    for r in side:
+        for bag, text in (("tags", r.tags_schema), ("natives", r.natives_schema)):
+            for p, t, e, req in walk(json.loads(text)):
+                out.append((r.source_name, r.layer, bag, p, t, e, req))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merge_rules_matches_brute_force(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    side = read_table(spark, root, "layer_sidecars").collect()
+    groups = {}
+    for source, layer, bag, p, t, e, req in _rules(side):
+        groups.setdefault((layer, bag, p), []).append((t, e, req))
+    want = []
+    for (layer, bag, p), rows in groups.items():
+        types = sorted({t for t, _, _ in rows})
+        enums = [e for _, e, _ in rows if e is not None]
+        enum = sorted({x for e in enums for x in e}) if enums else None
+        want.append((layer, bag, p, types, enum, all(r for _, _, r in rows), len(rows), len(types) > 1))
+    got = [tuple(x) for x in P.merge_rule_rows(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_translation_findings_match_brute_force(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    side = read_table(spark, root, "layer_sidecars").collect()
+    want = set()
+    for r in side:
+        i18n = json.loads(r.i18n) if r.i18n else {}
+        keys = {}
+        for p, t, e, req in walk(json.loads(r.tags_schema)):
+            k = ":".join(x for x in p.split(".") if x not in ("*", "[]"))
+            if k:
+                keys.setdefault(k, []).append(e)
+        for k, enums in keys.items():
+            entry = i18n.get(k) if isinstance(i18n.get(k), dict) else None
+            values = set((entry or {}).get("values") or {})
+            if entry is None or entry.get("label") is None:
+                want.add((r.source_name, r.layer, "path_without_label", k, None))
+            enum = {x for e in enums if e is not None for x in e}
+            for v in enum - values:
+                want.add((r.source_name, r.layer, "enum_without_label", k, v))
+            if any(e is not None for e in enums):
+                for v in values - enum:
+                    want.add((r.source_name, r.layer, "label_without_enum", k, v))
+    got = {tuple(x) for x in P.check_translation_rows(spark, root).collect()}
+    assert sorted(got, key=repr) == sorted(want, key=repr)
