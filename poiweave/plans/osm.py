@@ -248,7 +248,10 @@ def osm_poi_features(spark: SparkSession, root: str, area_level: int = 6,
     assigned to every taxonomy leaf whose selectors they meet, and
     normalised.  An element in several leaves gives one feature per leaf.
     """
-    elements = latest_elements(_elements(spark, root))
+    # The latest versions feed three branches (area test, selectors, mapping); writing them once to the
+    # shared checkpoint folder replaces three shuffles of whole element rows by one.
+    work_dir(spark)
+    elements = latest_elements(_elements(spark, root)).checkpoint(eager=True)
     areas = read_table(spark, root, "admin_areas")
     listed = (spark.createDataFrame([(int(a),) for a in area_ids], "area_id BIGINT") if area_ids is not None
               else areas.where(F.col("admin_level") == area_level).select("area_id"))
