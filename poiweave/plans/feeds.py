@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from poiweave.functions import geometry as G
 from poiweave.functions.text import is_blank, strip_ws
@@ -63,13 +64,15 @@ def feed_page_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
             pages = pages.join(done, "feed", "left_anti")
         except Exception:
             pass
-    parsed = FP.parse_pages(pages)
+    # Bodies are parsed once for the records, the audit and the rejects (kept in memory, spilling to disk).
+    parsed = FP.parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
     records = FP.first_occurrences(FP.explode_records(FP.earliest_good_fetch(parsed)))
     landed = records.select("feed", "page_no", "pos", "record_json")
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed").parquet(f"{out}/records"))
     FP.feed_audit(parsed, records).write.mode("overwrite").parquet(f"{out}/audit")
     FP.unparseable_pages(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
+    parsed.unpersist()
     back = spark.read.schema("page_no INT, pos INT, record_json STRING, feed STRING").parquet(f"{out}/records")
     return back.select("feed", "page_no", "pos", "record_json")
 
