@@ -331,3 +331,75 @@ def hours_from_codes(periods: Column) -> Column:
             F.forall(ps, lambda p: p["type"].isNull() | p["type"].isin(*COUNTED_PERIOD_CODES)).alias("known"))
 
     return let(F.coalesce(periods, F.array().cast(CODED_PERIODS_TYPE)), with_periods)
+
+
+# Lower-case French weekday names of wide period records, Monday first.
+WIDE_DAYS = ["lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "dimanche"]
+
+
+def _hhmm(t: Column) -> Column:
+    """``HH:MM:SS`` to ``HH:MM`` (the last three characters dropped)."""
+    return F.when(t.isNotNull(), t.substr(F.lit(1), F.greatest(F.length(t) - 3, F.lit(0))))
+
+
+def _slots(pairs: list[tuple[Column, Column]]) -> Column:
+    return F.filter(F.array(*[F.when(o.isNotNull(), F.concat(o, F.when(c.isNull(), F.lit("+"))
+                                                                  .otherwise(F.concat(F.lit("-"), c))))
+                              for o, c in pairs]), lambda s: s.isNotNull())
+
+
+def hours_from_columns(periods: Column) -> Column:
+    """Wide period records (``ARRAY<MAP<STRING,STRING>>``) to a schedule struct.
+
+    A record holding the key ``Heuredouverture1`` (even with a null value)
+    uses shared slots: opening and closing 1 and 2, joined by ``; ``.
+    Otherwise each weekday has its own ``<day>heuredebut1`` ...
+    ``<day>heurefin2`` times; days with equal times form a group (in order
+    of first occurrence, prefixed by their days unless all seven share
+    them), a day with only a first opening and a second closing has one
+    slot, and groups are joined by ``; ``.  Dates come from
+    ``Datedebut``/``Datededebut`` and ``Datefin``/``Datedefin``.
+    """
+    week = F.array(*[F.lit(d) for d in WEEK])
+
+    def shared(p):
+        t = [_hhmm(p[k]) for k in ("Heuredouverture1", "Heuredefermeture1", "Heuredouverture2", "Heuredefermeture2")]
+        return F.array_join(_slots([(t[0], t[1]), (t[2], t[3])]), "; ")
+
+    def per_day(p):
+        times = F.array(*[F.array(*[_hhmm(p[f"{d}{h}"]) for h in ("heuredebut1", "heurefin1", "heuredebut2",
+                                                                 "heurefin2")]) for d in WIDE_DAYS])
+
+        def with_times(ts):
+            keys = F.transform(ts, lambda t: F.array_join(t, "|", "~"))
+            idx = F.sequence(F.lit(0), F.lit(6))
+            firsts = F.filter(idx, lambda i: F.array_position(keys, F.get(keys, i)) == i + 1)
+
+            def group(i):
+                t = F.get(ts, i)
+                joined = F.get(t, 1).isNull() & F.get(t, 2).isNull() & F.get(t, 3).isNotNull()
+                c1 = F.when(joined, F.get(t, 3)).otherwise(F.get(t, 1))
+                c2 = F.when(joined, F.lit(None)).otherwise(F.get(t, 3))
+                slots = _slots([(F.get(t, 0), c1), (F.get(t, 2), c2)])
+                days = F.transform(F.filter(idx, lambda j: F.get(keys, j) == F.get(keys, i)), lambda j: F.get(week, j))
+                prefix = F.when(F.size(days) == 7, F.lit("")).otherwise(F.concat(F.array_join(days, ","), F.lit(" ")))
+                return F.when(F.size(slots) > 0, F.concat(prefix, F.array_join(slots, ",")))
+
+            return F.array_join(F.filter(F.transform(firsts, group), lambda g: g.isNotNull()), "; ")
+
+        return let(times, with_times)
+
+    def render(p):
+        hours = F.when(F.map_contains_key(p, "Heuredouverture1"), shared(p)).otherwise(per_day(p))
+        on = F.substring(F.coalesce(p["Datedebut"], p["Datededebut"]), 1, 10)
+        off = F.substring(F.coalesce(p["Datefin"], p["Datedefin"]), 1, 10)
+        text = F.concat_ws(" ", F.nullif(date_range(on, off), F.lit("")), F.nullif(hours, F.lit("")))
+        return F.struct(on.alias("on"), off.alias("off"), text.alias("txt"))
+
+    def summary(rendered: Column) -> Column:
+        texts = F.filter(F.transform(rendered, lambda r: r["txt"]), lambda t: t != "")
+        return _schedule(F.array_min(F.transform(rendered, lambda r: r["on"])),
+                         F.array_max(F.transform(rendered, lambda r: r["off"])),
+                         F.nullif(F.array_join(texts, ";"), F.lit("")))
+
+    return F.when(F.size(periods) > 0, let(F.transform(periods, render), summary))

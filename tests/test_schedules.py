@@ -108,3 +108,31 @@ def test_packed_schedules_render(spark):
     got = {r.i: [r.s.start_date, r.s.end_date, r.s.opening_hours] for r in df.select("i", s.alias("s")).collect()}
     for i, (_, want) in enumerate(packed):
         assert got[i] == want, (i, got[i])
+
+
+def test_wide_period_records(spark):
+    from poiweave.functions.schedules import hours_from_columns
+
+    # Made-up wide records: shared slots with a null key present, per-day times, a joined slot, no hours.
+    day = {f"{d}{h}": None for d in ["lundi", "mardi", "mercredi", "jeudi", "vendredi", "samedi", "dimanche"]
+           for h in ("heuredebut1", "heurefin1", "heuredebut2", "heurefin2")}
+    grid = dict(day, Datededebut="2024-05-01T00:00:00", Datedefin="2024-05-31T00:00:00",
+                lundiheuredebut1="09:00:00", lundiheurefin1="12:00:00",
+                mardiheuredebut1="09:00:00", mardiheurefin1="12:00:00",
+                mercrediheuredebut1="10:00:00", mercrediheurefin2="18:00:00")
+    every = dict(day, Datedebut="2024-06-01T00:00:00", Datefin="2024-06-01T00:00:00",
+                 **{f"{d}heuredebut1": "08:00:00" for d in ["lundi", "mardi", "mercredi", "jeudi", "vendredi",
+                                                            "samedi", "dimanche"]})
+    cases = [
+        ([{"Heuredefermeture1": None, "Heuredouverture2": None, "Datededebut": "3024-09-21T00:00:00",
+           "Heuredefermeture2": None, "Datedefin": "3024-09-22T00:00:00", "Heuredouverture1": "12:00:00"}],
+         ["3024-09-21", "3024-09-22", "Sep 21-Sep 22 12:00+"]),
+        ([grid, every], ["2024-05-01", "2024-06-01", "May 01-May 31 Mo,Tu 09:00-12:00; We 10:00-18:00;Jun 01 08:00+"]),
+        ([{"Datededebut": "2024-01-01T00:00:00", "Datedefin": "2024-01-02T00:00:00", "Heuredouverture1": None}],
+         ["2024-01-01", "2024-01-02", "Jan 01-Jan 02"]),
+    ]
+    df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(cases)], "i INT, p ARRAY<MAP<STRING,STRING>>")
+    got = {r.i: [r.s.start_date, r.s.end_date, r.s.opening_hours]
+           for r in df.select("i", hours_from_columns(F.col("p")).alias("s")).collect()}
+    for i, (_, want) in enumerate(cases):
+        assert got[i] == want, (i, got[i])
