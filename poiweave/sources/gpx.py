@@ -64,3 +64,23 @@ def assemble_tracks(gpx_pages: DataFrame, body: str = "body") -> DataFrame:
     staged = gpx_pages.select("url", "fetched_at", gpx_parts(doc).alias("_raw"))
     chained = staged.select("url", "fetched_at", chain_parts(F.col("_raw")).alias("_parts"))
     return chained.select("url", "fetched_at", track_geometry(F.col("_parts")).cast(GEOMETRY).alias("geometry"))
+
+
+def assemble_traces(paths: Column) -> Column:
+    """Embedded JSON trace paths (each ``[[lat, lon, alt?], ...]``) as one LineString geometry.
+
+    Paths are concatenated in order, each position swapped to ``[lon, lat]``
+    with altitude dropped, and a position equal to the one before it is
+    dropped.  Fewer than two positions give a null geometry.
+    """
+    pts = F.flatten(F.transform(F.coalesce(paths, F.array().cast("array<string>")), lambda p: F.coalesce(
+        F.try_variant_get(F.try_parse_json(p), "$", "array<array<double>>"), F.array().cast("array<array<double>>"))))
+    swapped = F.transform(F.filter(pts, lambda x: F.size(x) >= 2), lambda x: F.array(F.get(x, 1), F.get(x, 0)))
+
+    def line(s: Column) -> Column:
+        kept = F.filter(s, lambda x, i: (i == 0) | (x != F.get(s, i - 1)))
+        return F.when(F.size(kept) >= 2, F.struct(F.lit("LineString").alias("type"), F.array(kept).alias("parts")))
+
+    from poiweave.functions.maps import let
+
+    return let(swapped, line).cast(GEOMETRY)
