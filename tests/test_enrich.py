@@ -26,3 +26,26 @@ def test_zones_expand_features(spark):
     plain = expand_isochrones(feats, zones, labelled=False).collect()
     assert sorted(r.id for r in plain) == ["a", "a"]
     assert all(set(r.natives) == {"keep", "isochrones_thresolds"} for r in plain)
+
+
+def test_sheet_records_typed_by_column(spark):
+    from poiweave.sources.sheets import sheet_features
+
+    # Made-up sheet: numbers, a boolean, a choice list as JSON and as text, a text cell, a blank coordinate.
+    records = spark.createDataFrame(
+        [("1", {"lon": "1.5", "lat": "45", "n": "3", "ok": "true", "tags": '["a","b"]', "name": "Chez X"}),
+         ("2", {"lon": "", "lat": "45", "n": "x", "ok": "no", "tags": "a, b", "name": None})],
+        "id STRING, fields MAP<STRING,STRING>")
+    columns = spark.createDataFrame([("lon", "Numeric", "Lon"), ("lat", "Numeric", "Lat"), ("n", "Int", "N"),
+                                     ("ok", "Bool", "Ok"), ("tags", "ChoiceList", "Tags"), ("name", "Text", "Nom")],
+                                    "col_id STRING, type STRING, label STRING")
+    feats, rules, labels = sheet_features(records, columns, "sheet")
+    got = {r.id: r for r in feats.collect()}
+    n1 = {k: str(v) for k, v in got["1"].natives.items()}
+    assert n1 == {"n": "3.0", "ok": "true", "tags": '["a","b"]', "name": '"Chez X"'}
+    assert got["1"].geometry.type == "Point" and got["1"].updated_at == "1970-01-01"
+    n2 = {k: str(v) for k, v in got["2"].natives.items()}
+    assert n2 == {"ok": "false", "tags": '["a","b"]'} and got["2"].geometry is None
+    assert {r.path: r.type for r in rules.collect()} == {"n": "number", "ok": "boolean", "tags": "array",
+                                                         "name": "string"}
+    assert labels.count() == 6
