@@ -307,7 +307,7 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
                        F.size("tags").cast("int").alias("n_tags"))
 
 
-# Reference SQL (DuckDB dialect) of the reverse geocoding rows: brute force over all node and address pairs.
+# Check SQL (DuckDB dialect) of the reverse geocoding rows: brute force over all node and address pairs.
 REVERSE_GEOCODE_SQL = """
 WITH pts AS (
   SELECT row_number() OVER () AS rid, elem_type, elem_id, version, lon, lat, tags['addr:postcode'] AS postcode,
@@ -354,7 +354,7 @@ def dissolve_rows(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_segments", F.lit(0)).alias("n_segments"), F.to_json("tags").alias("tags_json"))
 
 
-# Reference SQL (DuckDB dialect) of the element mapping.
+# Check SQL (DuckDB dialect) of the element mapping.
 OSM_FEATURES_SQL = """
 WITH e AS (
   SELECT *, CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN 'own'
@@ -376,13 +376,13 @@ FROM e
 """
 
 
-# Reference SQL of the exclusion predicate (a null result keeps the row).
+# Check SQL of the exclusion predicate (a null result keeps the row).
 EXCLUDE_ROWS_SQL = """
 SELECT elem_type, elem_id, version FROM osm_elements
 WHERE NOT coalesce(tags['disused'] = 'yes' OR tags['access'] = 'private', false)
 """
 
-# Reference SQL of the value filter on raw tags.
+# Check SQL of the value filter on raw tags.
 FILTER_BY_VALUES_SQL = """
 SELECT elem_type, elem_id, version FROM osm_elements
 WHERE coalesce(tags['amenity'] IN ('restaurant', 'cafe'), false)

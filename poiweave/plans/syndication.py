@@ -297,7 +297,7 @@ def cdt50_feature_rows(spark: SparkSession, root: str) -> DataFrame:
                         F.to_json("tags").alias("tags_json"), "refs")
 
 
-# Reference SQL (DuckDB dialect) of the delimited-export mapping, used by the tests.
+# Check SQL (DuckDB dialect) of the delimited-export mapping, used by the tests.
 CSV_FEATURES_SQL = r"""
 WITH t AS (
   SELECT SyndicObjectID, Updated,
@@ -321,7 +321,7 @@ FROM p
 """
 
 
-# Reference SQL of the strict capacity reading.
+# Check SQL of the strict capacity reading.
 LODGING_CAPACITIES_SQL = r"""
 WITH t AS (SELECT SyndicObjectID AS id,
                   regexp_replace(CAPA, '^[ \t\n\x0B\f\r\x00]+|[ \t\n\x0B\f\r\x00]+$', '', 'g') AS s
@@ -330,7 +330,7 @@ SELECT id, CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN TRY_CAST(ltrim(s,
 FROM t
 """
 
-# Reference SQL of the packed-field lists: blank parts dropped, later repeats dropped, order kept.
+# Check SQL of the packed-field lists: blank parts dropped, later repeats dropped, order kept.
 UNPACK_FIELDS_SQL = r"""
 WITH t AS (
   SELECT SyndicObjectID AS id,
@@ -355,7 +355,7 @@ p AS (
 SELECT id, phone, list_filter(parts, lambda x, i: list_position(parts, x) = i) AS photos, cuisine_labels FROM p
 """
 
-# Reference SQL of the strict star recoding.
+# Check SQL of the strict star recoding.
 RECODE_CODES_SQL = r"""
 WITH v(code, stars) AS (VALUES ('1 étoile', '1'), ('2 étoiles', '2'), ('3 étoiles', '3'), ('4 étoiles', '4'),
                                ('5 étoiles', '5'), ('4 étoiles luxe', '4S'), ('Non classé', NULL)),

@@ -21,7 +21,7 @@ def sql_feature_rows(spark: SparkSession, root: str) -> DataFrame:
                     F.try_variant_get(F.col("natives")["city"], "$", "string").alias("name"))
 
 
-# Reference SQL (DuckDB dialect) of the municipality features, used by the tests.
+# Check SQL (DuckDB dialect) of the municipality features, used by the tests.
 SQL_FEATURES_SQL = """
 SELECT concat_ws(',', coalesce(CAST(citycode AS VARCHAR), ''), coalesce(CAST(postcode AS VARCHAR), '')) AS id,
        '1970-01-01' AS updated_at,

@@ -107,7 +107,7 @@ def transit_manifest(spark: SparkSession, root: str) -> DataFrame:
     return layer_manifest(features, declared)
 
 
-# Reference SQL (DuckDB dialect) of the typed route rows, used by the tests.
+# Check SQL (DuckDB dialect) of the typed route rows, used by the tests.
 ROUTE_FEATURES_SQL = """
 WITH st AS (SELECT DISTINCT trip_id, stop_id FROM gtfs_stop_times),
 shp AS (SELECT shape_id, count(*) AS n FROM (SELECT DISTINCT shape_id, shape_pt_sequence FROM gtfs_shapes) GROUP BY shape_id),
@@ -129,7 +129,7 @@ FROM gtfs_routes r JOIN rs ON rs.route_id = r.route_id JOIN rp ON rp.route_id =
 JOIN rn ON rn.route_id = r.route_id
 """
 
-# Reference SQL of the served stops.
+# Check SQL of the served stops.
 STOP_FEATURES_SQL = """
 WITH srv AS (
   SELECT DISTINCT st.stop_id, r.route_id, r.route_short_name
@@ -145,7 +145,7 @@ WHERE NOT (s.lon = 0 AND s.lat = 0)
 GROUP BY s.stop_id, s.stop_name, s.lon, s.lat
 """
 
-# Reference SQL of the published rows of both layers.
+# Check SQL of the published rows of both layers.
 TRANSIT_LAYERS_SQL = f"""
 WITH r AS ({ROUTE_FEATURES_SQL}), s AS ({STOP_FEATURES_SQL})
 SELECT 'littoral-shape' AS layer, id, '1970-01-01' AS updated_at, 'MultiLineString' AS geometry_type,
@@ -154,7 +154,7 @@ UNION ALL
 SELECT 'littoral-stop', id, '1970-01-01', 'Point', CAST(len(refs) AS INT) FROM s
 """
 
-# Reference SQL of the refs of published routes that match no published id.
+# Check SQL of the refs of published routes that match no published id.
 DANGLING_REFS_SQL = f"""
 WITH r AS ({ROUTE_FEATURES_SQL}), s AS ({STOP_FEATURES_SQL}),
 ids AS (SELECT id FROM r UNION SELECT id FROM s),
@@ -164,7 +164,7 @@ raw AS (SELECT DISTINCT t.route_id AS id, st.stop_id AS ref
 SELECT id, ref FROM raw WHERE ref NOT IN (SELECT id FROM ids)
 """
 
-# Reference SQL of the manifest of the transit job against the declared sidecar layers.
+# Check SQL of the manifest of the transit job against the declared sidecar layers.
 LAYER_MANIFEST_SQL = f"""
 WITH f AS ({TRANSIT_LAYERS_SQL}),
 d AS (SELECT layer, bool_or(coalesce(internal, false)) AS internal FROM layer_sidecars
