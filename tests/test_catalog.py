@@ -45,6 +45,7 @@ def test_read_catalog_matches_brute_force(spark, data_root, scale):
 
 
 def test_merge_catalogs_last_rank_wins(spark):
+    # Made-up sidecar rows of one layer from two sources, and one without a layer.
     rows = [
         ("a", "L", 0, {"fr-FR": "Un", "en-US": "One"}, "<a>first</a>", None, False),
         ("b", "L", 1, {"fr-FR": "Deux"}, None, "https://x.org/{id}", True),
@@ -59,6 +60,7 @@ def test_merge_catalogs_last_rank_wins(spark):
 
 
 def test_merge_rules_conflict_and_required(spark):
+    # Made-up rule rows: a type conflict and two enums.
     rows = [("a", "L", "tags", "capacity", "string", None, True),
             ("b", "L", "tags", "capacity", "integer", None, False),
             ("a", "L", "tags", "stars", "string", ["1", "2"], True),
@@ -72,6 +74,7 @@ def test_merge_rules_conflict_and_required(spark):
 
 
 def test_issue_template_placeholders(spark):
+    # Made-up templates: operators and modifiers, an unused extractor, and a template that is not a URL.
     rows = [("s", "L", "https://r.org/form{?id,name*}&ref={/ref:3}", {"id": "$.id", "name": "$.n", "extra": "$.x"}),
             ("s", "M", "not a url {id}", {"id": "$.id"})]
     s = spark.createDataFrame(rows, "source_name STRING, layer STRING, report_issue_url_template STRING, "
@@ -82,6 +85,7 @@ def test_issue_template_placeholders(spark):
 
 
 def test_catalog_problems(spark):
+    # Made-up sidecar rows: fine, blank name, plain-text attribution, nothing at all.
     rows = [("s", "ok", {"fr-FR": "Nom"}, '<a href="x" target="_blank">x</a>'),
             ("s", "noname", {"fr-FR": "  "}, '<a href="x" target="_blank">x</a>'),
             ("s", "plain", {"fr-FR": "Nom"}, "© someone"),
@@ -93,6 +97,7 @@ def test_catalog_problems(spark):
 
 
 def test_slugs(spark):
+    # Made-up labels with accents, a ligature, quotes and signs.
     df = spark.createDataFrame([("Salon de thé  & café",), ("Œuvre «d'art» °1",)], "label STRING")
     from poiweave.functions.text import layer_slug, url_slug
     got = {r.label: (r.a, r.b) for r in df.select("label", layer_slug(F.col("label")).alias("a"),

@@ -31,6 +31,7 @@ def test_typed_periods_render(spark):
 
 
 def test_yearly_period_resets_end_and_unknown_type_is_flagged(spark):
+    # Made-up periods: a yearly one in the middle and one of an unknown type.
     c = {"periodesOuvertures": [
         {"dateDebut": "2023-01-01", "dateFin": "2023-03-01", "type": "OUVERTURE_TOUS_LES_JOURS"},
         {"dateDebut": "2023-04-01", "dateFin": "2023-05-01", "type": "OUVERTURE_TOUS_LES_JOURS", "tousLesAns": True},
@@ -62,6 +63,7 @@ coded = [
        "days": [{"type": "09.03.02", "days": [
            {"day": "09.02.08", "schedules": [{"startTime": "10:30:00"}, {"startTime": "14:30:00"}]}]}]}],
      ["2023-04-20", "2023-04-22", "Apr 20 14:30-16:30;Apr 21-Apr 22 10:30+,14:30+"]),
+    # Made-up: a closed day without slots, open days sharing a slot, a period of null type skipped.
     ([{"type": "09.01.06", "startDate": "2024-05-01T00:00:00", "endDate": "2024-06-01T00:00:00",
        "days": [{"type": "09.03.01", "days": [{"day": "09.02.02", "schedules": []}]},
                 {"type": "09.03.02", "days": [{"day": "09.02.03", "schedules": [{"startTime": "09:00"}]},
