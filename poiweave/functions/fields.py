@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poiweave.functions.text import is_blank, lenient_double, split_distinct, strict_long, strip_ws
+from poiweave.functions.text import is_blank, lenient_double, strict_long, strip_ws
 
 
 def unpack_fields(c: Column, part: int | None = None, sep: str = "#", part_sep: str = "|") -> Column:

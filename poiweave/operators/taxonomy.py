@@ -16,7 +16,6 @@ pairs that cannot match.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 CONDITION = r'\[(!?)"([^"]*)"(?:(=|!=|~|!~)"([^"]*)")?\]'

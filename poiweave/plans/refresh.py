@@ -23,7 +23,7 @@ from poiweave.operators.geocode import reverse_geocode
 from poiweave.operators.validate import check_attributes
 from poiweave.plans import catalog, feeds, osm, syndication, tourism, transit
 from poiweave.session import work_dir
-from poiweave.sources.layers import read_layers, write_catalog, write_layers
+from poiweave.sources.layers import read_layers, write_layers
 from poiweave.sources.tables import read_table
 
 
