@@ -15,7 +15,7 @@ from poiweave.functions.text import layer_slug
 from poiweave.operators.attributes import derive_attributes, project_natives, route_layers
 from poiweave.operators.conflate import conflate_features, ranked
 from poiweave.plans import osm, syndication
-from poiweave.session import work_dir
+from poiweave.session import run_dir, work_dir
 from poiweave.sources.layers import read_layers, write_catalog, write_layers
 from poiweave.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def conflate_published_layers(spark: SparkSession, root: str, out_dir: str | Non
 
     Returns the number of published features and of merged places per layer.
     """
-    base = out_dir or work_dir(spark) + "/poiweave/published"
+    base = out_dir or run_dir(spark, "published")
     osm.osm_poi_layers(spark, root, out_dir=base)
     syndication.syndication_layers(spark, root, out_dir=base)
     first = read_layers(spark, f"{base}/osm")

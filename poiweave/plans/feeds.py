@@ -17,7 +17,7 @@ from pyspark.storagelevel import StorageLevel
 from poiweave.functions import geometry as G
 from poiweave.functions.text import is_blank, strip_ws
 from poiweave.model import bag, rejects, to_features, vlist, vtext, vtexts
-from poiweave.session import work_dir
+from poiweave.session import run_dir
 from poiweave.sources import feed_pages as FP
 from poiweave.sources.gpx import assemble_tracks
 from poiweave.sources.layers import write_catalog, write_layers
@@ -56,7 +56,7 @@ def feed_page_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
     with ``resume`` feeds already present in the output are skipped.
     Returns the landed records read back: feed, page_no, pos, record_json.
     """
-    out = f"{out_dir or work_dir(spark) + '/poiweave/landed'}/feeds"
+    out = f"{out_dir or run_dir(spark, 'landed')}/feeds"
     pages = _pages(spark, root)
     if resume:
         try:
@@ -133,7 +133,7 @@ def agenda_event_layer(spark: SparkSession, root: str, as_of: str = "2025-06-01"
 
     Returns the typed rows of the published events.
     """
-    out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/agenda"
+    out = f"{out_dir or run_dir(spark, 'published')}/agenda"
     ev = agenda_events(_records_of(spark, root, F.col("feed") == feed), as_of)
     located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     kept = ev.where(located)
@@ -215,7 +215,7 @@ def attach_tracks(features: DataFrame, tracks: DataFrame, url: str = "gpx", max_
 
 def trek_layer(spark: SparkSession, root: str, portal: int = 1, out_dir: str | None = None) -> DataFrame:
     """Publish the portal's treks, one layer per practice, with their landed traces attached."""
-    out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/treks"
+    out = f"{out_dir or run_dir(spark, 'published')}/treks"
     t = treks(_records_of(spark, root, F.col("feed") == TREK_FEED), portal)
     t = t.withColumn("geometry", G.point(F.col("lon"), F.col("lat")))
     t = attach_tracks(t, landed_tracks(spark, root)).persist()

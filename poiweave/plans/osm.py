@@ -26,7 +26,7 @@ from poiweave.operators.taxonomy import (
     taxonomy_rules,
     taxonomy_translations,
 )
-from poiweave.session import work_dir
+from poiweave.session import run_dir, work_dir
 from poiweave.sources.layers import write_catalog, write_layers
 from poiweave.sources.osm import osm_features
 from poiweave.sources.tables import read_table
@@ -280,7 +280,7 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
     value translations).  Returns the published features as
     (layer, id, updated_at, geometry_type, n_tags).
     """
-    out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/{job}"
+    out = f"{out_dir or run_dir(spark, 'published')}/{job}"
     feats, leaves = osm_poi_features(spark, root, area_level)
     status = geometry_status(F.col("geometry"))
     # Published rows and rejects both come from the checked features: keep them

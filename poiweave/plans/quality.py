@@ -10,7 +10,7 @@ from poiweave.operators.attributes import drop_expired, trim_attributes
 from poiweave.operators.quality import dangling_refs, geometry_status
 from poiweave.operators.validate import check_attributes
 from poiweave.plans import osm
-from poiweave.session import work_dir
+from poiweave.session import run_dir, work_dir
 from poiweave.sources.layers import write_catalog, write_layers
 from poiweave.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def finalize_features(spark: SparkSession, root: str, out_dir: str | None = None
     from poiweave.functions import geometry as G
     from poiweave.model import bag, to_features, vtexts
 
-    out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/final"
+    out = f"{out_dir or run_dir(spark, 'published')}/final"
     t = feeds.treks(feeds._records_of(spark, root, F.col("feed") == feeds.TREK_FEED))
     t = feeds.attach_tracks(t.withColumn("geometry", G.point(F.col("lon"), F.col("lat"))),
                             feeds.landed_tracks(spark, root))

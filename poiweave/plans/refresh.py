@@ -22,7 +22,7 @@ from poiweave.operators import catalog as C
 from poiweave.operators.geocode import reverse_geocode
 from poiweave.operators.validate import check_attributes
 from poiweave.plans import catalog, feeds, osm, syndication, tourism, transit
-from poiweave.session import work_dir
+from poiweave.session import run_dir, work_dir
 from poiweave.sources.layers import read_layers, write_layers
 from poiweave.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def canonical_feature_rows(spark: SparkSession, root: str, out_dir: str | None =
     into the same folder, so both copies exist; reading back keeps the
     internal one.
     """
-    base = out_dir or work_dir(spark) + "/poiweave/published"
+    base = out_dir or run_dir(spark, "published")
     transit.gtfs_transit_layers(spark, root, out_dir=base, job="canonical")
     path = f"{base}/canonical"
     published = read_layers(spark, path)
@@ -146,7 +146,7 @@ def refresh_osm_layers(spark: SparkSession, root: str, out: str, leaves: list[st
 
 def partial_layer_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish the OSM job, then refresh only its hosting leaves; returns the manifest after the refresh."""
-    base = out_dir or work_dir(spark) + "/poiweave/published"
+    base = out_dir or run_dir(spark, "published")
     osm.osm_poi_layers(spark, root, out_dir=base)
     refresh_osm_layers(spark, root, f"{base}/osm", prefixes=["hosting-"])
     return spark.read.parquet(f"{base}/osm/manifest").select("layer", "n_features")

@@ -18,7 +18,7 @@ from poiweave.model import bag, rejects, to_features, vlist, vnum, vtext, vtexts
 from poiweave.operators.admit import admit, first_failure, quality_counts
 from poiweave.operators.attributes import drop_expired
 from poiweave.operators.osm_tags import valid_https
-from poiweave.session import work_dir
+from poiweave.session import run_dir
 from poiweave.sources.delimited import point_columns
 from poiweave.sources.layers import write_catalog, write_layers
 from poiweave.sources.tables import read_table
@@ -272,7 +272,7 @@ def syndication_layers(spark: SparkSession, root: str, out_dir: str | None = Non
 
     Writes ``data`` (per layer), ``rejects`` (stage admit) and ``catalog``.
     """
-    out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/{job}"
+    out = f"{out_dir or run_dir(spark, 'published')}/{job}"
     feats, steps, refused = map_records(_records(spark, root))
     # Features feed both the layers and their counts; keep them so the mapping runs once.
     allf = feats.unionByName(steps).persist(StorageLevel.MEMORY_AND_DISK)

@@ -21,7 +21,7 @@ from poiweave.functions.schedules import (
 )
 from poiweave.model import bag, rejects, to_features, vlist, vnum, vtext, vtexts
 from poiweave.plans.feeds import _records_of, contacts, flatten_hierarchy_rows, localized, pivot_awards, vget
-from poiweave.session import work_dir
+from poiweave.session import run_dir
 from poiweave.sources.layers import write_catalog, write_layers
 
 EVENT_TYPE = "FETE_ET_MANIFESTATION"
@@ -176,7 +176,7 @@ def tourism_system_features(spark: SparkSession, root: str) -> DataFrame:
 
 def tourism_layers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish both tourism-object feeds with their rejects; returns counts per layer and status."""
-    out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/tourism"
+    out = f"{out_dir or run_dir(spark, 'published')}/tourism"
     a, ar = apidae_feature_parts(spark, root)
     t, tr = tourism_system_feature_parts(spark, root)
     feats = a.unionByName(t)

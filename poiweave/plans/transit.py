@@ -14,7 +14,7 @@ from poiweave.operators.transit import (
     served_triples,
     stop_features,
 )
-from poiweave.session import work_dir
+from poiweave.session import run_dir
 from poiweave.sources.layers import layer_manifest, write_catalog, write_layers
 from poiweave.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def gtfs_transit_layers(spark: SparkSession, root: str, out_dir: str | None = No
     included), ``rejects``, ``manifest`` and the ``catalog`` sidecars.  A
     rerun replaces this job's folder only.
     """
-    out = f"{out_dir or work_dir(spark) + '/poiweave/published'}/{job}"
+    out = f"{out_dir or run_dir(spark, 'published')}/{job}"
     features, refused, layers = transit_features(spark, root, job)
     write_layers(features, layers, out)
     refused.write.mode("overwrite").parquet(f"{out}/rejects")
