@@ -66,7 +66,7 @@ UNDECLARED = "undeclared"
 
 
 def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "parquet",
-                 strict: bool = True, only_declared: bool = False) -> DataFrame:
+                 strict: bool = True, only_declared: bool = False, files_per_layer: int | None = None) -> DataFrame:
     """Write the features of each declared layer under ``path``; returns the manifest.
 
     Features are computed once: they are written in the same pass that
@@ -78,6 +78,12 @@ def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "
     and every other layer already under ``path`` is left as it is (a
     partial refresh); otherwise the whole folder is replaced.  The layer
     catalog is small (one row per layer) and is broadcast.
+
+    By default every task writes the layers it holds (no shuffle, but up to
+    one file per task and layer).  ``files_per_layer`` instead shuffles rows
+    on the layer and a hash of the id into that many buckets: each layer
+    gets at most that many files, and a layer holding most rows is still
+    spread over that many tasks.
     """
     spark = features.sparkSession
     declared = layers.where(F.col("layer").isNotNull()).groupBy("layer").agg(
@@ -92,6 +98,9 @@ def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "
         F.coalesce("layer_file", file_name(F.col("layer"))).alias("layer_file"),
         *features.columns)
     part_cols = ["visibility", "layer_file"]
+    if files_per_layer:
+        bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_layer))
+        placed = placed.repartition(*[F.col(c) for c in part_cols], bucket)
     mode = "dynamic" if only_declared else "static"
     if fmt == "parquet":
         placed.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*part_cols) \

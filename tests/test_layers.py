@@ -44,3 +44,15 @@ def test_partial_refresh_replaces_only_its_layers(spark, tmp_path):
     assert back == [("a", "1"), ("b", "3"), ("b", "4")]
     manifest = {r.layer: r.n_features for r in spark.read.parquet(f"{out}/manifest").collect()}
     assert manifest == {"a": 1, "b": 2}
+
+
+def test_files_per_layer_bounds_output_files(spark, tmp_path):
+    import os
+
+    out = str(tmp_path)
+    rows = [("big", str(i)) for i in range(200)] + [("small", "x")]
+    write_layers(_features(spark, rows).repartition(16), _layers(spark, [("big", False), ("small", False)]), out,
+                 files_per_layer=3)
+    files = [f for f in os.listdir(f"{out}/data/visibility=public/layer_file=big") if f.endswith(".parquet")]
+    assert 1 <= len(files) <= 3
+    assert read_layers(spark, out).count() == 201
