@@ -259,10 +259,14 @@ def map_records(records: DataFrame, photo_base_url: str = "https://media.example
 
 
 def latest_version(f: DataFrame) -> DataFrame:
-    """One feature per (layer, id): the latest ``updated_at`` as an instant, then the greatest text."""
+    """One feature per (layer, id): the latest ``updated_at`` as an instant, then the greatest text.
+
+    Records equal in id and ``Updated`` are copies of one another, so these
+    two keys decide; no content comparison is needed to break ties.
+    """
     ts = F.coalesce(F.try_to_timestamp(F.col("updated_at")), F.to_timestamp(F.lit("1970-01-01")))
-    g = f.withColumn("_ts", ts).withColumn("_json", F.to_json(F.struct(*[c for c in f.columns if c not in ("layer", "id")])))
-    best = g.groupBy("layer", "id").agg(F.max_by(F.struct(*f.columns), F.struct("_ts", "updated_at", "_json")).alias("b"))
+    g = f.withColumn("_ts", ts)
+    best = g.groupBy("layer", "id").agg(F.max_by(F.struct(*f.columns), F.struct("_ts", "updated_at")).alias("b"))
     return best.select("b.*")
 
 
