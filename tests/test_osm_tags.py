@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from poiweave.plans import osm
@@ -92,3 +94,63 @@ def test_nest_keys(spark, scale):
         want.append((r.elem_type, r.elem_id, r.version,
                      *(sorted(n[p].items()) if n[p] else None for p in ("addr", "ref", "source", "route"))))
     assert got == sorted(want, key=repr)
+
+
+NAME_KEYS = ["name", "alt_name", "loc_name", "official_name"]
+
+
+def resolve(tags):
+    maps = {}
+    for k in NAME_KEYS + ["description"]:
+        m = {key[len(k) + 1:]: v for key, v in tags.items() if key.startswith(k + ":")}
+        if k in tags:
+            m = {s: v for s, v in m.items() if re.fullmatch(r"[a-z]{2}(-[A-Z]{2})?", s)}
+            m.setdefault("fr-FR", tags[k])
+        maps[k] = m
+    locales = []
+    for k in NAME_KEYS:
+        for loc in maps[k]:
+            if loc not in locales:
+                locales.append(loc)
+    name = {loc: next(maps[k][loc] for k in NAME_KEYS if loc in maps[k]) for loc in locales}
+
+    def fr(m):
+        m = dict(m)
+        if "fr-FR" not in m and "fr" in m:
+            m["fr-FR"] = m.pop("fr")
+        if "fr" in m and m["fr"] == m.get("fr-FR"):
+            del m["fr"]
+        return m or None
+
+    return fr(name), fr(maps["description"])
+
+
+def test_resolve_names(spark, scale):
+    root, raw = scale
+    got = sorted(((r.elem_type, r.elem_id, r.version, sorted((r.name or {}).items()) or None,
+                   sorted((r.description or {}).items()) or None)
+                  for r in osm.resolve_names_rows(spark, root).collect()), key=repr)
+    want = []
+    for r in raw:
+        _, scalars = split(fold(dict(r.tags)))
+        name, desc = resolve(scalars)
+        want.append((r.elem_type, r.elem_id, r.version, sorted((name or {}).items()) or None,
+                     sorted((desc or {}).items()) or None))
+    assert got == sorted(want, key=repr)
+
+
+def test_merge_phone_street(spark, scale):
+    root, raw = scale
+    got = sorted(((r.elem_type, r.elem_id, r.version, r.phone, sorted((r.addr or {}).items()) or None)
+                  for r in osm.merge_phone_street_rows(spark, root).collect()), key=repr)
+    want = []
+    for r in raw:
+        lists, scalars = split(fold(dict(r.tags)))
+        phone = (lists.get("phone") or []) + (lists.get("mobile") or [])
+        addr = dict(nest({k: v for k, v in scalars.items() if k not in LINK_KEYS})["addr"] or {})
+        addr.pop("full", None)
+        parts = [addr.pop(k) for k in ("housenumber", "housename", "place", "unit", "street") if k in addr]
+        if parts:
+            addr["street"] = ", ".join(parts)
+        want.append((r.elem_type, r.elem_id, r.version, phone or None, sorted(addr.items()) or None))
+    assert got == sorted(want, key=repr)
