@@ -154,3 +154,33 @@ def test_merge_phone_street(spark, scale):
             addr["street"] = ", ".join(parts)
         want.append((r.elem_type, r.elem_id, r.version, phone or None, sorted(addr.items()) or None))
     assert got == sorted(want, key=repr)
+
+
+CAPACITY_KEYS = ["capacity", "capacity:beds", "capacity:rooms", "capacity:persons", "capacity:caravans",
+                 "capacity:cabins", "capacity:pitches", "capacity:disabled"]
+UUID = r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+
+
+def test_type_values(spark, scale):
+    root, raw = scale
+    got = sorted(((r.elem_type, r.elem_id, r.version, sorted((r.capacities or {}).items()) or None, r.mapillary,
+                   r.panoramax, r.type, r.colour, r.length)
+                  for r in osm.type_values_rows(spark, root).collect()), key=repr)
+    want = []
+    for r in raw:
+        _, t = split(fold(dict(r.tags)))
+        caps = {}
+        for k in CAPACITY_KEYS:
+            v = t.get(k)
+            if v is not None and re.fullmatch(r"[0-9]+", v.strip(WS)) and int(v.strip(WS)) > 0:
+                caps[k] = int(v.strip(WS))
+        m = t.get("mapillary")
+        mapillary = int(m) if m is not None and re.fullmatch(r"-?[0-9]+", m) and str(int(m)) == m else None
+        p = t.get("panoramax")
+        typ = t.get("type")
+        length = t.get("length")
+        want.append((r.elem_type, r.elem_id, r.version, sorted(caps.items()) or None, mapillary,
+                     p if p is not None and re.fullmatch(UUID, p) else None,
+                     None if typ == "multipolygon" else typ, t.get("colour") if typ == "route" else None,
+                     length.strip(WS) if length is not None and length.endswith("m") else length))
+    assert got == sorted(want, key=repr)
