@@ -184,3 +184,16 @@ def test_type_values(spark, scale):
                      None if typ == "multipolygon" else typ, t.get("colour") if typ == "route" else None,
                      length.strip(WS) if length is not None and length.endswith("m") else length))
     assert got == sorted(want, key=repr)
+
+
+def test_trim_attributes(spark, scale):
+    root, raw = scale
+    got = {(r.elem_type, r.elem_id, r.version, tuple(sorted(r.tags.items())))
+           for r in osm.trim_attributes_rows(spark, root).collect()}
+    want = set()
+    for r in raw:
+        out = {}
+        for k, v in sorted(r.tags.items(), key=lambda kv: kv[0].strip(WS) != kv[0]):
+            out.setdefault(k.strip(WS), v.strip(WS) if isinstance(v, str) else v)
+        want.add((r.elem_type, r.elem_id, r.version, tuple(sorted(out.items()))))
+    assert got == want
