@@ -197,3 +197,31 @@ def test_trim_attributes(spark, scale):
             out.setdefault(k.strip(WS), v.strip(WS) if isinstance(v, str) else v)
         want.add((r.elem_type, r.elem_id, r.version, tuple(sorted(out.items()))))
     assert got == want
+
+
+TEMPLATES = {"facebook": "https://www.facebook.com/$1", "twitter": "https://twitter.com/$1",
+             "instagram": "https://www.instagram.com/$1", "website": "$1", "contact:website": "$1", "image": "$1"}
+
+
+def test_clean_links(spark, scale):
+    from urllib.parse import quote
+
+    def valid(u):
+        host = (u.split("/") + ["", "", ""])[2]
+        return u.startswith("https://") and "." in host and " " not in host
+
+    root, raw = scale
+    want = []
+    for r in raw:
+        lists, scalars = split(fold(dict(r.tags)))
+        links = {}
+        for k, tpl in TEMPLATES.items():
+            vals = lists.get(k) if k in lists else ([scalars[k]] if k in scalars else None)
+            out = [u for u in (v if v.startswith("http") else tpl.replace("$1", quote(v, safe="-_.!~*'();/?:@&=+$,[]"))
+                               for v in (vals or [])) if valid(u)]
+            if out:
+                links[k] = out
+        want.append((r.elem_type, r.elem_id, r.version, sorted(links.items())))
+    got = [(r.elem_type, r.elem_id, r.version, sorted((r.links or {}).items()))
+           for r in osm.clean_links_rows(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
