@@ -106,3 +106,35 @@ def test_treks_first_occurrence_and_difficulty(spark, tmp_path):
     assert set(got) == {"1"}
     assert got["1"].name == "A" and got["1"].difficulty == "easy" and got["1"].duration_minutes == 90
     assert got["1"].length_km == 2.5 and got["1"].layer == "2"
+
+
+def test_audit_flags_failed_and_short_feeds(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up landed pages: an agenda feed with a throttled page retried later, an apidae feed whose second page
+    # failed, and a geotrek feed that never reached a page without a next link.
+    t0 = dt.datetime(2024, 1, 1)
+
+    def ev(uid):
+        return {"uid": uid, "title": {"fr": f"E{uid}"}}
+
+    rows = [
+        ("openagenda/a", 0, "u0", 200, t0, json.dumps({"total": 3, "events": [ev(1), ev(2)]})),
+        ("openagenda/a", 1, "u1", 429, t0, ""),
+        ("openagenda/a", 1, "u1", 200, t0 + dt.timedelta(minutes=1), json.dumps({"total": 3, "events": [ev(2), ev(3)]})),
+        ("apidae/s", 0, "v0", 200, t0, json.dumps({"numFound": 4, "objetsTouristiques": [{"id": 1}, {"id": 2}]})),
+        ("apidae/s", 1, "v1", 500, t0, '{"error": "boom"}'),
+        ("geotrek/treks", 0, "w0", 200, t0, json.dumps({"count": 1, "next": "w1", "results": [{"id": 9}]})),
+        ("gpx", 0, "g", 200, t0, "<gpx></gpx>"),
+    ]
+    root = str(tmp_path)
+    spark.createDataFrame(rows, "feed STRING, page_no INT, url STRING, status INT, fetched_at TIMESTAMP_NTZ, "
+                                "body STRING").write.parquet(os.path.join(root, "feed_pages.parquet"))
+    audit = {r.feed: (r.pages, r.failed_pages, r.records, r.announced, r.complete)
+             for r in feeds.feed_page_audit(spark, root).collect()}
+    assert audit == {"openagenda/a": (2, 0, 3, 3, True), "apidae/s": (2, 1, 2, 4, False),
+                     "geotrek/treks": (1, 0, 1, 1, False)}
+    got = sorted((r.feed, r.page_no, r.pos) for r in feeds.feed_page_ingest(spark, root, out_dir=str(tmp_path / "o"))
+                 .collect())
+    assert got == [("apidae/s", 0, 0), ("apidae/s", 0, 1), ("geotrek/treks", 0, 0), ("openagenda/a", 0, 0),
+                   ("openagenda/a", 0, 1), ("openagenda/a", 1, 1)]
