@@ -138,3 +138,20 @@ def test_audit_flags_failed_and_short_feeds(spark, tmp_path):
                  .collect())
     assert got == [("apidae/s", 0, 0), ("apidae/s", 0, 1), ("geotrek/treks", 0, 0), ("openagenda/a", 0, 0),
                    ("openagenda/a", 0, 1), ("openagenda/a", 1, 1)]
+
+
+def test_unparseable_bodies_are_rejected(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up pages: a truncated JSON body and a body without the feed's envelope, both answered 200.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("openagenda/a", 0, "u0", 200, t0, '{"total": 1, "events": [{"uid": 1}'),
+            ("openagenda/a", 1, "u1", 200, t0, '{"total": 1, "items": []}'),
+            ("openagenda/a", 2, "u2", 200, t0, '{"total": 1, "events": [{"uid": 1}]}')]
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame(rows, "feed STRING, page_no INT, url STRING, status INT, fetched_at TIMESTAMP_NTZ, "
+                                "body STRING").write.parquet(os.path.join(root, "feed_pages.parquet"))
+    landed = feeds.feed_page_ingest(spark, root, out_dir=out).collect()
+    assert [(r.page_no, r.pos) for r in landed] == [(2, 0)]
+    rejected = sorted((r.page_no, r.reason) for r in spark.read.parquet(f"{out}/feeds/rejects").collect())
+    assert rejected == [(0, "unparseable_body"), (1, "unparseable_body")]
