@@ -155,3 +155,28 @@ def test_unparseable_bodies_are_rejected(spark, tmp_path):
     assert [(r.page_no, r.pos) for r in landed] == [(2, 0)]
     rejected = sorted((r.page_no, r.reason) for r in spark.read.parquet(f"{out}/feeds/rejects").collect())
     assert rejected == [(0, "unparseable_body"), (1, "unparseable_body")]
+
+
+def test_agenda_events(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up agenda page: an upcoming event, a past one, an upcoming one without coordinates.
+    def event(uid, end, lon=1.0, lat=45.0):
+        return {"uid": uid, "title": {"fr": f"  Fête {uid} "}, "updatedAt": "2025-01-01",
+                "firstTiming": {"begin": "2025-07-01T20:00:00+0200", "end": "2025-07-01T23:30:00+0200"},
+                "timings": [{"begin": "2025-07-01T20:00:00+0200", "end": end}],
+                "accessibility": {"mi": uid == 1},
+                "registration": [{"type": "phone", "value": "05 00"}, {"type": "link", "value": "https://x.org"}],
+                "location": {"longitude": lon, "latitude": lat, "phone": " 05 11 "}}
+
+    body = {"total": 3, "events": [event(1, "2025-07-01T23:30:00+0200"), event(2, "2024-01-01T00:00:00+0200"),
+                                   event(3, "2025-08-01T00:00:00+0200", None, None)]}
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame([("openagenda/agenda-7781", 0, "u", 200, dt.datetime(2025, 1, 1), json.dumps(body))],
+                          "feed STRING, page_no INT, url STRING, status INT, fetched_at TIMESTAMP_NTZ, body STRING") \
+        .write.parquet(os.path.join(root, "feed_pages.parquet"))
+    rows = feeds.agenda_event_layer(spark, root, as_of="2025-06-01", out_dir=out).collect()
+    assert [tuple(r) for r in rows] == [("1", "2025-07-01", "2025-07-01", "20:00 - 23:30", "Fête 1", "yes",
+                                         ["05 00", "05 11"], 1.0, 45.0)]
+    rejected = [(r.id, r.reason) for r in spark.read.parquet(f"{out}/agenda/rejects").collect()]
+    assert rejected == [("3", "missing_geometry")]
