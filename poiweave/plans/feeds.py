@@ -199,12 +199,13 @@ def landed_tracks(spark: SparkSession, root: str) -> DataFrame:
 def attach_tracks(features: DataFrame, tracks: DataFrame, url: str = "gpx", max_gap: float = 0.02) -> DataFrame:
     """Replace a feature's geometry with the track landed for its trace URL.
 
-    A trace fetched several times uses its latest fetch.  Adds ``track_gap``:
+    A trace fetched several times uses its latest fetch (a fetch without a time
+    counts as the oldest).  Adds ``track_gap``:
     true when the track's nearest position lies more than ``max_gap``
     degrees from the feature's former point (the track still wins).
     """
     latest = tracks.where(F.col("geometry").isNotNull()).groupBy("url").agg(
-        F.max_by("geometry", "fetched_at").alias("track"))
+        F.max_by("geometry", F.struct("fetched_at")).alias("track"))
     j = features.join(latest, features[url] == latest["url"], "left").drop(latest["url"])
     old = G.first_position(F.col("geometry"))
     nearest = F.array_min(F.transform(F.flatten(F.col("track.parts")), lambda p: F.greatest(
@@ -325,7 +326,7 @@ def extract_contact_rows(spark: SparkSession, root: str) -> DataFrame:
 def _latest_body(spark: SparkSession, root: str, feed: str) -> DataFrame:
     p = _pages(spark, root).where((F.col("feed") == feed) & (F.col("status") == 200))
     p = p.withColumn("doc", F.try_parse_json("body")).where(F.col("doc").isNotNull())
-    return p.groupBy("feed").agg(F.max_by("doc", "fetched_at").alias("doc"))
+    return p.groupBy("feed").agg(F.max_by("doc", F.struct("fetched_at")).alias("doc"))
 
 
 def flatten_hierarchy(docs: DataFrame, nodes_path: str = "$.data") -> DataFrame:

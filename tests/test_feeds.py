@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from poiweave.plans import feeds
 from poiweave.sources.tables import read_table
@@ -180,3 +181,21 @@ def test_agenda_events(spark, tmp_path):
                                          ["05 00", "05 11"], 1.0, 45.0)]
     rejected = [(r.id, r.reason) for r in spark.read.parquet(f"{out}/agenda/rejects").collect()]
     assert rejected == [("3", "missing_geometry")]
+
+
+def test_attach_tracks_flags_far_tracks(spark):
+    from poiweave.functions import geometry as G
+
+    # Made-up treks: one with a near track, one with a far track, one whose track is empty.
+    t = spark.createDataFrame([("1", "g1", 1.0, 45.0), ("2", "g2", 1.0, 45.0), ("3", "g3", 2.0, 46.0)],
+                              "id STRING, gpx STRING, lon DOUBLE, lat DOUBLE")
+    t = t.withColumn("geometry", G.point(F.col("lon"), F.col("lat")))
+    line = "STRUCT<type: STRING, parts: ARRAY<ARRAY<ARRAY<DOUBLE>>>>"
+    tracks = spark.createDataFrame(
+        [("g1", None, {"type": "LineString", "parts": [[[1.0, 45.0], [1.01, 45.0]]]}),
+         ("g2", None, {"type": "LineString", "parts": [[[1.5, 45.0], [1.6, 45.0]]]}),
+         ("g3", None, None)], f"url STRING, fetched_at TIMESTAMP_NTZ, geometry {line}")
+    got = {r.id: r for r in feeds.attach_tracks(t, tracks).collect()}
+    assert got["1"].geometry.type == "LineString" and not got["1"].track_gap
+    assert got["2"].geometry.type == "LineString" and got["2"].track_gap
+    assert got["3"].geometry.type == "Point" and not got["3"].track_gap
