@@ -269,6 +269,15 @@ def osm_poi_features(spark: SparkSession, root: str, area_level: int = 6,
     return out, leaves
 
 
+def split_by_geometry(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(publishable features, rejects) of features carrying their ``_status`` from ``geometry_status``."""
+    dropped = F.col("_status") != "ok"
+    good = checked.where(~dropped).drop("_status")
+    refused = rejects(checked.where(dropped), layer=F.col("layer"), id=F.col("id"),
+                      stage="validate", reason=F.concat(F.col("_status"), F.lit("_geometry")))
+    return good, refused
+
+
 def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, job: str = "osm",
                    area_level: int = 6) -> DataFrame:
     """Publish one normalised layer per taxonomy leaf (empty leaves included) with its catalog.
@@ -282,14 +291,10 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
     """
     out = f"{out_dir or run_dir(spark, 'published')}/{job}"
     feats, leaves = osm_poi_features(spark, root, area_level)
-    status = geometry_status(F.col("geometry"))
     # Published rows and rejects both come from the checked features: keep them
     # (memory, spilling to disk; lost blocks are recomputed) so the mapping runs once.
-    checked = feats.withColumn("_status", status).persist(StorageLevel.MEMORY_AND_DISK)
-    dropped = F.col("_status") != "ok"
-    good = checked.where(~dropped).drop("_status")
-    refused = rejects(checked.where(dropped), layer=F.col("layer"), id=F.col("id"),
-                      stage="validate", reason=F.concat(F.col("_status"), F.lit("_geometry")))
+    checked = feats.withColumn("_status", geometry_status(F.col("geometry"))).persist(StorageLevel.MEMORY_AND_DISK)
+    good, refused = split_by_geometry(checked)
     layers = leaves.select("layer", F.map_filter(F.create_map(F.lit("fr-FR"), F.col("label_fr"),
                                                               F.lit("en-US"), F.col("label_en")),
                                                  lambda k, v: v.isNotNull()).alias("name"),

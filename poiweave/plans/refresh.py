@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from poiweave.operators import catalog as C
 from poiweave.operators.geocode import reverse_geocode
+from poiweave.operators.quality import geometry_status
 from poiweave.operators.validate import check_attributes
 from poiweave.plans import catalog, feeds, osm, syndication, tourism, transit
 from poiweave.session import run_dir, work_dir
@@ -128,7 +129,8 @@ def refresh_osm_layers(spark: SparkSession, root: str, out: str, leaves: list[st
     The leaves are chosen by name or prefix; other layers already published
     under ``out`` are untouched.  A run stopped midway leaves the previous
     layers in place (partitions are committed together), so rerunning the
-    same call resumes it.  Returns the manifest rows of the refreshed layers.
+    same call resumes it.  Features fail and pass the geometry check exactly as
+    in the full job.  Returns the manifest rows of the refreshed layers.
     """
     feats, leaf_table = osm.osm_poi_features(spark, root)
     chosen = F.lit(False)
@@ -139,8 +141,9 @@ def refresh_osm_layers(spark: SparkSession, root: str, out: str, leaves: list[st
     picked = leaf_table.where(chosen).select("layer").distinct()
     declared = picked.select("layer", F.create_map(F.lit("fr-FR"), F.col("layer")).alias("name"),
                              F.lit(None).cast("string").alias("attribution"), F.lit(False).alias("internal"))
-    subset = feats.join(picked, "layer", "left_semi")
-    manifest = write_layers(subset, declared, out, only_declared=True)
+    subset = feats.join(picked, "layer", "left_semi").withColumn("_status", geometry_status(F.col("geometry")))
+    good, _ = osm.split_by_geometry(subset)
+    manifest = write_layers(good, declared, out, only_declared=True)
     return manifest.join(picked, "layer", "left_semi")
 
 

@@ -26,3 +26,22 @@ def test_full_refresh_switches_the_pointer(spark, sf001, tmp_path):
     assert run_a != run_b and run_a.startswith("runs/") and run_b.startswith("runs/")
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert {r.job for r in a} >= {"littoral", "osm", "syndication"}
+
+
+def test_partial_refresh_leaves_other_layers_alone(spark, sf001, tmp_path):
+    import os
+
+    from poiweave.plans import osm
+
+    base = str(tmp_path)
+    osm.osm_poi_layers(spark, sf001, out_dir=base)
+    data = os.path.join(base, "osm", "data", "visibility=public")
+    before = {d: sorted(os.listdir(os.path.join(data, d))) for d in os.listdir(data)}
+    counts = {r.layer: r.n_features for r in spark.read.parquet(f"{base}/osm/manifest").collect()}
+    refreshed = refresh.refresh_osm_layers(spark, sf001, f"{base}/osm", prefixes=["hosting-"]).collect()
+    assert {r.layer for r in refreshed} == {l for l in counts if l.startswith("hosting-")}
+    after = {d: sorted(os.listdir(os.path.join(data, d))) for d in os.listdir(data)}
+    for d, files in before.items():
+        if not d.startswith("layer_file=hosting-"):
+            assert after[d] == files, d
+    assert {r.layer: r.n_features for r in spark.read.parquet(f"{base}/osm/manifest").collect()} == counts
