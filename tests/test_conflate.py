@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from poiweave.model import FEATURE_SCHEMA
@@ -46,3 +48,17 @@ def test_conflation_is_idempotent(spark):
         return sorted(tuple(r) for r in df.select("id", "layer", F.to_json("tags")).collect())
 
     assert norm(once) == norm(again)
+
+
+def test_merge_is_shallow_and_keeps_partnerless_rows(spark):
+    # Made-up features: the first input's addr wins whole; a keyed row without partner stays.
+    a = _features(spark, [("L", "a1", "k", {"addr": '{"street":"1 rue A"}'})])
+    b = _features(spark, [("M", "b1", "k", {"addr": '{"city":"Ville"}', "phone": '["05"]'}),
+                          ("M", "b2", "solo", {"name": '"S"'})])
+    f = ranked([a.drop("k"), b.drop("k")], seq=F.lit(0)).join(a.select("id", "k").unionByName(b.select("id", "k")), "id")
+    got = {r.id: r for r in conflate_features(f, F.col("k")).collect()}
+    assert set(got) == {"a1", "b2"}
+    # Values are kept as the text they were given (the first input's whole addr, the second's phone).
+    assert {k: json.loads(str(v)) for k, v in got["a1"].tags.items()} == {"addr": '{"street":"1 rue A"}',
+                                                                         "phone": '["05"]'}
+    assert got["b2"].members == 1 and got["b2"].layer == "M"
