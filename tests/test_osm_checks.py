@@ -69,3 +69,19 @@ def test_geometry_status_and_points(spark, scale):
     assert sorted(got, key=repr) == sorted(statuses, key=repr)
     got = [tuple(r) for r in osm.representative_point_rows(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(points, key=repr)
+
+
+def test_unknown_value_report(spark, scale):
+    root, raw = scale
+    counts = {}
+    for e in raw:
+        lists, scalars = split(fold(dict(e.tags)))
+        for key, allowed in (("wheelchair", WHEELCHAIR), ("stars", STARS)):
+            v = scalars.get(key)
+            if v is not None and v not in allowed:
+                counts[(key, v)] = counts.get((key, v), 0) + 1
+        for v in lists.get("cuisine") or []:
+            if v not in CUISINE:
+                counts[("cuisine", v)] = counts.get(("cuisine", v), 0) + 1
+    got = [tuple(r) for r in osm.unknown_values_rows(spark, root).collect()]
+    assert got == sorted((k, v, n) for (k, v), n in counts.items())
