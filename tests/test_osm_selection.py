@@ -97,3 +97,15 @@ def test_row_filters_match_sql(spark, data_root, scale):
     assert same(osm.exclude_rows_rows(spark, root).collect(), duck(root, osm.EXCLUDE_ROWS_SQL, ["osm_elements"]))
     assert same(osm.filter_by_values_rows(spark, root).collect(),
                 duck(root, osm.FILTER_BY_VALUES_SQL, ["osm_elements"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_select_and_append_layers(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    rows = brute_classify(spark, root)
+    selected = sorted(r for r in rows if r[0].startswith("hosting-") or r[0] == "culture-museum")
+    assert sorted(tuple(r) for r in osm.select_layers_rows(spark, root).collect()) == selected
+    feeds = {"food": ["amenity-restaurant", "amenity-restaurant-pizzeria", "amenity-cafe"],
+             "eat-out": ["amenity-restaurant"]}
+    appended = sorted((out, layer, t, i) for out, srcs in feeds.items() for layer, t, i in rows if layer in srcs)
+    assert sorted(tuple(r) for r in osm.append_layers_rows(spark, root).collect()) == appended
