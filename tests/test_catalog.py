@@ -157,3 +157,29 @@ def test_translation_findings_match_brute_force(spark, data_root, scale):
                     want.add((r.source_name, r.layer, "label_without_enum", k, v))
     got = {tuple(x) for x in P.check_translation_rows(spark, root).collect()}
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_issue_templates_match_brute_force(spark, data_root, scale):
+    import re
+    from urllib.parse import urlparse
+
+    root = f"{data_root}/{scale}"
+    want = []
+    for r in read_table(spark, root, "layer_sidecars").collect():
+        t = r.report_issue_url_template
+        if t is None or t.strip() == "":
+            continue
+        names = set()
+        for p in re.findall(r"\{([^}]*)\}", t):
+            for n in re.sub(r"^[./?&]", "", p).split(","):
+                n = re.sub(r"(\*|:[0-9]+)$", "", n.strip())
+                if n:
+                    names.add(n)
+        keys = set((r.report_issue_values or {}).keys())
+        filled = re.sub(r"\{[^}]*\}", "x", t)
+        u = urlparse(filled)
+        want.append((r.source_name, r.layer, sorted(names - keys), sorted(keys - names),
+                     u.scheme in ("http", "https") and bool(u.hostname)))
+    got = [tuple(x) for x in P.check_issue_template_rows(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
