@@ -183,3 +183,26 @@ def test_issue_templates_match_brute_force(spark, data_root, scale):
                      u.scheme in ("http", "https") and bool(u.hostname)))
     got = [tuple(x) for x in P.check_issue_template_rows(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merged_catalog_and_table_match_brute_force(spark, data_root, scale, tmp_path):
+    root = f"{data_root}/{scale}"
+    merged = {}
+    for r in sorted(read_table(spark, root, "layer_sidecars").collect(), key=lambda r: r.src_rank):
+        if r.layer is None:
+            continue
+        m = merged.setdefault(r.layer, {"name": {}, "attribution": None, "template": None, "internal": False})
+        m["name"].update({k: v for k, v in (r.name or {}).items() if v is not None})
+        m["attribution"] = r.attribution if r.attribution is not None else m["attribution"]
+        m["template"] = r.report_issue_url_template if r.report_issue_url_template is not None else m["template"]
+        m["internal"] = m["internal"] or bool(r.internal)
+    got = {r.layer: r for r in P.merge_catalog_rows(spark, root).collect()}
+    assert set(got) == set(merged)
+    for layer, m in merged.items():
+        g = got[layer]
+        assert (g.name or {}, g.attribution, g.report_issue_url_template, g.internal) == (
+            m["name"], m["attribution"], m["template"], m["internal"]), layer
+    table = {r.id: tuple(r)[1:] for r in P.catalog_layer_csv(spark, root, out_dir=str(tmp_path)).collect()}
+    assert table == {layer: (m["name"].get("fr-FR"), m["name"].get("en-US"), m["attribution"], m["template"])
+                     for layer, m in merged.items()}
