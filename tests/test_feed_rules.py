@@ -154,3 +154,22 @@ def test_tracks(spark, landed):
     got = [(r.url, r.geometry_type, r.n_parts, r.n_points, r.first_lon, r.first_lat)
            for r in feeds.assemble_track_rows(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_distinct_agenda_records(spark, landed):
+    root, pages, _ = landed
+    occ = {}
+    for p in pages:
+        if p.feed != "openagenda/agenda-7781" or p.status != 200:
+            continue
+        try:
+            events = json.loads(p.body)["events"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        for pos, e in enumerate(events):
+            key = json.dumps(e, sort_keys=True)
+            first, copies = occ.get(key, ((p.page_no, pos, p.fetched_at), 0))
+            occ[key] = (min(first, (p.page_no, pos, p.fetched_at)), copies + 1)
+    want = sorted((json.loads(k)["uid"], f[0], f[1], n) for k, (f, n) in occ.items())
+    got = sorted(tuple(r) for r in feeds.distinct_record_rows(spark, root).collect())
+    assert got == want
