@@ -173,3 +173,24 @@ def test_distinct_agenda_records(spark, landed):
     want = sorted((json.loads(k)["uid"], f[0], f[1], n) for k, (f, n) in occ.items())
     got = sorted(tuple(r) for r in feeds.distinct_record_rows(spark, root).collect())
     assert got == want
+
+
+def test_treks(spark, landed):
+    root, _, records = landed
+    seen = {}
+    for feed, page_no, pos, r in sorted(records, key=lambda x: (x[1], x[2])):
+        if feed != "geotrek/treks":
+            continue
+        if 1 not in (r.get("portal") or []) or r.get("practice") is None or not (r.get("published") or {}).get("fr"):
+            continue
+        tid = str(r["id"])
+        if tid in seen:
+            continue
+        d = r.get("difficulty")
+        diff = None if d is None else ("easy" if d < 3 else "normal" if d < 5 else "hard")
+        geom = r.get("departure_geom") or [None, None]
+        seen[tid] = (tid, str(r["practice"]), (r.get("name") or {}).get("fr"), geom[0], geom[1], diff,
+                     int(r["duration"] * 60) if r.get("duration") is not None else None,
+                     r["length_2d"] / 1000 if r.get("length_2d") is not None else None, r.get("update_datetime"))
+    got = sorted(tuple(x) for x in feeds.trek_rows(spark, root).collect())
+    assert got == sorted(seen.values())
