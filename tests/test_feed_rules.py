@@ -8,7 +8,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from poiweave.plans import feeds
+from poiweave.plans import feeds, tourism
 from poiweave.sources.tables import read_table
 from tests.test_feeds import brute_ingest
 
@@ -194,3 +194,56 @@ def test_treks(spark, landed):
                      r["length_2d"] / 1000 if r.get("length_2d") is not None else None, r.get("update_datetime"))
     got = sorted(tuple(x) for x in feeds.trek_rows(spark, root).collect())
     assert got == sorted(seen.values())
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+DAYS = {"LUNDI": "Mo", "MARDI": "Tu", "MERCREDI": "We", "JEUDI": "Th", "VENDREDI": "Fr", "SAMEDI": "Sa",
+        "DIMANCHE": "Su"}
+WEEKS = {"D_1ER": "1", "D_2EME": "2", "D_3EME": "3", "D_4EME": "4", "D_DERNIER": "-1"}
+HOLIDAYS = {"PREMIER_JANVIER": "Jan 1", "LUNDI_PAQUES": "easter +1 day", "QUINZE_AOUT": "Aug 15",
+            "PREMIER_MAI": "May 1", "HUIT_MAI": "May 8", "QUATORZE_JUILLET": "Jul 14", "PREMIER_NOVEMBRE": "Nov 1",
+            "ONZE_NOVEMBRE": "Nov 11", "VINGT_CINQ_DECEMBRE": "Dec 25", "VENDREDI_SAINT": "easter -2 day"}
+
+
+def md(d):
+    return f"{MONTHS[int(d[5:7]) - 1]} {d[8:10]}"
+
+
+def typed_schedule(ouverture):
+    texts, start, end = [], None, None
+
+    def day(date, special):
+        return md(date) if date else HOLIDAYS.get(special)
+
+    for p in ouverture.get("periodesOuvertures") or []:
+        on, off = p.get("dateDebut"), p.get("dateFin")
+        start = min(x for x in (start, on) if x) if (start or on) else None
+        end = None if p.get("tousLesAns") else max([x for x in (end, off) if x], default=None)
+        dates = "-".join(x for x in (md(on) if on else None, md(off) if off and (not on or md(off) != md(on)) else None) if x)
+        listed = [DAYS[o["jour"]] for o in p.get("ouverturesJournalieres") or []]
+        kind = p["type"]
+        days = {"OUVERTURE_SAUF": ",".join(d for d in DAYS.values() if d not in listed),
+                "OUVERTURE_SEMAINE": ",".join(listed),
+                "OUVERTURE_MOIS": ",".join(DAYS[o["jour"]] + (f"[{WEEKS[o['jourDuMois']]}]" if o.get("jourDuMois") else "")
+                                           for o in p.get("ouverturesJourDuMois") or [])}.get(kind)
+        o, c = p.get("horaireOuverture"), p.get("horaireFermeture")
+        hours = (o[:5] + (f"-{c[:5]}" if c else "+")) if o else (f"{c[:5]}+" if c else None)
+        texts.append(" ".join(x for x in (dates, days, hours) if x is not None))
+        for e in p.get("ouverturesExceptionnelles") or []:
+            d = day(e.get("dateOuverture"), e.get("dateSpeciale"))
+            if d is not None:
+                texts.append(" ".join(x for x in (d, hours) if x is not None))
+    for e in ouverture.get("fermeturesExceptionnelles") or []:
+        d = day(e.get("dateFermeture"), e.get("dateSpeciale"))
+        if d is not None:
+            texts.append(f"{d} off")
+    return start, end, ";".join(texts)
+
+
+def test_typed_schedules_of_landed_objects(spark, landed):
+    root, _, records = landed
+    want = sorted((feed, str(r["id"]), *typed_schedule(r.get("ouverture") or {}))
+                  for feed, _, _, r in records if feed.startswith("apidae/"))
+    got = sorted((r.feed, r.id, r.start_date, r.end_date, r.opening_hours)
+                 for r in tourism.hours_from_period_rows(spark, root).collect())
+    assert got == want
