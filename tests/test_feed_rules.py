@@ -247,3 +247,47 @@ def test_typed_schedules_of_landed_objects(spark, landed):
     got = sorted((r.feed, r.id, r.start_date, r.end_date, r.opening_hours)
                  for r in tourism.hours_from_period_rows(spark, root).collect())
     assert got == want
+
+
+CODE_DAYS = {"09.02.01": "Su", "09.02.02": "Mo", "09.02.03": "Tu", "09.02.04": "We", "09.02.05": "Th",
+             "09.02.06": "Fr", "09.02.07": "Sa"}
+COUNTED = {"09.01.01", "09.01.05", "09.01.06", "09.01.07"}
+
+
+def coded_schedule(periods):
+    texts, starts, ends = [], [], []
+    known = all(p.get("type") is None or p["type"] in COUNTED for p in periods)
+    for p in periods:
+        if p.get("type") not in COUNTED:
+            continue
+        on, off = (p.get("startDate") or "")[:10] or None, (p.get("endDate") or "")[:10] or None
+        starts += [on] if on else []
+        ends += [off] if off else []
+        d_on = md(on) if p.get("startDate") else None
+        d_off = md(off) if p.get("endDate") and (d_on is None or md(off) != d_on) else None
+        entries = []
+        for types, closed in ((("09.03.02", "09.03.04"), False), (("09.03.01", "09.03.03"), True)):
+            for block in p.get("days") or []:
+                if block.get("type") not in types:
+                    continue
+                for d in block.get("days") or []:
+                    slots = [s["startTime"][:5] + (f"-{s['endTime'][:5]}" if s.get("endTime") else "+")
+                             for s in d.get("schedules") or [] if s.get("startTime")]
+                    hours = ",".join(slots) if slots else None
+                    text = " ".join(x for x in (hours, "off" if closed else None) if x) or None
+                    entries.append((CODE_DAYS.get(d.get("day")), text, (hours, closed)))
+        groups = {}
+        for day, text, key in entries:
+            groups.setdefault(key, (text, []))[1].append(day)
+        parts = [" ".join(x for x in (",".join(d for d in days if d) or None, text) if x)
+                 for text, days in groups.values()]
+        texts.append(" ".join(["-".join(x for x in (d_on, d_off) if x)] + parts))
+    return (min(starts) if starts else None, max(ends) if ends else None, ";".join(texts) or None, known)
+
+
+def test_coded_schedules_of_landed_records(spark, landed):
+    root, _, records = landed
+    want = sorted((r["data"]["dublinCore"]["externalReference"], *coded_schedule(r["data"].get("periods") or []))
+                  for feed, _, _, r in records if feed.startswith("tourism-system/playlist-"))
+    got = sorted(tuple(r) for r in tourism.hours_from_code_rows(spark, root).collect())
+    assert got == want
