@@ -178,3 +178,80 @@ def test_category_tags(spark, scale):
         want.append((r.SyndicObjectID, cuisine or None, veg))
     got = sorted((tuple(r) for r in syndication.category_rows(spark, root).collect()), key=repr)
     assert got == sorted(want, key=repr)
+
+
+WEEK = ["Mo", "Tu", "We", "Th", "Fr", "Sa", "Su"]
+FRENCH_DAYS = {"lundi": "Mo", "mardi": "Tu", "mercredi": "We", "jeudi": "Th", "vendredi": "Fr", "samedi": "Sa",
+               "dimanche": "Su"}
+
+
+def packed_schedule(text):
+    def slot(o, c):
+        return None if o is None else o + ("+" if c is None else f"-{c}")
+
+    def days_hours(days, o1, c1, o2, c2):
+        hours = ",".join(s for s in (slot(o1, c1), slot(o2, c2)) if s)
+        return None if not hours else " ".join(x for x in (days, hours) if x is not None)
+
+    def open_days(closed):
+        if closed is None:
+            return None
+        shut = set()
+        for d in re.split(r"-| (?=[A-Z])", closed):
+            m = re.match(r"^(lundi|mardi|mercredi|jeudi|vendredi|samedi|dimanche)", d.strip(WS).lower())
+            if m:
+                shut.add(FRENCH_DAYS[m.group(1)])
+        return ",".join(d for d in WEEK if d not in shut)
+
+    texts, ons, offs = [], [], []
+    for p in text.split("#"):
+        raw_n = len(p.split("|"))
+        fields = p.split("|")
+        while fields and fields[-1] == "":
+            fields.pop()
+        parts = [None if blank(x) else x for x in fields]
+
+        def get(i, parts=parts):
+            return parts[i] if i < len(parts) else None
+
+        on = "-".join(reversed(get(0).split("/"))) if get(0) else None
+        off = "-".join(reversed(get(1).split("/"))) if get(1) else None
+        rest = parts[2:]
+        if raw_n > 7:
+            times = rest[:-1] if rest else []
+            slices = [times[i:i + 4] for i in range(0, len(times), 4)]
+            keys = [f"{len(s)}:" + "|".join("~" if x is None else x for x in s) for s in slices]
+            groups = []
+            for i, k in enumerate(keys):
+                if keys.index(k) != i:
+                    continue
+                s = slices[i] + [None] * 4
+                days = ",".join(WEEK[j] for j, kk in enumerate(keys) if kk == k and j < 7)
+                g = days_hours(days, s[0], s[1], s[2], s[3])
+                if g is not None:
+                    groups.append(g)
+            dh = ",".join(groups) or None
+        else:
+            r = rest + [None] * 5
+            dh = days_hours(open_days(r[4]), r[0], r[1], r[2], r[3])
+        a = md(on) if on else None
+        b = md(off) if off and (on is None or on != off) else None
+        dates = "-".join(x for x in (a, b) if x)
+        t = " ".join(x for x in (dates, dh) if x is not None)
+        if t:
+            texts.append(t)
+        ons += [on] if on else []
+        offs += [off] if off else []
+    return (min(ons) if ons else None, max(offs) if offs else None, ";".join(texts) or None)
+
+
+def md(d):
+    return f"{MONTHS[int(d[5:7]) - 1]} {d[8:10]}"
+
+
+def test_packed_schedules_of_the_export(spark, scale):
+    root, raw = scale
+    want = sorted(((r.SyndicObjectID, *packed_schedule(r.OUVERTURE)) for r in raw if r.OUVERTURE is not None),
+                  key=repr)
+    got = sorted((tuple(r) for r in syndication.packed_hours_rows(spark, root).collect()), key=repr)
+    assert got == want
