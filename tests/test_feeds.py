@@ -70,6 +70,25 @@ def test_audit_counts_distinct_records(spark, data_root, scale, tmp_path):
         want[feed] = want.get(feed, 0) + 1
     assert {f: a.records for f, a in audit.items()} == {f: want.get(f, 0) for f in audit}
     assert all(a.failed_pages == 0 for a in audit.values())
+    # Announced totals are the largest over good pages; a feed without one has none.
+    envelopes = {"apidae/": "numFound", "openagenda/": "total", "geotrek/": "count"}
+    announced, pages, last = {}, {}, {}
+    for p in read_table(spark, root, "feed_pages").collect():
+        if p.feed in ("gpx", "tourism-system/thesaurus"):
+            continue
+        pages.setdefault(p.feed, set()).add(p.page_no)
+        if p.status != 200:
+            continue
+        doc = json.loads(p.body)
+        field = next((v for k, v in envelopes.items() if p.feed.startswith(k)), None)
+        if field is not None and doc.get(field) is not None:
+            announced[p.feed] = max(announced.get(p.feed, 0), doc[field])
+        if p.feed.startswith("geotrek/") and doc.get("next") is None:
+            last[p.feed] = True
+    for f, a in audit.items():
+        assert a.pages == len(pages[f]) and a.announced == announced.get(f)
+        done = a.announced is None or a.records >= a.announced
+        assert a.complete == (done and (not f.startswith("geotrek/") or last.get(f, False)))
 
 
 def test_stream_lands_each_record_once(spark, data_root, tmp_path):
