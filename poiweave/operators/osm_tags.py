@@ -253,11 +253,12 @@ def merge_phone_street(df: DataFrame) -> DataFrame:
         null_if_empty(F.map_concat(rest, F.when(street != "", F.create_map(F.lit("street"), street))
                                    .otherwise(empty_string_map()))),
     )
-    return (
-        df.withColumn("phone", F.when(F.size(phone) > 0, phone))
-        .withColumn("lists", F.map_filter(lists, lambda k, v: ~k.isin("phone", "mobile")))
-        .withColumn("addr", new_addr)
-    )
+    # One projection: every new column reads the incoming lists and addr.
+    return df.withColumns({
+        "phone": F.when(F.size(phone) > 0, phone),
+        "lists": F.map_filter(lists, lambda k, v: ~k.isin("phone", "mobile")),
+        "addr": new_addr,
+    })
 
 
 def type_values(df: DataFrame) -> DataFrame:
@@ -275,15 +276,16 @@ def type_values(df: DataFrame) -> DataFrame:
     typ = tags["type"]
     length = tags["length"]
     drop = CAPACITY_KEYS + ["mapillary", "panoramax", "type", "colour", "length"]
-    return (
-        df.withColumn("capacities", capacities)
-        .withColumn("mapillary", mapillary)
-        .withColumn("panoramax", F.when(pano.rlike(UUID), pano))
-        .withColumn("type", F.when(typ != "multipolygon", typ))
-        .withColumn("colour", F.when(typ == "route", tags["colour"]))
-        .withColumn("length", F.when(length.endswith("m"), strip_ws(length)).otherwise(length))
-        .withColumn("tags", keys_not_in(tags, drop))
-    )
+    # One projection: every new column reads the incoming tags.
+    return df.withColumns({
+        "capacities": capacities,
+        "mapillary": mapillary,
+        "panoramax": F.when(pano.rlike(UUID), pano),
+        "type": F.when(typ != "multipolygon", typ),
+        "colour": F.when(typ == "route", tags["colour"]),
+        "length": F.when(length.endswith("m"), strip_ws(length)).otherwise(length),
+        "tags": keys_not_in(tags, drop),
+    })
 
 
 def normalize_tags(df: DataFrame, extra_list_keys: list[str] | None = None) -> DataFrame:
