@@ -99,8 +99,10 @@ def split_list(v: Column) -> Column:
 def split_values(df: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Move multi-valued keys from ``tags`` to ``lists``, split on ``;``, trimmed, blanks dropped."""
     keys = MULTI_VALUED + list(extra_keys or [])
-    return df.withColumn("lists", F.transform_values(keys_in(F.col("tags"), keys), lambda k, v: split_list(v))) \
-             .withColumn("tags", keys_not_in(F.col("tags"), keys))
+    return df.withColumns({
+        "lists": F.transform_values(keys_in(F.col("tags"), keys), lambda k, v: split_list(v)),
+        "tags": keys_not_in(F.col("tags"), keys),
+    })
 
 
 # Characters that a bare handle may keep as they are; the rest is
@@ -151,10 +153,7 @@ def clean_links(df: DataFrame) -> DataFrame:
         fixed.append(F.when(F.size(links) > 0, entry(F.lit(key), links)))
     link_map = F.map_from_entries(F.filter(F.array(*fixed), lambda e: e.isNotNull()))
     keys = list(LINK_TEMPLATES)
-    return (
-        df.withColumn("lists", F.map_concat(keys_not_in(lists, keys), link_map))
-        .withColumn("tags", keys_not_in(tags, keys))
-    )
+    return df.withColumns({"lists": F.map_concat(keys_not_in(lists, keys), link_map), "tags": keys_not_in(tags, keys)})
 
 
 def nest_keys(df: DataFrame) -> DataFrame:
