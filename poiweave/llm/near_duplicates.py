@@ -24,6 +24,7 @@ MIN_PERCENT = 75
 COLLECTION = 24
 ROWS_PER_HALF = 4
 BLOCK_SHINGLES = 100_000
+BITMAP_BITS = 1 << 26
 _BLOCK = 1024
 
 
@@ -80,11 +81,30 @@ def _sketcher(width: int, collection: int, rows: int) -> Callable:
     return sketch
 
 
-def _set_reader(width: int) -> Callable:
-    """An Arrow function from texts to their shingle sets."""
+def _bit(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+
+
+def _bitmap(keys: DataFrame, key: str) -> np.ndarray:
+    """A bitmap of fixed size (8 MB) with the hashes of all keys set; it may let other keys through, but misses none."""
+    bits = keys.select(_bit(key).alias("bit"))
+    marks = bits.groupBy(F.floor(F.col("bit") / 8).alias("byte")).agg(
+        F.bit_or(F.expr("shiftleft(1, int(bit % 8))")).alias("mark")
+    )
+    found = marks.toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
+    bitmap[found.column("byte").to_numpy()] = found.column("mark").to_numpy()
+    return bitmap
+
+
+def _set_reader(width: int, bitmap: np.ndarray) -> Callable:
+    """An Arrow function from texts to their shingle sets, for the documents that the bitmap lets through."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bits = batch.column("bit").to_numpy()
+            wanted = (bitmap[bits // 8] >> (bits % 8).astype(np.uint8)) & 1
+            batch = batch.filter(pa.array(wanted.astype(bool)))
             for part in slices(batch, "text"):
                 sets = list(shingle_sets(part.column("text"), width))
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
@@ -245,10 +265,12 @@ def near_duplicates(
     )
     stars = staged(_stars(classes, collection), "near_duplicates")
     wanted = stars.select("node").union(stars.select("centre")).distinct().withColumnRenamed("node", "doc_id")
-    sets = staged(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_set_reader(width), "node LONG, shingles ARRAY<LONG>"),
-        "near_duplicates",
+    # Few documents have candidates. Filtering them where their texts are read keeps the other texts out of the shuffle.
+    reader = _set_reader(width, _bitmap(wanted, "doc_id"))
+    some = texts.where("doc_id IS NOT NULL").withColumn("bit", _bit("doc_id")).mapInArrow(
+        reader, "node LONG, shingles ARRAY<LONG>"
     )
+    sets = staged(some.join(wanted.withColumnRenamed("doc_id", "node"), "node", "left_semi"), "near_duplicates")
     compared = staged(_confirmed(stars, sets, percent), "near_duplicates")
     links = compared.where("linked").select("centre", "node").union(_rest(compared, sets, percent))
     groups = (
