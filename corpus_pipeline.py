@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poiweave.llm.bpe_codec import decode_ids, encode_texts
+from poiweave.llm.bpe_codec import encode_texts
 from poiweave.llm.line_dedup import drop_repeated_lines
 from poiweave.llm.mixture import mixed_documents
 from poiweave.llm.near_duplicates import without_near_duplicates
@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids and the text that they decode to."""
-    return decode_ids(encode_texts(docs).select("doc_id", "lang", "source", "ids"))
+    return encode_texts(docs, decoded=True).drop("text")
 
 
 STAGES = [

@@ -5,32 +5,42 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from poiweave.llm.lexicon import Lexicon
+from poiweave.llm.staging import staged
 from poiweave.llm.token_counts import SPACE, default_vocabulary, load_tokenizer
 from poiweave.llm.words import slices
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 200_000
+SLICE_BYTES = 1 << 22
 _WORD = re.compile(f"[^{SPACE}]+")
 #: Python's split() takes these four for white space, the tokenizer doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 def frequent_words(documents: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
-    """The n most frequent words of all texts, ties by code point. n bounds what reaches the driver."""
+    """The most frequent words of all texts: those with at least the least count that no more than n words have.
+
+    The least count comes from a table of how many words have each count. So n bounds what reaches the driver, and no
+    task sorts the words.
+    """
     words = documents.select(F.explode(F.split(F.col("text").cast("string"), "[\\x09-\\x0D ]+")).alias("word"))
-    top = words.where("word <> ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(n)
-    return [r.word for r in top.select("word").collect()]
+    counts = staged(words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "lexicon")
+    from_top = Window.orderBy(F.desc("n"))
+    enough = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("total", F.sum("words").over(from_top))
+    least = enough.where(F.col("total") <= n).agg(F.min("n")).first()[0]
+    return [] if least is None else counts.where(F.col("n") >= least).select("word").toArrow().column(0).to_pylist()
 
 
 def _ids(tokenizer, words: list[str]) -> list[list[int]]:
@@ -44,7 +54,7 @@ def _encoder(model: str, lexicon_file: str, names: list[str]) -> Callable:
         tokenizer = load_tokenizer(model)
         lexicon = Lexicon.load(SparkFiles.get(lexicon_file))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 texts = [
                     _WORD.findall(t) if _SEPARATORS.search(t) else t.split()
                     for t in (t or "" for t in part.column("text").to_pylist())
@@ -59,11 +69,11 @@ def _encoder(model: str, lexicon_file: str, names: list[str]) -> Callable:
                 merged = _ids(tokenizer, [distinct[i] for i in unseen])
                 # Ids of the lexicon and of the merged words in one array, and where each distinct word's ids lie in it.
                 base = len(lexicon.ids)
-                ids = np.concatenate([lexicon.ids, np.fromiter((i for m in merged for i in m), np.int64)])
+                ids = np.concatenate([lexicon.ids, np.fromiter(chain.from_iterable(merged), np.int64)])
                 ends = base + np.cumsum([0] + [len(m) for m in merged])
                 start, stop = lexicon.ends[place], lexicon.ends[np.minimum(place + 1, len(lexicon.ends) - 1)]
                 start[unseen], stop[unseen] = ends[:-1], ends[1:]
-                order = np.fromiter((number[w] for words in texts for w in words), np.int64)
+                order = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64)
                 length = (stop - start)[order]
                 total = np.cumsum(length)
                 flat = ids[np.arange(int(total[-1]) if len(total) else 0) + np.repeat(start[order] - total + length, length)]
@@ -94,23 +104,33 @@ def _decoder(model: str, names: list[str]) -> Callable:
     return decode
 
 
-def encode_texts(documents: DataFrame, vocabulary: str | None = None, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, vocabulary: str | None = None, lexicon_words: int = LEXICON_WORDS, decoded: bool = False
+) -> DataFrame:
     """Add `ids`, the token ids of every whole `text` without added special tokens.
 
+    With `decoded`, also add what `decode_ids` adds, in the same pass.
+
     The most frequent words of all texts are encoded once and compiled into a minimal automaton. Spark hands its file
     to the executors, whose workers map it into memory and look up the distinct words of a batch together. The
     tokenizer itself merges words that the lexicon lacks, so the ids equal its own for every text. No token of a
     vocabulary that drops white space spans two words.
 
-    Returns all columns of `documents`; an input column `ids` is replaced. Null and blank texts have no ids.
+    Returns all columns of `documents`; input columns named like the new ones are replaced. Null and blank texts have
+    no ids.
     """
-    documents = documents.drop("ids").withColumn("text", documents["text"].cast("string"))
+    documents = documents.drop("ids", *["decoded"] * decoded).withColumn("text", documents["text"].cast("string"))
     model = Path(vocabulary or default_vocabulary(VOCABULARY)).read_text(encoding="utf-8")
     words = frequent_words(documents, lexicon_words)
     path = Lexicon.build(zip(words, _ids(load_tokenizer(model), words), strict=True)).save()
     documents.sparkSession.sparkContext.addFile(path)
     schema = T.StructType([*documents.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return documents.mapInArrow(_encoder(model, os.path.basename(path), schema.names), schema)
+    encode = _encoder(model, os.path.basename(path), schema.names)
+    if not decoded:
+        return documents.mapInArrow(encode, schema)
+    schema = T.StructType([*schema.fields, T.StructField("decoded", T.StringType())])
+    decode = _decoder(model, schema.names)
+    return documents.mapInArrow(lambda batches: decode(encode(batches)), schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiweave.llm.bpe_codec import decode_ids, encode_texts
+from poiweave.llm.bpe_codec import encode_texts
 from poiweave.llm.license_scan import scan_licenses
 from poiweave.llm.line_dedup import drop_repeated_lines
 from poiweave.llm.mixture import mix_sources
@@ -65,7 +65,7 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document and digest both results."""
-    decoded = decode_ids(encode_texts(read_table(spark, root, "documents").select("doc_id", "text")).drop("text"))
+    decoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
