@@ -28,7 +28,8 @@ def source_targets(
     The sources, by code point and null last, get the weights in turn. They share `share` times all words by weight. No
     target exceeds `most` times its source's size; what is left over goes to the other sources by weight. So each
     target is the smaller one of its limit and weight * level, with one level for all sources. Sources enter in the
-    order in which a rising level meets their limits; the first that stays under its limit fixes the level.
+    order in which a rising level meets their limits; the first that stays under its limit fixes the level, which is also
+    the highest one found from there on.
     """
     sizes = documents.select("source", n_words(F.col("text")).alias("size")).groupBy("source").agg(
         F.sum("size").alias("source_size")
@@ -45,7 +46,7 @@ def source_targets(
         .withColumn("left", share * F.sum("source_size").over(every) - F.coalesce(F.sum("limit").over(before), F.lit(0)))
         .withColumn("open", F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0)))
         .withColumn("level", F.when(F.col("bound") > F.col("left") / F.col("open"), F.col("left") / F.col("open")))
-        .withColumn("level", F.min_by("level", F.when(F.col("level").isNotNull(), F.col("bound"))).over(every))
+        .withColumn("level", F.max("level").over(every))
         .select("source", "source_size",
                 F.least(F.col("limit").cast("double"), F.col("weight") * F.col("level")).alias("target"))
     )

@@ -25,7 +25,7 @@ MIN_ROWS = 100
 #: Squared distance beyond which a text is an outlier: a normal vector of five parts exceeds it once in 10^9 times.
 CUTOFF = 50.0
 #: Least standard deviation of each transformed statistic, so that a part that never varies can't reject everything.
-FLOORS = (0.3, 0.3, 0.5, 0.2, 0.2)
+FLOORS = (0.3, 0.3, 0.5, 0.4, 0.5)
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True

@@ -90,7 +90,7 @@ def _term_finder(restorer: Restorer, terms: dict[str, int]) -> Callable:
     return find
 
 
-def _fit(rows: list, n_terms: int, penalty: float = 1.0, steps: int = 2000) -> tuple[np.ndarray, float]:
+def _fit(rows: list, n_terms: int, penalty: float = 0.3, steps: int = 2000) -> tuple[np.ndarray, float]:
     """Logistic regression on the presence of terms, by accelerated gradient steps on the bounded training sample."""
     label = np.array([r.toxic for r in rows], float)
     row = np.repeat(np.arange(len(rows)), [len(r.terms) for r in rows])
