@@ -23,7 +23,7 @@ from poiweave.llm.words import slices
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 200_000
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 _WORD = re.compile(f"[^{SPACE}]+")
 #: Python's split() takes these four for white space, the tokenizer doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -44,7 +44,9 @@ def frequent_words(documents: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
 
 
 def _ids(tokenizer, words: list[str]) -> list[list[int]]:
-    return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    """Ids of each word, a few at a time: the tokenizer's results are large."""
+    parts = (words[i : i + 1024] for i in range(0, len(words), 1024))
+    return [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
 
 def _encoder(model: str, lexicon_file: str, names: list[str]) -> Callable:

@@ -61,7 +61,10 @@ def _counter(model: str, names: list[str]) -> Callable:
             if len(known) > _KNOWN:
                 known.clear()
             new = list(every - known.keys())
-            known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+            for start in range(0, len(new), 1024):
+                some = new[start : start + 1024]
+                lengths = map(len, tokenizer.encode_batch_fast(some, add_special_tokens=False))
+                known.update(zip(some, lengths, strict=True))
             for i, pieces in held:
                 totals[i] += sum(map(known.__getitem__, pieces))
 

@@ -22,7 +22,7 @@ MAX_TERMS = 5_000
 #: Least likelihood ratio statistic of a term; chance alone reaches it once in 10,000 words.
 MIN_EVIDENCE = 15.0
 THRESHOLD = 0.3
-_KNOWN = 300_000
+_KNOWN = 100_000
 
 
 @dataclass
