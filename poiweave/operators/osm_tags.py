@@ -168,7 +168,8 @@ def nest_keys(df: DataFrame) -> DataFrame:
         nested = _suffix_map(tags, p)
         if p in ("ref", "source"):
             bare = F.when(tags[p].isNotNull(), F.create_map(F.lit(""), tags[p])).otherwise(empty_string_map())
-            nested = F.map_concat(bare, nested)
+            # A key that ends in its colon also nests under ""; the bare key wins.
+            nested = F.map_concat(bare, F.map_filter(nested, lambda k, v: (k != "") | tags[p].isNull()))
         out = out.withColumn(p, null_if_empty(nested))
     keep = F.map_filter(
         tags,
@@ -180,7 +181,7 @@ def nest_keys(df: DataFrame) -> DataFrame:
 
 def _suffix_map(tags: Column, key: str) -> Column:
     sub = F.map_filter(tags, lambda k, v: k.startswith(key + ":"))
-    return F.transform_keys(sub, lambda k, v: F.substring(k, len(key) + 2, 1 << 20))
+    return F.transform_keys(sub, lambda k, v: F.substring(k, F.lit(len(key) + 2), F.length(k)))
 
 
 def resolve_names(df: DataFrame) -> DataFrame:

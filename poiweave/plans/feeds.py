@@ -270,11 +270,11 @@ def localized(obj: Column, br: bool = False) -> Column:
     entries = []
     for suffix, locale in LOCALES.items():
         v = vget(obj, f"$.libelle{suffix.capitalize()}")
-        if br:
-            v = F.regexp_replace(v, "\r?\n", "<br />\n")
         keep = ~is_blank(v)
         if suffix != "fr":
             keep = keep & (fr.isNull() | (v != fr))
+        if br:
+            v = F.regexp_replace(v, "\r?\n", "<br />\n")
         entries.append(F.when(keep, F.struct(F.lit(locale).alias("k"), v.alias("v"))))
     m = F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
     return F.when(F.size(m) > 0, m)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poiweave.operators import catalog as C
 from poiweave.operators.attributes import drop_expired, trim_attributes
 from poiweave.operators.quality import dangling_refs, geometry_status
-from poiweave.operators.validate import check_attributes
+from poiweave.operators.validate import check_attributes, drop_invalid_values
 from poiweave.plans import osm
 from poiweave.session import run_dir, work_dir
 from poiweave.sources.layers import write_catalog, write_layers
@@ -32,8 +32,9 @@ def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, str
     """The publishing pass: expiry, trimming, geometry and attribute checks, ref integrity, catalog, write.
 
     Features whose end date is before ``as_of`` are dropped; missing,
-    null-island and malformed geometries are rejected; in ``strict`` mode a feature with
-    an attribute error is rejected too (warnings never reject).  Writes the
+    null-island and malformed geometries are rejected.  Values outside their
+    enum are removed and the feature stays; in ``strict`` mode a feature with
+    another attribute error is rejected too (warnings never reject).  Writes the
     layers, the merged catalog, the findings and the dangling refs; returns
     counts per layer and status.
     """
@@ -47,10 +48,12 @@ def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, str
     findings = check_attributes(geo.where(F.col("_geo") == "ok").drop("_geo"), rules)
     findings.write.mode("overwrite").parquet(f"{out}/findings")
     findings = spark.read.parquet(f"{out}/findings")
-    errors = findings.where(F.col("severity") == "error").select("layer", "id").distinct()
+    repaired = (F.col("problem") == "not_in_enum") & F.regexp(F.col("path"), F.lit(r"^[^.]+([.]\[\])?$"))
+    errors = findings.where((F.col("severity") == "error") & ~F.coalesce(repaired, F.lit(False))) \
+        .select("layer", "id").distinct()
     refused_geo = geo.where(F.col("_geo") != "ok").select(
         "layer", "id", F.concat(F.col("_geo"), F.lit("_geometry")).alias("reason"))
-    kept = geo.where(F.col("_geo") == "ok").drop("_geo")
+    kept = drop_invalid_values(geo.where(F.col("_geo") == "ok").drop("_geo"), findings)
     if strict:
         refused_attr = kept.join(errors, ["layer", "id"], "left_semi").select("layer", "id",
                                                                              F.lit("invalid_attributes").alias("reason"))

@@ -91,8 +91,10 @@ def apidae_feature_parts(spark: SparkSession, root: str) -> tuple[DataFrame, Dat
         "opening_hours": vtext(c("_hours.opening_hours")),
         "start_date": vtext(F.when(is_event, c("_hours.start_date"))),
         "end_date": vtext(F.when(is_event, c("_hours.end_date"))),
-        "capacity": vnum(vget(r, "$.informationsHebergementLocatif.capacite.capaciteHebergement", "bigint")),
-        "rooms": vnum(vget(r, "$.informationsHebergementLocatif.capacite.nombreChambres", "bigint")),
+        "capacity:persons": vnum(F.nullif(
+            vget(r, "$.informationsHebergementLocatif.capacite.capaciteHebergement", "bigint"), F.lit(0))),
+        "capacity:rooms": vnum(F.nullif(
+            vget(r, "$.informationsHebergementLocatif.capacite.nombreChambres", "bigint"), F.lit(0))),
         "stars": vtext(F.nullif(level, F.lit(""))),
     })
     # An event without dates carries no tags.

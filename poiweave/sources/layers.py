@@ -10,11 +10,12 @@ next to the data lists every declared layer with its feature count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiweave.functions import geometry as G
 from poiweave.model import FEATURE_SCHEMA
+from poiweave.session import run_dir
 
 MANIFEST_SCHEMA = "layer STRING, file_name STRING, internal BOOLEAN, folder STRING, declared BOOLEAN, n_features BIGINT"
 
@@ -49,17 +50,21 @@ class UndeclaredLayerError(ValueError):
     pass
 
 
-def geojson_lines(features: DataFrame) -> DataFrame:
-    """One GeoJSON Feature text per feature (``value`` column)."""
+def geojson_text() -> Column:
+    """The GeoJSON text of a feature row."""
     props = F.to_json(F.struct(
         F.col("id"), F.col("updated_at"), F.col("source"),
         F.col("tags"), F.col("natives"), F.col("refs"),
     ))
-    text = F.concat(
+    return F.concat(
         F.lit('{"type":"Feature","geometry":'), F.coalesce(G.geojson(F.col("geometry")), F.lit("null")),
         F.lit(',"properties":'), props, F.lit("}"),
     )
-    return features.select(text.alias("value"), "layer")
+
+
+def geojson_lines(features: DataFrame) -> DataFrame:
+    """One GeoJSON Feature text per feature (``value`` column)."""
+    return features.select(geojson_text().alias("value"), "layer")
 
 
 UNDECLARED = "undeclared"
@@ -69,14 +74,14 @@ def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "
                  strict: bool = True, only_declared: bool = False, files_per_layer: int | None = None) -> DataFrame:
     """Write the features of each declared layer under ``path``; returns the manifest.
 
-    Features are computed once: they are written in the same pass that
-    places them, and the per-layer counts are read back from the written
-    partitions (file metadata only for Parquet).  Features of a layer
-    missing from ``layers`` land under ``visibility=undeclared``; in strict
-    mode ``UndeclaredLayerError`` is raised before the manifest is written.
-    With ``only_declared`` the declared layers replace their own partitions
-    and every other layer already under ``path`` is left as it is (a
-    partial refresh); otherwise the whole folder is replaced.  The layer
+    Features are computed once, into a new folder below the session's work
+    folder, and counted there.  So in strict mode features of a layer missing
+    from ``layers`` raise ``UndeclaredLayerError`` before anything under
+    ``path`` changes; otherwise they land under ``visibility=undeclared``.
+    With ``only_declared`` the declared layers replace their own partitions,
+    those that are now empty included, and every other layer already under
+    ``path`` is left as it is (a partial refresh); otherwise the whole folder
+    is replaced.  The layer
     catalog is small (one row per layer) and is broadcast.
 
     By default every task writes the layers it holds (no shuffle, but up to
@@ -101,25 +106,24 @@ def write_layers(features: DataFrame, layers: DataFrame, path: str, fmt: str = "
     if files_per_layer:
         bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_layer))
         placed = placed.repartition(*[F.col(c) for c in part_cols], bucket)
+    new_path = run_dir(spark, "layers")
+    placed.write.partitionBy(*part_cols).parquet(new_path)
+    placed = spark.read.schema(f"{FEATURE_SCHEMA}, visibility STRING, layer_file STRING").parquet(new_path)
+    counts = placed.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("n_features")).persist()
+    bad = counts.where(F.col("visibility") == UNDECLARED).select("layer_file").collect()
+    if strict and bad:
+        loc.unpersist()
+        counts.unpersist()
+        raise UndeclaredLayerError(f"features in undeclared layers: {sorted(r.layer_file for r in bad)}")
     mode = "dynamic" if only_declared else "static"
     if fmt == "parquet":
-        placed.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*part_cols) \
-            .parquet(f"{path}/data")
-        written = spark.read.schema(f"{FEATURE_SCHEMA}, visibility STRING, layer_file STRING").parquet(f"{path}/data")
+        out = placed
     elif fmt == "geojsonseq":
-        out = geojson_lines(placed).join(placed.select("layer", *part_cols).distinct(), "layer") \
-            .select("value", *part_cols)
-        out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*part_cols) \
-            .text(f"{path}/data")
-        written = spark.read.schema("value STRING, visibility STRING, layer_file STRING").text(f"{path}/data")
+        out = placed.select(geojson_text().alias("value"), *part_cols)
     else:
         raise ValueError(f"unknown format {fmt}")
-    counts = written.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("n_features")).persist()
-    bad = counts.where(F.col("visibility") == UNDECLARED).select("layer_file").limit(20).collect()
-    if strict and bad:
-        loc.unpersist()
-        counts.unpersist()
-        raise UndeclaredLayerError(f"features in undeclared layers: {[r.layer_file for r in bad]}")
+    out.write.format("parquet" if fmt == "parquet" else "text").mode("overwrite") \
+        .option("partitionOverwriteMode", mode).partitionBy(*part_cols).save(f"{path}/data")
     # Declared layers without features still get their (empty) output.
     empty = loc.join(counts, part_cols, "left_anti").select("layer_file", "visibility").collect()
     for row in empty:

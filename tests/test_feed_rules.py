@@ -57,11 +57,9 @@ def test_localized_texts(spark, landed):
         out = {}
         for suffix, locale in locales.items():
             v = obj.get("libelle" + suffix.capitalize())
-            if isinstance(v, str) and br:
-                v = re.sub(r"\r?\n", "<br />\n", v)
             if blank(v) or (suffix != "fr" and fr is not None and v == fr):
                 continue
-            out[locale] = v
+            out[locale] = re.sub(r"\r?\n", "<br />\n", v) if br else v
         return out or None
 
     want = [(feed, r["id"], loc(r.get("nom")), loc((r.get("presentation") or {}).get("descriptifCourt"), True))

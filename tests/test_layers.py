@@ -46,6 +46,23 @@ def test_partial_refresh_replaces_only_its_layers(spark, tmp_path):
     assert manifest == {"a": 1, "b": 2}
 
 
+def test_refused_run_leaves_the_last_output(spark, tmp_path):
+    out = str(tmp_path)
+    write_layers(_features(spark, [("a", "1")]), _layers(spark, [("a", False)]), out)
+    with pytest.raises(UndeclaredLayerError):
+        write_layers(_features(spark, [("a", "2"), ("zzz", "3")]), _layers(spark, [("a", False)]), out)
+    assert [(r.layer, r.id) for r in read_layers(spark, out).collect()] == [("a", "1")]
+
+
+def test_partial_refresh_empties_a_layer(spark, tmp_path):
+    out = str(tmp_path)
+    write_layers(_features(spark, [("a", "1"), ("b", "2")]), _layers(spark, [("a", False), ("b", False)]), out)
+    m = write_layers(_features(spark, [("b", "2")]).where("id = '9'"), _layers(spark, [("b", False)]), out,
+                     only_declared=True)
+    assert {r.layer: r.n_features for r in m.collect()} == {"a": 1, "b": 0}
+    assert [(r.layer, r.id) for r in read_layers(spark, out).collect()] == [("a", "1")]
+
+
 def test_files_per_layer_bounds_output_files(spark, tmp_path):
     import os
 
