@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from poiweave.llm.lexicon import Lexicon
 from poiweave.llm.staging import staged
 from poiweave.llm.token_counts import SPACE, default_vocabulary, load_tokenizer
-from poiweave.llm.words import slices
+from poiweave.llm.words import slices, tidy
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 200_000
@@ -129,10 +129,10 @@ def encode_texts(
     schema = T.StructType([*documents.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     encode = _encoder(model, os.path.basename(path), schema.names)
     if not decoded:
-        return documents.mapInArrow(encode, schema)
+        return documents.mapInArrow(tidy(encode), schema)
     schema = T.StructType([*schema.fields, T.StructField("decoded", T.StringType())])
     decode = _decoder(model, schema.names)
-    return documents.mapInArrow(lambda batches: decode(encode(batches)), schema)
+    return documents.mapInArrow(tidy(lambda batches: decode(encode(batches))), schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from poiweave.llm.components import connected_components
 from poiweave.llm.staging import staged
-from poiweave.llm.words import FOLD_CASE, mix, slices, split_words, window_hashes
+from poiweave.llm.words import FOLD_CASE, mix, slices, split_words, tidy, window_hashes
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -252,7 +252,7 @@ def near_duplicates(
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marks = staged(
         texts.mapInArrow(
-            _sketcher(width, collection, rows),
+            tidy(_sketcher(width, collection, rows)),
             "doc_id LONG, n_shingles LONG, set_a LONG, set_b LONG, halves ARRAY<LONG>",
         ),
         "near_duplicates",

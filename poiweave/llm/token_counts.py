@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from poiweave.llm.words import slices
+from poiweave.llm.words import slices, tidy
 
 VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 21
@@ -102,4 +102,4 @@ def count_tokens(documents: DataFrame, vocabulary: str | None = None) -> DataFra
     model = Path(vocabulary or default_vocabulary(VOCABULARY)).read_text(encoding="utf-8")
     added = [T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())]
     schema = T.StructType([*documents.schema.fields, *added])
-    return documents.mapInArrow(_counter(model, schema.names), schema)
+    return documents.mapInArrow(tidy(_counter(model, schema.names)), schema)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from poiweave.llm.deobfuscation import SPACED, Restorer, trigram_counts
 from poiweave.llm.staging import staged
-from poiweave.llm.words import slices
+from poiweave.llm.words import slices, tidy
 
 TRAINING_ROWS = 20_000
 MAX_TERMS = 5_000
@@ -129,7 +129,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
     n_clean = n - n_toxic
     if not n_toxic or not n_clean:
         return ToxicityModel({}, 8.0 if n_toxic else -8.0, restorer)
-    counts = sample.mapInArrow(_term_counter(restorer), "term STRING, in_toxic LONG, in_clean LONG").groupBy("term").agg(
+    counts = sample.mapInArrow(tidy(_term_counter(restorer)), "term STRING, in_toxic LONG, in_clean LONG").groupBy("term").agg(
         F.sum("in_toxic").alias("a"), F.sum("in_clean").alias("b")
     )
 
@@ -168,4 +168,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     documents = documents.drop("toxicity").withColumn("text", documents["text"].cast("string"))
     schema = T.StructType([*documents.schema.fields, T.StructField("toxicity", T.DoubleType())])
-    return documents.mapInArrow(_scorer(model, schema.names), schema)
+    return documents.mapInArrow(tidy(_scorer(model, schema.names)), schema)
