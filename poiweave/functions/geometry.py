@@ -4,7 +4,8 @@ A geometry is ``STRUCT<type STRING, parts ARRAY<ARRAY<ARRAY<DOUBLE>>>>``:
 ``parts`` holds lines or rings, each a list of ``[lon, lat]`` positions.
 A Point has one part with one position, a LineString one part, a
 MultiLineString one part per line and a Polygon its outer ring first,
-then its holes.  Every operation is a native array expression, so it stays
+then its holes.  A MultiPolygon lists the rings of all its polygons: outer rings
+run counter-clockwise, and the holes after each run clockwise.  Every operation is a native array expression, so it stays
 inside whole-stage code generation.
 """
 
@@ -57,12 +58,30 @@ def is_null_island(g: Column) -> Column:
     return (g["type"] == "Point") & (F.get(p, 0) == 0.0) & (F.get(p, 1) == 0.0)
 
 
+def _turns_left(ring: Column) -> Column:
+    """Whether a ring runs counter-clockwise (by its signed area); false for fewer than two positions."""
+    def step(i):
+        p, q = F.get(ring, i - 1), F.get(ring, i)
+        return F.get(p, 0) * F.get(q, 1) - F.get(q, 0) * F.get(p, 1)
+
+    steps = F.when(F.size(ring) > 1, F.sequence(F.lit(1), F.size(ring) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, F.lit(0.0), lambda total, i: total + F.coalesce(step(i), F.lit(0.0))) > 0
+
+
+def _polygons(rings: Column) -> Column:
+    """The rings of a MultiPolygon grouped by polygon."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(rings) - 1), lambda i: (i == 0) | _turns_left(F.get(rings, i)))
+    return F.transform(starts, lambda s, k: F.slice(
+        rings, s + 1, F.coalesce(F.get(starts, k + 1), F.size(rings)) - s))
+
+
 def geojson(g: Column) -> Column:
     """GeoJSON text of a geometry, or ``null``."""
     t = g["type"]
     coords = (
         F.when(t == "Point", F.to_json(first_position(g)))
         .when(t.isin("LineString", "MultiPoint"), F.to_json(F.get(g["parts"], 0)))
+        .when((t == "MultiPolygon") & (F.size(g["parts"]) > 0), F.to_json(_polygons(g["parts"])))
         .otherwise(F.to_json(g["parts"]))
     )
     return F.when(
@@ -76,8 +95,12 @@ def from_geojson(v: Column) -> Column:
     c1 = F.try_variant_get(v, "$.coordinates", "array<double>")
     c2 = F.try_variant_get(v, "$.coordinates", "array<array<double>>")
     c3 = F.try_variant_get(v, "$.coordinates", "array<array<array<double>>>")
+    c4 = F.try_variant_get(v, "$.coordinates", "array<array<array<array<double>>>>")
+    rings = F.flatten(F.transform(c4, lambda polygon: F.transform(
+        polygon, lambda r, i: F.when(_turns_left(r) == (i == 0), r).otherwise(F.reverse(r)))))
     parts = (
         F.when(t == "Point", F.array(F.array(c1)))
+        .when(t == "MultiPolygon", rings)
         .when(t.isin("LineString", "MultiPoint"), F.array(c2))
         .when(t.isin("MultiLineString", "Polygon"), c3)
     )
@@ -101,7 +124,7 @@ def representative_point(g: Column) -> Column:
     """
     first = F.get(g["parts"], 0)
     mid = F.get(first, F.floor(F.size(first) / 2).cast("int"))
-    return F.when(g["type"] == "Polygon", polygon_inner_point(g["parts"])).otherwise(mid)
+    return F.when(g["type"].isin("Polygon", "MultiPolygon"), polygon_inner_point(g["parts"])).otherwise(mid)
 
 
 def polygon_inner_point(rings: Column) -> Column:

@@ -89,6 +89,33 @@ def within_areas(points: DataFrame, areas: DataFrame, area_ids: list[int] | Data
     return found.unionByName(missing)
 
 
+def within_metres(a: DataFrame, b: DataFrame, metres: float, on: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Pairs of a row of ``a`` and a row of ``b`` that lie at most ``metres`` apart and agree in the ``on`` columns.
+
+    Both need ``lon`` and ``lat``; rows without a position meet nothing.  Returns the ``on`` columns, the other columns
+    of each side as structs ``a`` and ``b``, and ``distance_m``.  Positions are put into cubes of space, so the search
+    is an equi-join that holds near the poles and across the 180th meridian.  Each row of ``a`` is copied to the (at
+    most eight) cubes around it, so ``a`` should be the smaller side.
+    """
+    reach = metres + 0.001
+    axes = ["_x", "_y", "_z"]
+
+    def space(df: DataFrame, name: str) -> tuple[DataFrame, list[Column]]:
+        packed = df.select(*on, F.struct(*[c for c in df.columns if c not in on]).alias(name))
+        lon, lat = F.radians(f"{name}.lon"), F.radians(f"{name}.lat")
+        return packed, [EARTH_RADIUS_M * F.cos(lat) * F.cos(lon), EARTH_RADIUS_M * F.cos(lat) * F.sin(lon),
+                        EARTH_RADIUS_M * F.sin(lat)]
+
+    left, at = space(a, "a")
+    for axis, x in zip(axes, at, strict=True):
+        left = left.withColumn(axis, F.explode(F.sequence(_cell(x - reach, 2 * reach), _cell(x + reach, 2 * reach))))
+    right, at = space(b, "b")
+    right = right.withColumns({axis: _cell(x, 2 * reach) for axis, x in zip(axes, at, strict=True)})
+    distance = haversine_m(F.col("a.lon"), F.col("a.lat"), F.col("b.lon"), F.col("b.lat"))
+    pairs = left.join(right, [*on, *axes]).select(*on, "a", "b", distance.alias("distance_m"))
+    return pairs.where(F.col("distance_m") <= metres)
+
+
 # Metres per degree of latitude on the sphere used for distances.
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180.0
 # Search radii tried in turn, as fractions of the largest one.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from poiweave.functions import geometry as G
-from poiweave.functions.text import is_blank, strip_ws
+from poiweave.functions.text import is_blank, strip_ws, url_slug
 from poiweave.model import bag, rejects, to_features, vlist, vtext, vtexts
 from poiweave.session import run_dir
 from poiweave.sources import feed_pages as FP
@@ -208,8 +208,8 @@ def attach_tracks(features: DataFrame, tracks: DataFrame, url: str = "gpx", max_
         F.max_by("geometry", F.struct("fetched_at")).alias("track"))
     j = features.join(latest, features[url] == latest["url"], "left").drop(latest["url"])
     old = G.first_position(F.col("geometry"))
-    nearest = F.array_min(F.transform(F.flatten(F.col("track.parts")), lambda p: F.greatest(
-        F.abs(F.get(p, 0) - F.get(old, 0)), F.abs(F.get(p, 1) - F.get(old, 1)))))
+    nearest = F.array_min(F.transform(F.flatten(F.col("track.parts")), lambda p: F.hypot(
+        F.get(p, 0) - F.get(old, 0), F.get(p, 1) - F.get(old, 1))))
     return j.withColumn("track_gap", F.coalesce(nearest > max_gap, F.lit(False))).withColumn(
         "geometry", F.coalesce(F.col("track"), F.col("geometry"))).drop("track")
 
@@ -321,6 +321,35 @@ def extract_contact_rows(spark: SparkSession, root: str) -> DataFrame:
     return c.select("feed", "id", "c.phone", "c.email", "c.website", "c.facebook", "street", "postcode", "city")
 
 
+# ---------------------------------------------------------------- detail links
+
+# Languages of trek names and their locales.
+TREK_LOCALES = {"fr": "fr-FR", "en": "en-US", "es": "es-ES", "it": "it-IT", "de": "de-DE", "nl": "nl-NL"}
+
+
+def detail_link_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The detail page of every tourism object, agenda event and trek; treks have one per language of their name."""
+    r, feed = F.col("record"), F.col("feed")
+    id_ = F.when(feed.startswith("openagenda/"), vget(r, "$.uid")).otherwise(vget(r, "$.id"))
+    linked = feed.startswith("apidae/") | feed.startswith("openagenda/") | (feed == TREK_FEED)
+    first = _records_of(spark, root, linked).select(
+        "feed", id_.alias("id"), F.struct("page_no", "pos").alias("at"),
+        F.when(feed == TREK_FEED, vget(r, "$.practice")).alias("practice"),
+        F.when(feed == TREK_FEED, vget(r, "$.name", "map<string,string>")).alias("names"),
+    ).where("id IS NOT NULL").groupBy("feed", "id").agg(F.min_by(F.struct("practice", "names"), "at").alias("t"))
+
+    def link(locale: str, url: Column) -> Column:
+        return F.struct(F.lit(locale).alias("locale"), url.alias("url"))
+
+    trek = F.array(*[F.when(~is_blank(F.col("t.names")[language]), link(locale, F.concat(
+        F.lit("https://trek.example.org/"), "t.practice", F.lit("/"), url_slug(F.col("t.names")[language]), F.lit("/"))))
+        for language, locale in TREK_LOCALES.items()])
+    links = F.when(feed == TREK_FEED, F.filter(trek, lambda x: x["url"].isNotNull())).when(
+        feed.startswith("apidae/"), F.array(link("fr-FR", F.concat(F.lit("https://visit.example.org/"), "id")))
+    ).otherwise(F.array(link("fr-FR", F.concat(F.lit("https://agenda.example.org/"), "id"))))
+    return first.select("feed", "id", F.explode(links).alias("link")).select("feed", "id", "link.locale", "link.url")
+
+
 # ---------------------------------------------------------------- thesaurus
 
 def _latest_body(spark: SparkSession, root: str, feed: str) -> DataFrame:

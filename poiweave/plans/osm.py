@@ -125,9 +125,14 @@ def unknown_values_rows(spark: SparkSession, root: str) -> DataFrame:
     return unknown_value_report(_repaired(spark, root))
 
 
-def check_geometry_rows(spark: SparkSession, root: str) -> DataFrame:
+def check_geometry_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The geometry status of every element; the refused ones are written to ``rejects``."""
     f = osm_features(_elements(spark, root))
-    return f.select("id", "version", geometry_status(F.col("geometry")).alias("status"))
+    checked = f.select("id", "version", geometry_status(F.col("geometry")).alias("status"))
+    refused = rejects(checked.where("status <> 'ok'"), layer=F.lit(None), id=F.col("id"), stage="validate",
+                      reason=F.col("status"))
+    refused.write.mode("overwrite").parquet(f"{out_dir or run_dir(spark, 'checked')}/rejects")
+    return checked
 
 
 def representative_point_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -240,13 +245,15 @@ def normalized_bag(df: DataFrame) -> Column:
 
 
 def osm_poi_features(spark: SparkSession, root: str, area_level: int = 6,
-                     area_ids: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+                     area_ids: list[int] | None = None,
+                     chosen: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(features, leaves) of the taxonomy-driven OSM job, not yet written.
 
     Elements are reduced to their latest version, restricted to the listed
     areas (all areas of ``area_level`` unless ``area_ids`` is given),
     assigned to every taxonomy leaf whose selectors they meet, and
     normalised.  An element in several leaves gives one feature per leaf.
+    ``chosen`` keeps only some leaves (a condition on their columns).
     """
     # The latest versions feed three branches (area test, selectors, mapping); writing them once to the
     # shared checkpoint folder replaces three shuffles of whole element rows by one.
@@ -258,15 +265,64 @@ def osm_poi_features(spark: SparkSession, root: str, area_level: int = 6,
     inside = within_areas(element_positions(elements), areas, listed).where(F.col("elem_id").isNotNull()) \
         .select("elem_type", "elem_id").distinct()
     leaves = _leaves(spark, root)
-    layered = classify_by_selectors(elements, selector_table(leaves))
+    if chosen is not None:
+        leaves = leaves.where(chosen)
     kept = elements.join(inside, ["elem_type", "elem_id"], "left_semi")
-    feats = osm_features(kept)
+    layered = classify_by_selectors(kept, selector_table(leaves)).checkpoint(eager=True)
+    return layer_features(kept, layered), leaves
+
+
+def layer_features(elements: DataFrame, layered: DataFrame) -> DataFrame:
+    """Normalised features of the elements named in ``layered`` (layer, elem_type, elem_id), one per layer."""
+    matched = elements.join(layered.select("elem_type", "elem_id").distinct(), ["elem_type", "elem_id"], "left_semi")
+    feats = osm_features(matched)
     norm = T.normalize_tags(feats)
     norm = norm.withColumn("bag", normalized_bag(norm))
     placed = norm.join(layered, ["elem_type", "elem_id"])
-    out = to_features(placed, layer=F.col("layer"), id=F.col("id"), updated_at=F.col("updated_at"),
-                      geometry=F.col("geometry"), tags=F.col("bag"), source=F.lit("osm_elements"))
-    return out, leaves
+    return to_features(placed, layer=F.col("layer"), id=F.col("id"), updated_at=F.col("updated_at"),
+                       geometry=F.col("geometry"), tags=F.col("bag"), source=F.lit("osm_elements"))
+
+
+# Branches of the taxonomy that a run keeps: super class to its classes, class to its subclasses; None keeps all below.
+BRANCHES: dict[str, dict[str, list[str] | None] | None] = {
+    "hosting": None,
+    "amenity": {"cafe": None, "restaurant": ["pizzeria"]},
+    "culture": {"museum": None},
+}
+
+
+def in_branches(branches: dict[str, dict[str, list[str] | None] | None]) -> Column:
+    """A condition on taxonomy rows: the row lies in a kept branch. The leaf of a named class itself is kept."""
+    found = F.lit(False)
+    for super_id, classes in branches.items():
+        inside = F.lit(True) if classes is None else F.lit(False)
+        for class_id, subclasses in (classes or {}).items():
+            below = F.lit(True) if subclasses is None else (
+                F.col("subclass_id").isNull() | F.col("subclass_id").isin(subclasses))
+            inside = inside | ((F.col("class_id") == class_id) & below)
+        found = found | ((F.col("super_id") == super_id) & inside)
+    return found
+
+
+def taxonomy_branch_layers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the elements of some branches of the taxonomy, one layer per leaf, empty ones included.
+
+    Other layers already under the output folder stay as they are.  Returns for each leaf its number of elements and
+    the latest edit among their rows.
+    """
+    work_dir(spark)
+    leaves = taxonomy_leaves(read_table(spark, root, "ontology").where(in_branches(BRANCHES)))
+    elements = _elements(spark, root)
+    matches = classify_by_selectors(elements, selector_table(leaves), ("elem_type", "elem_id", "edited_at"))
+    layered = matches.groupBy("layer", "elem_type", "elem_id").agg(F.max("edited_at").alias("edited_at")) \
+        .checkpoint(eager=True)
+    feats = layer_features(latest_elements(elements), layered.drop("edited_at"))
+    good = feats.where(geometry_status(F.col("geometry")) == "ok")
+    write_layers(good, leaves.select("layer", F.lit(False).alias("internal")),
+                 f"{out_dir or run_dir(spark, 'published')}/osm", only_declared=True)
+    counts = layered.groupBy("layer").agg(F.count("*").alias("n"), F.max("edited_at").cast("timestamp").alias("last_edit"))
+    return leaves.select("layer").join(counts, "layer", "left").select(
+        "layer", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_elements"), "last_edit")
 
 
 def split_by_geometry(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -132,13 +132,13 @@ def refresh_osm_layers(spark: SparkSession, root: str, out: str, leaves: list[st
     same call resumes it.  Features fail and pass the geometry check exactly as
     in the full job.  Returns the manifest rows of the refreshed layers.
     """
-    feats, leaf_table = osm.osm_poi_features(spark, root)
     chosen = F.lit(False)
     for name in leaves or []:
         chosen = chosen | (F.col("layer") == name)
     for prefix in prefixes or []:
         chosen = chosen | F.col("layer").startswith(prefix)
-    picked = leaf_table.where(chosen).select("layer").distinct()
+    feats, leaf_table = osm.osm_poi_features(spark, root, chosen=chosen)
+    picked = leaf_table.select("layer").distinct()
     declared = picked.select("layer", F.create_map(F.lit("fr-FR"), F.col("layer")).alias("name"),
                              F.lit(None).cast("string").alias("attribution"), F.lit(False).alias("internal"))
     subset = feats.join(picked, "layer", "left_semi").withColumn("_status", geometry_status(F.col("geometry")))

@@ -93,7 +93,19 @@ def admission_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def admitted_rows(spark: SparkSession, root: str) -> DataFrame:
+def _write_rejects(spark: SparkSession, refused: DataFrame, stage: str, reason: Column, out_dir: str | None) -> None:
+    rows = rejects(refused, layer=F.lit(None), id=F.col("id"), stage=stage, reason=reason)
+    rows.write.mode("overwrite").parquet(f"{out_dir or run_dir(spark, stage)}/rejects")
+
+
+def admitted_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every record with its coordinates and first reason for refusal; refused ones are written to ``rejects``."""
+    judged = _judged(spark, root)
+    _write_rejects(spark, judged.where("reason IS NOT NULL"), "admit", F.col("reason"), out_dir)
+    return judged
+
+
+def _judged(spark: SparkSession, root: str) -> DataFrame:
     df = coordinates(_records(spark, root))
     return df.select(
         F.col("SyndicObjectID").alias("id"), F.col("Updated").alias("updated_at"),
@@ -103,7 +115,7 @@ def admitted_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_count_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quality_counts(admitted_rows(spark, root), "admit")
+    return quality_counts(_judged(spark, root), "admit")
 
 
 def _events(df: DataFrame) -> DataFrame:
@@ -123,20 +135,30 @@ def drop_expired_rows(spark: SparkSession, root: str) -> DataFrame:
     return drop_expired(df, AS_OF).select(F.col("SyndicObjectID").alias("id"), F.col("Updated").alias("updated_at"), "end_date")
 
 
-def recode_rows(spark: SparkSession, root: str) -> DataFrame:
+def recode_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rating labels as stars; records with an unknown label are written to ``rejects``."""
     df = _records(spark, root).where(F.col("CLAS").isNotNull())
     value, known = FD.recode(F.col("CLAS"), STARS)
-    return df.select(F.col("SyndicObjectID").alias("id"), F.col("CLAS").alias("code"),
-                     F.when(known, value).alias("stars"), (~known).alias("rejected"))
-
-
-def steps_rows(spark: SparkSession, root: str) -> DataFrame:
+    coded = df.select(F.col("SyndicObjectID").alias("id"), F.col("CLAS").alias("code"),
+                      F.when(known, value).alias("stars"), (~known).alias("rejected"))
+    _write_rejects(spark, coded.where("rejected"), "recode", F.lit("mapping_error"), out_dir)
+    return coded
+
+
+def steps_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Itinerary steps with coordinates, published as a layer of their own and named in their itinerary's refs."""
+    features, steps, _ = map_records(_records(spark, root))
+    layers = spark.createDataFrame([(STEP_LAYER, False), (f"{STEP_LAYER}-steps", False)], "layer STRING, internal BOOLEAN")
+    write_layers(features.where(F.col("layer") == STEP_LAYER).unionByName(steps), layers,
+                 f"{out_dir or run_dir(spark, 'published')}/steps")
     s = FD.explode_steps(_records(spark, root), "SyndicObjectID", "ETAPE", "Updated", STEP_LAYER)
     return s.select("id", "parent", "name", "lon", "lat", "updated_at")
 
 
-def route_metric_rows(spark: SparkSession, root: str) -> DataFrame:
-    routes, _ = FD.route_metrics(_records(spark, root), "SyndicObjectID", "ITITEMPSDIF", "DISTANCE")
+def route_metric_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Difficulty, minutes and length per travel mode; records with an unknown practice are written to ``rejects``."""
+    routes, refused = FD.route_metrics(_records(spark, root), "SyndicObjectID", "ITITEMPSDIF", "DISTANCE")
+    _write_rejects(spark, refused.withColumn("id", F.col("SyndicObjectID")), "routes", F.lit("mapping_error"), out_dir)
     return routes.select("id", "mode", "difficulty", "duration_minutes", "length")
 
 

@@ -40,6 +40,11 @@ SCHEMAS: dict[str, str] = {
     "feed_pages": "feed STRING, page_no INT, url STRING, status INT, fetched_at TIMESTAMP_NTZ, body STRING",
     "ontology": "super_id STRING, class_id STRING, subclass_id STRING, label_fr STRING, label_en STRING, "
     "osm_selector ARRAY<STRING>, properties_extra ARRAY<STRING>, color STRING, icon STRING",
+    "published_features": "feature_no BIGINT, source STRING, src_rank INT, layer STRING, id STRING, "
+    "updated_at STRING, geometry STRING, tags STRING, natives STRING",
+    "travel_zones": f"feature_no BIGINT, threshold INT, ring ARRAY<{POS}>",
+    "export_records": "record_no BIGINT, export STRING, record STRING",
+    "class_graph": "class_id STRING, parent_ids ARRAY<STRING>, labels MAP<STRING, STRING>",
     "layer_sidecars": "source_name STRING, layer STRING, src_rank INT, name MAP<STRING, STRING>, "
     "attribution STRING, report_issue_url_template STRING, report_issue_values MAP<STRING, STRING>, "
     "tags_schema STRING, natives_schema STRING, i18n STRING, internal BOOLEAN",
