@@ -192,6 +192,13 @@ CAPACITIES = {"capacity:beds": "Nombretotaldelits", "capacity:rooms": "Nombretot
 EVENTS = "Fêtes et manifestations"
 
 
+def trace_paths(trace: Column) -> Column:
+    """The JSON text of each path of an embedded trace."""
+    lines = F.try_variant_get(F.try_parse_json(trace["Itinerairegooglemap"]), "$.lignes", "array<variant>")
+    return F.coalesce(F.transform(lines, lambda line: F.to_json(F.try_variant_get(line, "$.path", "variant"))),
+                      F.array().cast("array<string>"))
+
+
 def nested_features(records: DataFrame, export: str) -> DataFrame:
     """Features of a nested syndication export; itineraries with an embedded trace become lines."""
     parts = PARTS[export]
@@ -208,8 +215,7 @@ def nested_features(records: DataFrame, export: str) -> DataFrame:
         F.get(items("capacities", "map<string,string>"), 0).alias("capacity"),
         F.get(items("descriptions", "map<string,string>"), 0).alias("text"),
         items("periods", "map<string,string>").alias("periods"),
-        assemble_traces(F.transform(field("Traces", "array<map<string,string>>"),
-                                    lambda t: t["Itinerairegooglemap"])).alias("trace"),
+        assemble_traces(F.flatten(F.transform(field("Traces", "array<map<string,string>>"), trace_paths))).alias("trace"),
         (field("ObjectTypeName") == EVENTS).alias("is_event"))
     staged = staged.withColumn("hours", hours_from_columns(F.col("periods")))
 
