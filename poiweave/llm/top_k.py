@@ -40,11 +40,11 @@ def _histogram(largest: int, width: int, step: int) -> Callable:
 
     def count(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         ids, lows, needs = (queries.column(c).to_numpy() for c in ("id", "low", "need"))
-        n = -(-width // step)
+        n = width // step
         out = []
         for rows, found in _scores(queries, vectors, largest):
             place = (found - lows[rows][:, None]) // step
-            inside = (found >= lows[rows][:, None]) & (found < lows[rows][:, None] + width)
+            inside = (place >= 0) & (place < n)
             flat = (place + np.arange(len(found))[:, None] * n)[inside]
             counts = np.bincount(flat, minlength=len(found) * n).reshape(-1, n)[:, ::-1]
             missing = np.cumsum(counts, 1) - counts < needs[rows][:, None]
@@ -115,11 +115,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         asked = spread(queries.join(state, "id"), "query_part", query_parts, "part", parts)
         return asked.groupBy(key).cogroup(rows).applyInArrow(function, schema)
 
-    width = 2 * largest + 1
+    # A power of two, so that the steps of every pass end where its range does.
+    width = 1 << (2 * largest).bit_length()
     state = queries.select("id", F.lit(-largest).cast("long").alias("low"), F.lit(k).cast("long").alias("need"))
     from_top = Window.partitionBy("id").orderBy(F.desc("bucket"))
     while width > 1:
-        step = -(-width // BUCKETS)
+        step = max(1, width // BUCKETS)
         counts = met(state, _histogram(largest, width, step), "id LONG, bucket LONG, n LONG")
         reached = (
             counts.groupBy("id", "bucket").agg(F.sum("n").alias("n"))

@@ -118,6 +118,13 @@ def test_top_k_equals_sorting_all_scores(spark):
     _same(few.collect(), plain.top_k(rows[:5], 20))
 
 
+def test_top_k_finds_close_scores_in_a_wide_range(spark):
+    """The range of 640,001 scores is no multiple of the steps it is searched in."""
+    values = spark.createDataFrame([(1, [182700]), (2, [182703]), (3, [0]), (4, [-320000])], "id LONG, vector ARRAY<LONG>")
+    found = top_k(values, spark.createDataFrame([(9, [1])], values.schema), 2)
+    _same(found.collect(), [(9, 1, 2, 182703), (9, 2, 1, 182700)])
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://", "http://COM/x", "https://a.com", "http://www.example.com/en/1?x#y",
             "http://x.example.com/en/", "http://badexample.com/en/", "http://a.net/es/#", "http://a.net/ES/", "http://n.org?://com/",
