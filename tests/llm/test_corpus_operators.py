@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from poiweave.llm import queries
 from poiweave.llm.bpe_codec import decode_ids, encode_texts
 from poiweave.llm.deobfuscation import Restorer
-from poiweave.llm.license_scan import scan_licenses
+from poiweave.llm.license_scan import TEMPLATES, scan_licenses
 from poiweave.llm.line_dedup import drop_repeated_lines
 from poiweave.llm.mixture import mix_sources, mixed_documents, source_targets
 from poiweave.llm.quality_outliers import STATISTICS, quality_outliers, text_statistics
@@ -146,6 +146,24 @@ def test_licenses(spark):
     assert found == {1: "MIT", 2: "CC-BY-NC-4.0", 3: None, 4: None, 5: None}
 
 
+def test_licenses_inside_longer_texts(spark):
+    """Made-up documents around usual notices: wrapped over lines, within a line, and whole licence texts."""
+    header = """# This program is free software; you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation; either version %s of the License, or
+    # (at your option) any later version."""
+    cases = [("GPL-2.0", header % 2), ("GPL-3.0", header % 3),
+             ("MIT", "Copyright 2021 Jane Doe. Released under the MIT License. See LICENSE for details."),
+             ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+             ("Apache-2.0", "It is licensed under the Apache\nLicense, Version 2.0.")]
+    cases += [(name, text) for name, text in TEMPLATES if len(text) > 500]
+    assert {"MIT", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= {name for name, _ in cases[5:]}
+    around = "Some words about a walk along the river. " * 30
+    rows = [(i, f"{around}\n{text}\n{around}", "") for i, (_, text) in enumerate(cases)]
+    found = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(cases)}
+
+
 def test_disguised_words_are_restored(spark):
     """Made-up texts with mild insults, plain in training and disguised in scoring."""
     rng = random.Random(6)
