@@ -185,8 +185,13 @@ PARTS = {
               "periods": ["PeriodeOuvertures"], "descriptions": ["DescriptionsCommercialess"],
               "capacities": ["Capacites"], "rating": "ClassementPrefectoral.ThesLibelle"},
 }
-# First words of contact types and the tags that they fill.
-CONTACTS = {"Téléphone": "phone", "Mél": "email", "Site web": "website"}
+# Tags and the contact types that fill them.
+_CONTACTS = {"phone": ["Téléphone filaire", "Téléphone cellulaire"], "email": ["Mél"], "website": ["Site web (URL)"]}
+CONTACTS = {
+    "cdt40": _CONTACTS,
+    "cdt66": {"phone": ["Téléphone fixe", "Portable"], "email": ["Mail"], "website": ["Site web"]},
+    "cdt87": _CONTACTS,
+}
 CAPACITIES = {"capacity:beds": "Nombretotaldelits", "capacity:rooms": "Nombretotaldechambres",
               "capacity:pitches": "Nombretotaldemplacements"}
 EVENTS = "Fêtes et manifestations"
@@ -219,16 +224,16 @@ def nested_features(records: DataFrame, export: str) -> DataFrame:
         (field("ObjectTypeName") == EVENTS).alias("is_event"))
     staged = staged.withColumn("hours", hours_from_columns(F.col("periods")))
 
-    def contact(start: str) -> Column:
-        values = F.transform(F.filter("contacts", lambda c: c["TypedaccesTelecom"]["ThesLibelle"].startswith(start)),
+    def contact(tag: str, types: list[str]) -> Column:
+        values = F.transform(F.filter("contacts", lambda c: c["TypedaccesTelecom"]["ThesLibelle"].isin(types)),
                              lambda c: c["CoordonneesTelecom"])
-        return vlist(F.filter(values, valid_https) if start == "Site web" else values)
+        return vlist(F.filter(values, valid_https) if tag == "website" else values)
 
     stars, _ = FD.recode(field(parts["rating"]), STARS)
     address = F.col("address")
     street = F.concat_ws(", ", nonblank(address["Adresse1"]), nonblank(F.coalesce(
         address["Adresse1suite"], address["Adresse1Suite"])), nonblank(address["Adresse2"]))
-    tags = {tag: contact(start) for start, tag in CONTACTS.items()}
+    tags = {tag: contact(tag, types) for tag, types in CONTACTS[export].items()}
     tags |= {tag: vnum(F.nullif(F.col("capacity")[name].try_cast("bigint"), F.lit(0))) for tag, name in CAPACITIES.items()}
     tags |= {
         "name": vtexts(F.create_map(F.lit("fr-FR"), strip_ws(field("SyndicObjectName")))),

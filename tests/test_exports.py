@@ -31,3 +31,24 @@ def test_events_have_dates(spark, sf01):
     for r in found:
         is_event = json.loads(r.natives_json).get("type") == exports.EVENTS
         assert is_event or "start_date" not in json.loads(r.tags_json)
+
+
+def _nested(spark, export, **record):
+    """Tags of a made-up record of a nested export."""
+    record |= {"SyndicObjectID": "N1", "GmapLongitude": "1.5", "GmapLatitude": "43.5"}
+    rows = spark.createDataFrame([(json.dumps(record),)], "record STRING").select(F.parse_json("record").alias("r"))
+    return json.loads(exports.nested_features(rows, export).select(F.to_json("tags")).first()[0])
+
+
+def test_each_nested_export_has_its_own_contact_types(spark):
+    def contacts(*types):
+        return [{"TypedaccesTelecom": {"ThesLibelle": t}, "CoordonneesTelecom": v} for t, v in types]
+
+    found = _nested(spark, "cdt66", Contacts=contacts(
+        ("Téléphone fixe", "05 00 00 00 01"), ("Portable", "06 00 00 00 02"), ("Mail", "ana@example.org"),
+        ("Site web", "https://ana.example.org")))
+    other = _nested(spark, "cdt87", MoyensDeComs=contacts(
+        ("Téléphone filaire", "05 00 00 00 01"), ("Téléphone cellulaire", "06 00 00 00 02"), ("Mél", "ana@example.org"),
+        ("Site web (URL)", "https://ana.example.org")))
+    assert found == other == {"phone": ["05 00 00 00 01", "06 00 00 00 02"], "email": ["ana@example.org"],
+                              "website": ["https://ana.example.org"]}
