@@ -13,10 +13,10 @@ from poiweave.functions import fields as FD
 from poiweave.functions import geometry as G
 from poiweave.functions.maps import map_from_first
 from poiweave.functions.schedules import hours_from_columns
-from poiweave.functions.text import nonblank, strip_ws
+from poiweave.functions.text import is_blank, nonblank, strip_ws
 from poiweave.model import bag, to_features, vlist, vnum, vtext, vtexts
 from poiweave.operators.osm_tags import valid_https
-from poiweave.plans.syndication import STARS, html_breaks
+from poiweave.plans.syndication import CUISINES, STARS, html_breaks
 from poiweave.sources.gpx import assemble_traces
 from poiweave.sources.tables import read_table
 
@@ -37,11 +37,11 @@ def _point(lon: str, lat: str) -> Column:
     return G.point_or_null(field(lon).try_cast("double"), field(lat).try_cast("double"))
 
 
-def _rows(features: DataFrame) -> DataFrame:
+def _rows(features: DataFrame, *more: str) -> DataFrame:
     """Features that can be published, with their bags as JSON text."""
     kept = features.where("id IS NOT NULL AND geometry IS NOT NULL")
     return kept.select("layer", "id", "updated_at", F.col("geometry.type").alias("geometry_type"),
-                       F.to_json("tags").alias("tags_json"), F.to_json("natives").alias("natives_json"))
+                       F.to_json("tags").alias("tags_json"), F.to_json("natives").alias("natives_json"), *more)
 
 
 # ---------------------------------------------------------------- facility census
@@ -177,23 +177,54 @@ def registry_feature_rows(spark: SparkSession, root: str) -> DataFrame:
 # Where each export keeps its parts; a part may have several names.
 PARTS = {
     "cdt40": {"contacts": ["MOYENSCOMs", "MOYENCOMs"], "photos": ["PHOTOSs"], "addresses": ["ADRESSEs"],
-              "periods": ["OUVERTUREs"], "descriptions": ["DESCRIPTIFSs"], "capacities": ["CAPACITEs"],
-              "rating": "CLASs[0].Classement.ThesLibelle"},
+              "periods": ["OUVERTUREs"], "rating": "CLASs[0].Classement.ThesLibelle", "services": "SERVICESs[0].Services",
+              "cuisines": "SPECIALITESs[0].Specialitesculinaires", "routes": "ITITEMPSDIFs", "files": "PLAQUETTESTRACESs"},
     "cdt66": {"contacts": ["Contacts"], "photos": ["Photos"], "addresses": ["Adresses"], "periods": ["Dates"],
-              "descriptions": [], "capacities": [], "rating": "Classement.ThesLibelle"},
+              "rating": "Classement.ThesLibelle", "services": "Servicess"},
     "cdt87": {"contacts": ["MoyensDeComs"], "photos": ["Photoss"], "addresses": ["AdresseCompletes"],
-              "periods": ["PeriodeOuvertures"], "descriptions": ["DescriptionsCommercialess"],
-              "capacities": ["Capacites"], "rating": "ClassementPrefectoral.ThesLibelle"},
+              "periods": ["PeriodeOuvertures"], "rating": "ClassementPrefectoral.ThesLibelle",
+              "services": "PrestationsConfortss", "cuisines": "ClassificationTypeCuisines",
+              "routes": "LocomotionTempDifficultes", "files": "Fichierss"},
+}
+# Lists and their fields that may hold a description; the first one present counts.
+DESCRIPTIONS = {
+    "cdt40": [("DESCRIPTIFSs", "Descriptioncommerciale"), ("DESCRIPTIFs", "Description"), ("DESCRIPTIFs", "Descriptif"),
+              ("DESCRIPTIFs", "Descriptifcommercial")],
+    "cdt66": [],
+    "cdt87": [("DescriptionsCommercialess", "Descriptioncommerciale")],
 }
 # Tags and the contact types that fill them.
 _CONTACTS = {"phone": ["Téléphone filaire", "Téléphone cellulaire"], "email": ["Mél"], "website": ["Site web (URL)"]}
 CONTACTS = {
     "cdt40": _CONTACTS,
-    "cdt66": {"phone": ["Téléphone fixe", "Portable"], "email": ["Mail"], "website": ["Site web"]},
+    "cdt66": {"phone": ["Téléphone fixe", "Portable"], "email": ["Mail"], "website": ["Site web"],
+              "facebook": ["URL Facebook"], "twitter": ["URL Twitter"], "instagram": ["URL Instagram"]},
     "cdt87": _CONTACTS,
 }
-CAPACITIES = {"capacity:beds": "Nombretotaldelits", "capacity:rooms": "Nombretotaldechambres",
-              "capacity:pitches": "Nombretotaldemplacements"}
+# Tags and the capacity fields that may fill them; the first one present counts.
+_CAPACITIES = {"capacity:beds": ["Nombretotaldelits"], "capacity:rooms": ["Nombretotaldechambres", "Nombredechambres"]}
+CAPACITIES = {
+    "cdt40": ("CAPACITEs", _CAPACITIES | {
+        "capacity:persons": ["Capacitedaccueiltotale"], "capacity:caravans": ["Nombredemplacementscaravanes"],
+        "capacity:cabins": ["Nombredemplacementsmobilhomes"],
+        "capacity:pitches": ["Nombredemplacements", "Nombretotaldemplacements"]}),
+    "cdt66": ("", {}),
+    "cdt87": ("Capacites", _CAPACITIES | {
+        "capacity:persons": ["Capacitemaximum"], "capacity:pitches": ["Nombretotaldemplacements"]}),
+}
+# Fields with links to social networks.
+SOCIAL = {
+    "cdt40": ("RESEAUXSOCIAUXs", {"facebook": "Facebook", "twitter": "X", "instagram": "Instagram", "linkedin": "Linkedin"}),
+    "cdt66": ("", {}),
+    "cdt87": ("ReseauxSociauxs", {"facebook": "Facebook", "twitter": "X", "instagram": "Instagram", "linkedin": "Linkedin",
+                                  "pinterest": "Pinterest"}),
+}
+UNCHECKED_LINKS = {("cdt87", "linkedin"), ("cdt87", "pinterest")}
+PRACTICES = FD.PRACTICES | {"Pédestre": "hiking", "Parcours d'orientation": "hiking", "Randonnée pédestre": "hiking",
+                            "Cyclotouriste": "bicycle", "VTT": "mtb"}
+DIFFICULTIES = FD.DIFFICULTIES | {"Moyen": "normal"}
+GUIDES = {"en-US": "FichePDFGB.Url", "fr-FR": "FichePDFFR.Url", "es-ES": "FichePDFES.Url"}
+ITINERARIES, RESTAURANTS = "Itinéraires touristiques", "Restauration"
 EVENTS = "Fêtes et manifestations"
 
 
@@ -204,6 +235,79 @@ def trace_paths(trace: Column) -> Column:
                       F.array().cast("array<string>"))
 
 
+def _inside(item: Column, path: str) -> Column:
+    return F.try_variant_get(item, f"$.{path}", "string")
+
+
+def _values(part: str, path: str) -> Column:
+    """The texts at `path` in the items of a list, without blank ones."""
+    found = F.transform(field(part, "array<variant>"), lambda item: nonblank(_inside(item, path)))
+    return F.coalesce(F.filter(found, lambda v: v.isNotNull()), F.array().cast("array<string>"))
+
+
+def _first(part: str, *paths: str) -> Column:
+    return F.coalesce(*[F.get(_values(part, path), 0) for path in paths])
+
+
+def _minutes(duration: Column) -> Column:
+    """``02:30:00`` and ``2h30`` -> 150."""
+    clock = F.split(duration, ":")
+    return F.when(duration.rlike("^[0-9]+:[0-9]+"), clock[0].cast("bigint") * 60 + F.get(clock, 1).cast("bigint")).otherwise(
+        FD.duration_minutes(duration))
+
+
+def _some(entries: dict[str, Column]) -> Column:
+    """A variant object of the entries that have a value, or null without any."""
+    found = bag(entries)
+    return F.when(F.size(found) > 0, F.to_variant_object(found))
+
+
+def nested_routes(export: str) -> Column:
+    """Difficulty, minutes and length by travel mode, where the last entry of a mode counts, with the route's documents."""
+    if export == "cdt66":
+        entries, distance = F.array(F.col("r")), field("Distance")
+        mode, duration, level = "Type.ThesLibelle", "Duree", "Difficulte.ThesLibelle"
+        more = {"pdf": vtexts(F.create_map(F.lit("fr-FR"), _first("Documents", "Document.Url")))}
+    else:
+        files = PARTS[export]["files"]
+        entries = F.coalesce(field(PARTS[export]["routes"], "array<variant>"), F.array().cast("array<variant>"))
+        distance = _first("DISTANCEs", "Distanceenkm") if export == "cdt40" else field("Distance")
+        mode, duration, level = "Modedelocomotion.ThesLibelle", "Tempsdeparcours", "Difficulte.ThesLibelle"
+        more = {"gpx_trace": vtext(_first(files, "TraceGPX.Url")), "pdf": vtexts(F.create_map(*[
+            c for locale, path in GUIDES.items() for c in (F.lit(locale), field(f"{files}[0].{path}"))]))}
+    modes = F.transform(entries, lambda e: F.struct(
+        FD.recode(_inside(e, mode), PRACTICES)[0].alias("key"),
+        _some({"difficulty": vtext(FD.recode(_inside(e, level), DIFFICULTIES)[0]),
+               "duration": vnum(_minutes(_inside(e, duration))), "length": vnum(FD.route_length(distance))}).alias("value")))
+    route = F.map_concat(map_from_first(F.reverse(F.filter(modes, lambda m: m["value"].isNotNull()))), bag(more))
+    return F.when((field("ObjectTypeName") == ITINERARIES) & (F.size(route) > 0), F.to_variant_object(route))
+
+
+def nested_steps(records: DataFrame, export: str) -> DataFrame:
+    """Itinerary steps with a position as features, numbered from 0 within their itinerary."""
+    steps = records.select("r", F.posexplode(_placed_steps()).alias("n", "step"))
+    step = lambda path: _inside(F.col("step"), path)
+    id_ = _step_id(export, F.col("n"))
+    return to_features(
+        steps, layer=F.lit(f"{export}-steps"), id=id_, updated_at=field("Updated"), source=F.lit(export),
+        geometry=G.point_or_null(step("Longitudedecimalegooglemap").try_cast("double"),
+                                 step("Latitudedecimalegooglemap").try_cast("double")),
+        tags=bag({"ref": vtexts(F.create_map(F.lit("FR:CRTA.step"), id_)),
+                  "name": vtexts(F.create_map(F.lit("fr-FR"), step("NomEtape"))),
+                  "description": vtexts(F.create_map(F.lit("fr-FR"), step("Descriptif"))),
+                  "image": vlist(F.array(step("Photo.Url"))),
+                  "route": vtexts(F.create_map(F.lit("waypoint:type"), F.lit("waypoint")))}))
+
+
+def _placed_steps() -> Column:
+    return F.filter(field("ETAPESs", "array<variant>"), lambda s: nonblank(_inside(s, "Longitudedecimalegooglemap")).isNotNull()
+                    & nonblank(_inside(s, "Latitudedecimalegooglemap")).isNotNull())
+
+
+def _step_id(export: str, n: Column) -> Column:
+    return F.concat(field("SyndicObjectID"), F.lit(f".{export}."), n.cast("string"))
+
+
 def nested_features(records: DataFrame, export: str) -> DataFrame:
     """Features of a nested syndication export; itineraries with an embedded trace become lines."""
     parts = PARTS[export]
@@ -217,8 +321,10 @@ def nested_features(records: DataFrame, export: str) -> DataFrame:
     staged = records.select(
         "r", contacts.alias("contacts"), photos.alias("photos"),
         F.get(items("addresses", "map<string,string>"), 0).alias("address"),
-        F.get(items("capacities", "map<string,string>"), 0).alias("capacity"),
-        F.get(items("descriptions", "map<string,string>"), 0).alias("text"),
+        F.coalesce(F.lit(None).cast("string"), *[_first(*place) for place in DESCRIPTIONS[export]]).alias("text"),
+        nested_routes(export).alias("route"),
+        FD.fold_category_tags(_values(parts["cuisines"], "ThesLibelle") if "cuisines" in parts else F.array().cast("array<string>"),
+                              CUISINES).alias("cuisines"),
         items("periods", "map<string,string>").alias("periods"),
         assemble_traces(F.flatten(F.transform(field("Traces", "array<map<string,string>>"), trace_paths))).alias("trace"),
         (field("ObjectTypeName") == EVENTS).alias("is_event"))
@@ -227,21 +333,35 @@ def nested_features(records: DataFrame, export: str) -> DataFrame:
     def contact(tag: str, types: list[str]) -> Column:
         values = F.transform(F.filter("contacts", lambda c: c["TypedaccesTelecom"]["ThesLibelle"].isin(types)),
                              lambda c: c["CoordonneesTelecom"])
-        return vlist(F.filter(values, valid_https) if tag == "website" else values)
+        if tag in ("phone", "email"):
+            return vlist(values)
+        return vlist(F.filter(values, valid_https)) if tag == "website" else link(F.get(F.filter(values, lambda v: ~is_blank(v)), 0))
+
+    def link(url: Column) -> Column:
+        return vtext(F.when(valid_https(url), url))
 
     stars, _ = FD.recode(field(parts["rating"]), STARS)
     address = F.col("address")
     street = F.concat_ws(", ", nonblank(address["Adresse1"]), nonblank(F.coalesce(
         address["Adresse1suite"], address["Adresse1Suite"])), nonblank(address["Adresse2"]))
     tags = {tag: contact(tag, types) for tag, types in CONTACTS[export].items()}
-    tags |= {tag: vnum(F.nullif(F.col("capacity")[name].try_cast("bigint"), F.lit(0))) for tag, name in CAPACITIES.items()}
+    capacities, names = CAPACITIES[export]
+    tags |= {tag: vnum(_first(capacities, *fields).try_cast("bigint")) for tag, fields in names.items()}
+    networks, names = SOCIAL[export]
+    tags |= {tag: vtext(_first(networks, name)) if (export, tag) in UNCHECKED_LINKS else link(_first(networks, name))
+             for tag, name in names.items()}
+    is_restaurant, cuisines = field("ObjectTypeName") == RESTAURANTS, F.col("cuisines")
     tags |= {
         "name": vtexts(F.create_map(F.lit("fr-FR"), strip_ws(field("SyndicObjectName")))),
-        "description": vtexts(F.create_map(F.lit("fr-FR"), html_breaks(F.col("text")["Descriptioncommerciale"]))),
+        "description": vtexts(F.create_map(F.lit("fr-FR"), html_breaks(F.col("text")))),
         "addr": vtexts(F.create_map(F.lit("street"), street, F.lit("postcode"), address["CodePostal"],
                                     F.lit("city"), address["Commune"])),
         "image": vlist(F.transform("photos", lambda p: p["Photo"]["Url"])),
         "stars": vtext(stars),
+        "route": F.col("route"),
+        "cuisine": F.when(is_restaurant, vlist(cuisines["cuisine"])),
+        "diet:vegetarian": F.when(is_restaurant, vtext(F.get(cuisines["diet:vegetarian"], 0))),
+        "internet_access": vtext(F.when(F.array_contains(_values(parts["services"], "ThesLibelle"), "Wifi"), "wlan")),
         "start_date": vtext(F.when(F.col("is_event"), F.col("hours.start_date"))),
         "end_date": vtext(F.when(F.col("is_event"), F.col("hours.end_date"))),
     }
@@ -249,11 +369,14 @@ def nested_features(records: DataFrame, export: str) -> DataFrame:
         tags["opening_hours"] = vtext(F.col("hours.opening_hours"))
     return to_features(staged, layer=F.lit(export), id=field("SyndicObjectID"), updated_at=field("Updated"),
                        geometry=F.coalesce("trace", _point("GmapLongitude", "GmapLatitude")), tags=bag(tags),
-                       natives=bag({"type": vtext(field("ObjectTypeName"))}), source=F.lit(export))
+                       natives=bag({"type": vtext(field("ObjectTypeName"))}), source=F.lit(export),
+                       refs=F.transform(_placed_steps(), lambda s, n: _step_id(export, n)) if export == "cdt40" else None)
 
 
 def cdt40_feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _rows(nested_features(export_records(spark, root, "cdt40"), "cdt40"))
+    """Features and itinerary steps; an itinerary lists its steps in `refs`."""
+    records = export_records(spark, root, "cdt40")
+    return _rows(nested_features(records, "cdt40").unionByName(nested_steps(records, "cdt40")), "refs")
 
 
 def cdt66_feature_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -52,3 +52,28 @@ def test_each_nested_export_has_its_own_contact_types(spark):
         ("Site web (URL)", "https://ana.example.org")))
     assert found == other == {"phone": ["05 00 00 00 01", "06 00 00 00 02"], "email": ["ana@example.org"],
                               "website": ["https://ana.example.org"]}
+
+
+def test_nested_export_maps_all_its_parts(spark):
+    label = lambda text: {"ThesLibelle": text}
+    found = _nested(
+        spark, "cdt40", ObjectTypeName="Itinéraires touristiques", DESCRIPTIFs=[{"Descriptif": "Along the river"}],
+        CAPACITEs=[{"Nombretotaldechambres": None, "Nombredechambres": 4, "Capacitedaccueiltotale": 9}],
+        RESEAUXSOCIAUXs=[{"Facebook": "https://www.facebook.com/ana", "X": "ana"}],
+        SERVICESs=[{"Services": [label("Parking"), label("Wifi")]}], DISTANCEs=[{"Distanceenkm": 6.5}],
+        ITITEMPSDIFs=[{"Modedelocomotion": label("à pied"), "Tempsdeparcours": "02:30:00", "Difficulte": label("Facile")},
+                      {"Modedelocomotion": None}])
+    assert found == {
+        "description": {"fr-FR": "Along the river"}, "capacity:rooms": 4, "capacity:persons": 9, "internet_access": "wlan",
+        "facebook": "https://www.facebook.com/ana", "route": {"hiking": {"difficulty": "easy", "duration": 150, "length": 6.5}}}
+    found = _nested(spark, "cdt87", ObjectTypeName="Restauration", Capacites=[{"Nombredechambres": 4, "Capacitemaximum": 9}],
+                    ClassificationTypeCuisines=[label("Grill"), label("Burger"), label("Végétarien")])
+    assert found == {"capacity:rooms": 4, "capacity:persons": 9, "cuisine": ["grill", "burger"], "diet:vegetarian": "yes"}
+
+
+def test_itineraries_list_their_steps(spark, sf01):
+    found = exports.cdt40_feature_rows(spark, sf01).collect()
+    steps = {r.id for r in found if r.layer == "cdt40-steps"}
+    refs = {ref for r in found for ref in r.refs or []}
+    # Steps of an itinerary without a position are published all the same.
+    assert refs and refs <= steps
