@@ -77,15 +77,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     expression. Rules without a literal token are candidates for every URL. Equal URLs are judged once.
 
     Returns the columns of `pages` and `host`, `path`, `rule` (null unless a site rule decided), `verdict` and `fitted`
-    (the deciding rule of either kind), which replace input columns of those names. Null and malformed URLs have an
-    empty host and path and can fit patterns only by chance, so they normally get `default`.
+    (the deciding rule of either kind), which replace input columns of those names. Site rules see host and path, which
+    are empty for URLs without `://`; patterns see the whole URL with its query string.
     """
     added = ["host", "path", "rule", "verdict", "fitted"]
     host, path = host_and_path(F.col("url"))
     pages = pages.drop(*added).withColumns({"host": host, "path": path})
-    places = pages.select("host", "path").distinct().withColumn("place", F.concat("host", "path"))
+    address = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    places = pages.select(address.alias("address"), F.concat("host", "path").alias("place")).distinct()
     tokens = places.withColumn(
-        "token", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower("place"), "[^a-z0-9]+"))))
+        "token", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower("address"), "[^a-z0-9]+"))))
     )
     listed = rules.withColumn("token", F.explode("tokens"))
     seen = tokens.join(listed.select("token").distinct(), "token", "left_semi").groupBy("token").agg(
@@ -99,13 +100,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
     best = F.max_by(F.struct("rule", "verdict", "site"), F.struct("site", "length", "rule"))
     judged = (
-        tokens.join(index, "token").where("place RLIKE regex")
-        .groupBy("host", "path").agg(best.alias("best"))
-        .select(F.col("host").alias("at_host"), F.col("path").alias("at_path"), "best")
+        tokens.join(index, "token").where("IF(site = 1, place, address) RLIKE regex")
+        .groupBy("address").agg(best.alias("best"))
+        .select(F.col("address").alias("at_address"), "best")
     )
-    return pages.join(
-        judged, (F.col("host") == F.col("at_host")) & (F.col("path") == F.col("at_path")), "left"
-    ).select(
+    return pages.join(judged, address == F.col("at_address"), "left").select(
         *pages.columns,
         F.when(F.col("best.site") == 1, F.col("best.rule")).alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"),

@@ -139,6 +139,12 @@ def test_url_rules(spark):
     assert len(judged) == len(rows)
 
 
+def test_url_patterns_see_the_whole_url(spark):
+    urls = ["http://a.org/go?to=doubleclick.net", "http://a.org/go?to=elsewhere.net", "doubleclick.net/x", "http://a.org/#adult"]
+    judged = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id LONG, url STRING"), compile_rules(spark))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {0: "block", 1: "allow", 2: "block", 3: "block"}
+
+
 def test_licenses(spark):
     rows = [(1, "Some text.\nReleased under the MIT license", ""), (2, "licensed under cc by-nc 4.0", ""), (3, None, ""),
             (4, "A license to print money was released under the counter.", ""), (5, "word " * 3000, "")]
