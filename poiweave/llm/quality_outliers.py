@@ -134,7 +134,8 @@ def quality_outliers(documents: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     squared distance, scaled by the pool's median, exceeds `cutoff` is an outlier. Every pass is an aggregation per
     pool, so a pool of any size is spread over many tasks. A language and source with under 100 points joins the pool
     of its language's small groups, and a language with under 100 such points a common pool; if that has too few
-    as well, its texts are kept.
+    as well, its texts are compared with all documents. A table with under 100 points in all has no bulk to compare with,
+    so its texts are kept.
 
     Returns the columns of `documents` but `text`, the statistics, `base_failed`, `distance` (null where base_failed
     or without a pool) and `kept`; input columns of those names are replaced. Null languages and sources are values.
@@ -152,15 +153,23 @@ def quality_outliers(documents: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     language = F.to_json(F.struct("lang"))
     sizes = measured.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
     pools = sizes.withColumn("pool", F.when(F.col("n") >= MIN_ROWS, group).otherwise(language))
-    for wider in ("all", None):
+    for wider in ("all", "every document"):
         counts = pools.groupBy("pool").agg(F.sum("n").alias("in_pool"))
         pools = pools.join(counts, "pool").withColumn(
             "pool", F.when(F.col("in_pool") >= MIN_ROWS, F.col("pool")).otherwise(F.lit(wider))
         ).drop("in_pool")
-    pools = staged(pools.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), "pool"), "quality")
+    pools = staged(
+        pools.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), "pool", F.col("n").alias("in_n")),
+        "quality",
+    )
+    total, left_over = pools.agg(F.sum("in_n"), F.max(F.col("pool") == "every document")).first()
     same = F.col("lang").eqNullSafe(F.col("in_lang")) & F.col("source").eqNullSafe(F.col("in_source"))
-    pooled = measured.join(pools, same, "left").drop("in_lang", "in_source")
-    points = staged(pooled.where("NOT base_failed AND pool IS NOT NULL").select("pool", "x"), "quality")
+    pooled = measured.join(pools, same, "left").drop("in_lang", "in_source", "in_n")
+    points = pooled.where("NOT base_failed").select("pool", "x")
+    if left_over:
+        both = F.array_distinct(F.array("pool", F.lit("every document")))
+        points = points.select(F.explode(both).alias("pool"), "x") if total >= MIN_ROWS else points.limit(0)
+    points = staged(points, "quality")
     size = len(FLOORS)
     middle = [F.percentile_approx(F.col("x")[i], 0.5) for i in range(size)]
     shapes = staged(

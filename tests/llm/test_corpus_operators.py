@@ -69,6 +69,16 @@ def test_outliers_leave_ordinary_texts_alone(spark):
     assert {r.doc_id for r in judged.where("NOT kept").collect()} == {1000 + i for i in range(5)}
 
 
+def test_outliers_of_rare_languages_are_judged_too(spark):
+    """Made-up texts; those of the rare language are too few for a pool of their own."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
+    text = lambda end="": " ".join(word() + end for _ in range(rng.randint(50, 300)))
+    rows = [(i, text(), "s", "en") for i in range(300)] + [(300 + i, text("###" * (i % 2)), "s", "br") for i in range(6)]
+    judged = quality_outliers(spark.createDataFrame(rows, DOCS + ", lang STRING"))
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == {301, 303, 305}
+
+
 def test_repeated_lines(spark):
     long = "This made-up line is repeated in many of the texts"
     rows = [(i, f"own {i}\n  {long.upper() if i % 2 else long}\t\nshort", "s") for i in range(6)]
