@@ -1,11 +1,7 @@
 """Dissolving features: one feature per layer and attribute group.
 
-Geometry is kept as an edge table rather than one big value: the group's
-union is the set of its distinct positions (points) and distinct segments
-(lines, each stored in one direction), so overlapping and repeated pieces
-count once and no group's geometry is ever gathered into one row by the
-aggregation that describes it.  Attributes survive only when every member
-has them with the same JSON value; refs survive only in a group of one.
+The geometry is the union of all members.  Attributes survive only when every
+member has them with the same JSON value; refs survive only in a group of one.
 """
 
 from __future__ import annotations
@@ -13,34 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poiweave.operators.overlay import union_geometries
+
 
 def group_key(group_by: list[Column]) -> Column:
     return F.to_json(F.array(*[c.cast("string") for c in group_by])) if group_by else F.lit("[]")
 
 
-def geometry_pieces(features: DataFrame) -> DataFrame:
-    """(layer, group, kind, piece): distinct positions of points and direction-free segments of lines."""
-    parts = features.select("layer", "group", F.col("geometry.type").alias("type"),
-                            F.explode("geometry.parts").alias("part"))
-    points = parts.where(F.col("type").isin("Point", "MultiPoint")).select(
-        "layer", "group", F.lit("point").alias("kind"), F.explode("part").alias("a")).select(
-        "layer", "group", "kind", F.array("a").alias("piece"))
-    segs = parts.where(~F.col("type").isin("Point", "MultiPoint")).select(
-        "layer", "group", F.lit("segment").alias("kind"),
-        F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.size("part") - 1, F.lit(1))),
-                              lambda i: F.array(F.get("part", i - 1), F.get("part", i)))).alias("seg"))
-    segs = segs.where(F.get("seg", 1).isNotNull() & (F.get("seg", 0) != F.get("seg", 1))).select(
-        "layer", "group", "kind", F.array_sort("seg").alias("piece"))
-    return points.unionByName(segs).distinct()
-
-
-def dissolve(features: DataFrame, group_by: list[Column] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(groups, pieces) of features dissolved per layer and the values of ``group_by``.
+def dissolve(features: DataFrame, group_by: list[Column] | None = None) -> DataFrame:
+    """Features dissolved per layer and the values of ``group_by``.
 
-    ``groups``: layer, group, id (smallest), updated_at (latest), source
-    (of the smallest id that has one), members, tags and natives equal in
-    every member, refs (groups of one only).  ``pieces``: the geometry
-    union as distinct points and segments per group.
+    Returns layer, group, id (smallest), updated_at (latest), source (of the smallest id that has one), members, tags and
+    natives equal in every member, refs (groups of one only) and geometries: the union as at most one area, one line and
+    one point geometry, null if no member has a geometry.
     """
     f = features.withColumn("group", group_key(group_by or []))
     env = f.groupBy("layer", "group").agg(
@@ -58,8 +39,8 @@ def dissolve(features: DataFrame, group_by: list[Column] | None = None) -> tuple
             F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias(bag))
 
     empty = F.create_map().cast("map<string,variant>")
-    groups = env.join(common("tags"), ["layer", "group"], "left").join(common("natives"), ["layer", "group"], "left") \
-        .select("layer", "group", "id", "updated_at", "source", "members",
+    shapes = union_geometries(f, ["layer", "group"])
+    return env.join(common("tags"), ["layer", "group"], "left").join(common("natives"), ["layer", "group"], "left") \
+        .join(shapes, ["layer", "group"], "left").select("layer", "group", "id", "updated_at", "source", "members",
                 F.coalesce("tags", empty).alias("tags"), F.coalesce("natives", empty).alias("natives"),
-                F.when(F.col("members") == 1, F.col("refs")).alias("refs"))
-    return groups, geometry_pieces(f)
+                F.when(F.col("members") == 1, F.col("refs")).alias("refs"), "geometries")

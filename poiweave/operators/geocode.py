@@ -1,11 +1,10 @@
-"""Address lookups against an address table: reverse geocoding and forward geocoding."""
+"""Reverse geocoding: the address nearest to a position."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poiweave.functions.text import strip_ws
 from poiweave.operators.spatial import nearest_within
 
 
@@ -55,76 +54,3 @@ def reverse_geocode(points: DataFrame, addresses: DataFrame, max_distance: float
         "addr_id",
         F.when(own_street, F.lit("addr:postcode,addr:city")).otherwise(F.lit("addr")).alias("credit"),
     )
-
-
-# Address kinds a match may have, from most to least precise, and whether a match of that kind is accepted.
-MATCH_LEVELS = [("housenumber", True), ("street", True), ("locality", True), ("municipality", False)]
-
-
-def normalized(c):
-    """Lower case, accents folded, runs of other characters as one space, ends trimmed."""
-    from poiweave.functions.text import fold_accents
-
-    return F.trim(F.regexp_replace(F.lower(fold_accents(c)), "[^a-z0-9]+", " "))
-
-
-def similarity(a, b):
-    """1 minus the Levenshtein distance over the longer length (1 for equal texts)."""
-    longest = F.greatest(F.length(a), F.length(b))
-    return F.when(longest == 0, F.lit(1.0)).otherwise(1 - F.levenshtein(a, b) / longest)
-
-
-def geocode(features: DataFrame, addresses: DataFrame, min_score: float = 0.7) -> DataFrame:
-    """Locate rows from their address by matching an address table.
-
-    ``features`` carries ``id``, ``street`` (with its house number),
-    ``hamlet``, ``postcode`` and ``city``.  Candidates are found by
-    equi-joins on blocking keys, so no row meets a whole municipality:
-    house numbers on (postcode, street, number), streets on (postcode,
-    street), localities on (postcode, locality name), municipalities on
-    postcode.  Each candidate is scored by text similarity of the full
-    labels; the most precise level wins, then the best score.  Returns id,
-    level, score, lon, lat, addr_id and reason (null when accepted,
-    else ``without_addr``, ``no_result``, ``bad_level_of_detail`` or
-    ``low_score``).
-    """
-    q = features.select(
-        "id",
-        normalized(F.regexp_replace(F.col("street"), r"^\s*[0-9]+\s*(bis|ter|quater)?\b", "")).alias("q_street"),
-        F.regexp_extract(F.col("street"), r"^\s*([0-9]+)", 1).alias("q_number"),
-        normalized(F.col("hamlet")).alias("q_hamlet"),
-        strip_ws(F.col("postcode")).alias("q_postcode"),
-        normalized(F.col("city")).alias("q_city"),
-        normalized(F.concat_ws(" ", "street", "postcode", "city")).alias("q_label"),
-    )
-    has_addr = (F.col("q_street") != "") | (F.col("q_hamlet") != "") | (F.col("q_city") != "")
-    q = q.withColumn("_has_addr", F.coalesce(has_addr & (F.col("q_postcode") != ""), F.lit(False)))
-    a = addresses.dropDuplicates(["addr_id"]).select(
-        "addr_id", "kind", "lon", "lat", strip_ws(F.col("postcode")).alias("postcode"),
-        normalized(F.col("street")).alias("a_street"), strip_ws(F.col("housenumber")).alias("a_number"),
-        normalized(F.col("locality")).alias("a_locality"), normalized(F.col("label")).alias("a_label"))
-    asked = q.where("_has_addr")
-    by_number = asked.where(F.col("q_number") != "").join(
-        a.where(F.col("kind") == "housenumber"),
-        (F.col("q_postcode") == F.col("postcode")) & (F.col("q_street") == F.col("a_street"))
-        & (F.col("q_number") == F.col("a_number")))
-    by_street = asked.join(a.where(F.col("kind") == "street"),
-                           (F.col("q_postcode") == F.col("postcode")) & (F.col("q_street") == F.col("a_street")))
-    by_locality = asked.where(F.col("q_hamlet") != "").join(
-        a.where(F.col("kind") == "locality"),
-        (F.col("q_postcode") == F.col("postcode")) & (F.col("q_hamlet") == F.col("a_locality")))
-    by_town = asked.join(a.where(F.col("kind") == "municipality"), F.col("q_postcode") == F.col("postcode"))
-    rank = F.create_map(*[x for i, (k, _) in enumerate(MATCH_LEVELS) for x in (F.lit(k), F.lit(len(MATCH_LEVELS) - i))])
-    cands = by_number.unionByName(by_street).unionByName(by_locality).unionByName(by_town).select(
-        "id", F.col("kind").alias("level"), rank[F.col("kind")].alias("rank"),
-        similarity(F.col("q_label"), F.col("a_label")).alias("score"), "lon", "lat", "addr_id")
-    best = cands.groupBy("id").agg(F.max_by(F.struct("level", "score", "lon", "lat", "addr_id"),
-                                            F.struct("rank", "score", F.negative("addr_id"))).alias("b"))
-    accepted = F.create_map(*[x for k, ok in MATCH_LEVELS for x in (F.lit(k), F.lit(ok))])
-    j = q.join(best, "id", "left")
-    reason = (F.when(~F.col("_has_addr"), "without_addr").when(F.col("b").isNull(), "no_result")
-              .when(~accepted[F.col("b.level")], "bad_level_of_detail")
-              .when(F.col("b.score") < min_score, "low_score"))
-    return j.select("id", F.col("b.level").alias("level"), F.col("b.score").alias("score"),
-                    F.col("b.lon").alias("lon"), F.col("b.lat").alias("lat"), F.col("b.addr_id").alias("addr_id"),
-                    reason.alias("reason"))

@@ -15,6 +15,7 @@ from poiweave.functions import geometry as G
 from poiweave.model import FEATURE_SCHEMA, rejects, to_features, vlist, vnum, vtext, vtexts
 from poiweave.operators import osm_tags as T
 from poiweave.operators.attributes import exclude_rows, filter_by_values, select_layers, trim_map
+from poiweave.operators.dissolve import dissolve
 from poiweave.operators.geocode import reverse_geocode
 from poiweave.operators.quality import geometry_status, repair_enums, unknown_value_report
 from poiweave.operators.sets import append_layers
@@ -399,20 +400,18 @@ FROM best
 
 
 def dissolve_rows(spark: SparkSession, root: str) -> DataFrame:
-    """OSM features of each taxonomy leaf dissolved per postcode: shared attributes and the union's size."""
-    from poiweave.operators.dissolve import dissolve
-
+    """OSM features of each taxonomy leaf dissolved per postcode: shared attributes and the union of their geometries."""
     work_dir(spark)
     feats, _ = osm_poi_features(spark, root)
     feats = feats.checkpoint(eager=True)
     postcode = F.try_variant_get(F.col("tags")["addr"], "$.postcode", "string")
-    groups, pieces = dissolve(feats, [postcode])
-    sizes = pieces.groupBy("layer", "group").agg(
-        F.count(F.when(F.col("kind") == "point", 1)).alias("n_points"),
-        F.count(F.when(F.col("kind") == "segment", 1)).alias("n_segments"))
-    return groups.join(sizes, ["layer", "group"], "left").select(
-        "layer", "group", "id", "updated_at", "members", F.coalesce("n_points", F.lit(0)).alias("n_points"),
-        F.coalesce("n_segments", F.lit(0)).alias("n_segments"), F.to_json("tags").alias("tags_json"))
+    size = lambda kinds: F.aggregate(
+        F.filter("geometries", lambda g: g["type"].isin(*kinds)), F.lit(0), lambda n, g: n + F.size(F.flatten(g["parts"])))
+    return dissolve(feats, [postcode]).select(
+        "layer", "group", "id", "updated_at", "members",
+        F.coalesce(size(["Point", "MultiPoint"]), F.lit(0)).alias("n_points"),
+        F.coalesce(size(["LineString", "MultiLineString"]), F.lit(0)).alias("n_line_positions"),
+        F.to_json("tags").alias("tags_json"), F.transform("geometries", G.geojson).alias("geometries"))
 
 
 # Check SQL (DuckDB dialect) of the element mapping.

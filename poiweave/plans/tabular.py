@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiweave.operators.address_search import geocode
 from poiweave.sources.delimited import sql_features
 from poiweave.sources.tables import read_table
 
@@ -33,10 +34,10 @@ FROM addresses WHERE kind = 'municipality'
 
 
 def geocode_address_rows(spark: SparkSession, root: str, min_score: float = 0.7) -> DataFrame:
-    """Records of the syndication export located from their postal address."""
-    from poiweave.operators.geocode import geocode
-
-    raw = read_table(spark, root, "tour_records").dropDuplicates(["SyndicObjectID"])
-    rows = raw.select(F.col("SyndicObjectID").alias("id"), F.col("AD1").alias("street"),
-                      F.col("AD3").alias("hamlet"), F.col("CP").alias("postcode"), F.col("COMMUNE").alias("city"))
-    return geocode(rows, read_table(spark, root, "addresses"), min_score)
+    """Records of the syndication export, each in its latest version, located from their postal address."""
+    at = F.coalesce(F.try_to_timestamp("Updated"), F.to_timestamp(F.lit("1970-01-01")))
+    wanted = F.struct(F.col("AD1").alias("street"), F.col("AD3").alias("hamlet"), F.col("CP").alias("postcode"),
+                      F.col("COMMUNE").alias("city"))
+    latest = read_table(spark, root, "tour_records").groupBy(F.col("SyndicObjectID").alias("id")).agg(
+        F.max_by(wanted, F.struct(at, F.col("Updated"))).alias("address"))
+    return geocode(latest.select("id", "address.*"), read_table(spark, root, "addresses"), min_score)

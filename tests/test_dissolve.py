@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from poiweave.operators.dissolve import dissolve
 
 
-def test_dissolve_keeps_common_attributes_and_unions_pieces(spark):
+def test_dissolve_keeps_common_attributes_and_unions_geometries(spark):
     # Made-up features: two overlapping lines and a repeated point in one group, a lone feature in another.
     rows = [
         ("L", "b", "2024-01-02", None, {"type": "LineString", "parts": [[[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]]},
@@ -23,11 +23,11 @@ def test_dissolve_keeps_common_attributes_and_unions_pieces(spark):
     f = df.select("layer", "id", "updated_at", "source", "geometry",
                   F.transform_values("tags", lambda k, v: F.parse_json(v)).alias("tags"),
                   F.create_map().cast("map<string,variant>").alias("natives"), "refs", "grp")
-    groups, pieces = dissolve(f, [F.col("grp")])
-    g = {r.group: r for r in groups.collect()}
+    g = {r.group: r for r in dissolve(f, [F.col("grp")]).collect()}
     one = g['["g1"]']
     assert (one.id, one.updated_at, one.source, one.members) == ("a", "2024-01-02", "src", 3)
     assert {k: str(v) for k, v in one.tags.items()} == {"kind": '"x"'} and one.refs is None
     assert g['["g2"]'].refs == ["r3"]
-    p = sorted((r.group, r.kind) for r in pieces.collect())
-    assert p == [('["g1"]', "point"), ('["g1"]', "segment"), ('["g1"]', "segment"), ('["g2"]', "point")]
+    assert {s.type: s.parts for s in one.geometries} == {
+        "LineString": [[[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]], "Point": [[[5.0, 5.0]]]}
+    assert [s.type for s in g['["g2"]'].geometries] == ["Point"]

@@ -1,6 +1,11 @@
 from __future__ import annotations
 
-from poiweave.operators.geocode import geocode
+import math
+import random
+
+from pyspark.sql import functions as F
+
+from poiweave.operators.address_search import geocode, match_names, trigrams
 
 
 def test_geocode_levels_and_reasons(spark):
@@ -32,3 +37,33 @@ def test_geocode_levels_and_reasons(spark):
     assert (got["d"].level, got["d"].addr_id) == ("locality", 4)
     assert got["e"].reason == "without_addr" and got["f"].reason == "no_result"
     assert got["a"].score >= 0.7 and got["a"].lon == -0.57
+    assert all((r.lon is None) == (r.addr_id is None) == (r.reason is not None) for r in got.values())
+
+
+STREETS = ["rue des pins", "rue des bois", "chemin du lavoir", "avenue de la forge", "allee du chateau", "impasse des cedres",
+           "quai du port", "route de la source", "place de l eglise", "boulevard des vignes", "rue du moulin"]
+
+
+def test_streets_are_found_despite_a_wrong_letter(spark):
+    """Made-up requests: every street with each of its last word's letters replaced in turn, and one that doesn't exist."""
+    register = spark.createDataFrame([("1", "street", s) for s in STREETS] + [("2", "street", "rue des pins")], "postcode STRING, level STRING, name STRING")
+    typed = {s[:i] + "x" + s[i + 1 :]: s for s in STREETS for i in range(s.rindex(" ") + 1, len(s)) if len(s) - s.rindex(" ") > 5}
+    asked = spark.createDataFrame([("1", "street", t) for t in [*typed, "rue inconnue"]], register.schema)
+    found = {r.name: r for r in match_names(asked, register).collect()}
+    assert {t: found[t].found for t in typed} == typed
+    assert min(found[t].score for t in typed) >= 0.7
+    assert "rue inconnue" not in found or found["rue inconnue"].score < 0.7
+
+
+def test_rare_trigrams_find_every_name_with_enough_in_common(spark):
+    """Random names; a plain comparison of all pairs tells which ones share two fifths of the weight."""
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choice(["ba", "ko", "li", "mu", "re"]) for _ in range(rng.randint(1, 4)))
+    names = sorted({" ".join(word() for _ in range(rng.randint(1, 3))) for _ in range(150)})
+    asked, register = names[::3], names[1::3] + names[2::3]
+    table = lambda rows: spark.createDataFrame([("1", "street", n) for n in rows], "postcode STRING, level STRING, name STRING")
+    grams = {r.name: set(r.grams) for r in table(names).select("name", trigrams(F.col("name")).alias("grams")).collect()}
+    weight = lambda g: math.log(1 + len(register) / max(1, sum(g in grams[n] for n in register)))
+    total = lambda gs: sum(map(weight, gs))
+    partners = {a for a in asked if any(total(grams[a] & grams[n]) >= 0.4 * total(grams[a]) for n in register)}
+    assert partners <= {r.name for r in match_names(table(asked), table(register)).collect()}
