@@ -44,9 +44,13 @@ def _weighted_words(names: DataFrame, words: DataFrame, n_names: Column) -> Data
 
 
 def likeness(a: str, b: str) -> Column:
-    """How much of each name's weight the other one's words cover, the smaller of both; one wrong letter costs a little."""
+    """How much of each name's weight the other one's words cover, the smaller of both.
+
+    One wrong letter costs a little. Words that differ in more than half of their letters don't cover each other.
+    """
     def covered(x: str, y: str) -> str:
-        best = f"array_max(transform({y}, v -> 1 - levenshtein(w.word, v.word) / greatest(length(w.word), length(v.word))))"
+        alike = "1 - levenshtein(w.word, v.word) / greatest(length(w.word), length(v.word))"
+        best = f"array_max(transform({y}, v -> if({alike} < 0.5, 0, {alike})))"
         total = f"aggregate({x}, 0D, (t, w) -> t + w.weight)"
         return f"aggregate(transform({x}, w -> w.weight * {best}), 0D, (t, v) -> t + v) / {total}"
 

@@ -1,10 +1,9 @@
 """Class graphs and coded criteria.
 
 A class graph is an edge table ``(child, parent)`` in which a class may
-have several parents.  Descendants of a root are found with a recursive
-query; a path never revisits a class, so a cycle cannot loop.  Each
-descendant is reported once, with its shortest path from the root (ties
-broken by the path text) and all of its parents inside the subtree.
+have several parents.  Descendants of a root are found level by level: only
+classes not seen before go on to the next level, so each class is expanded
+once however many paths lead to it, and a cycle ends by itself.
 """
 
 from __future__ import annotations
@@ -13,28 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poiweave.functions.text import layer_slug
+from poiweave.session import written
 
 
 def class_descendants(edges: DataFrame, labels: DataFrame, root: str) -> DataFrame:
-    """Descendants of ``root``: class, depth, path (root first), parents, labels (locale map)."""
+    """Descendants of ``root``: class, depth, path (root first), parents, labels (locale map).
+
+    Each class comes once, with its shortest path from the root (ties to the smaller path text) and all of its parents
+    inside the subtree.  There is one short job per level of the graph.
+    """
     spark = edges.sparkSession
-    walks = spark.sql(
-        """
-        WITH RECURSIVE walk(class, parent, depth, path) AS (
-          SELECT child, parent, 1, array(parent, child) FROM {edges} WHERE parent = {root}
-          UNION ALL
-          SELECT e.child, e.parent, w.depth + 1, concat(w.path, array(e.child))
-          FROM walk w JOIN {edges} e ON e.parent = w.class
-          WHERE NOT array_contains(w.path, e.child)
-        )
-        SELECT class, parent, depth, path FROM walk
-        """,
-        edges=edges.select("child", "parent").distinct(), root=root)
-    best = walks.groupBy("class").agg(
-        F.min_by(F.struct("depth", "path"), F.struct("depth", F.array_join("path", "/"))).alias("b"),
+    edges = written(edges.select("child", "parent").distinct(), "class_graph")
+    level = spark.createDataFrame([(root, 0, [root])], "class STRING, depth INT, path ARRAY<STRING>")
+    seen = level
+    while True:
+        reached = edges.join(level, edges["parent"] == level["class"]).select(
+            F.col("child").alias("class"), (F.col("depth") + 1).alias("depth"), F.concat("path", F.array("child")).alias("path"))
+        first = reached.groupBy("class").agg(F.min("depth").alias("depth"), F.min_by("path", F.array_join("path", "/")).alias("path"))
+        level = written(first.join(seen, "class", "left_anti"), "class_graph")
+        if level.isEmpty():
+            break
+        seen = seen.unionByName(level)
+    inside = edges.join(seen.select(F.col("class").alias("parent")), "parent").groupBy(F.col("child").alias("class")).agg(
         F.array_sort(F.collect_set("parent")).alias("parents"))
-    return best.join(labels, "class", "left").select(
-        "class", F.col("b.depth").alias("depth"), F.col("b.path").alias("path"), "parents", "labels")
+    return seen.where("depth > 0").join(inside, "class").join(labels, "class", "left").select(
+        "class", "depth", "path", "parents", "labels")
 
 
 def group_criteria(codes: DataFrame, thesaurus: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def group_criteria(codes: DataFrame, thesaurus: DataFrame) -> DataFrame:
     """
     segs = F.split(F.col("code"), r"\.")
     norm = F.when(F.col("code").startswith("0"), F.col("code")).otherwise(
-        F.array_join(F.slice(segs, 2, 64), "."))
+        F.array_join(F.slice(segs, 2, F.size(segs)), "."))
     c = codes.withColumn("code", norm).withColumn("_segs", F.split("code", r"\."))
     depth = F.when(F.size("_segs") >= 5, F.lit(4)).otherwise(F.lit(3))
     c = c.withColumn("group", F.array_join(F.slice("_segs", 1, depth), ".")).withColumn(

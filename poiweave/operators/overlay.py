@@ -8,7 +8,6 @@ Coordinates are rounded to nine decimals (a tenth of a millimetre), and gaps or
 
 from __future__ import annotations
 
-import uuid
 from collections import defaultdict
 
 import pandas as pd
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiweave.functions.geometry import GEOMETRY
-from poiweave.session import run_dir
+from poiweave.session import written
 
 DECIMALS = 9
 ON_EDGE = 1e-9
@@ -26,13 +25,6 @@ STRIP_EDGES = 32
 BOX = ["x0", "y0", "x1", "y1"]
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write df once below the shared work folder and read it back."""
-    path = f"{run_dir(df.sparkSession, name)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _size(level: Column) -> Column:
     return F.lit(SMALLEST_CELL) * F.pow(F.lit(2.0), level)
 

@@ -17,6 +17,7 @@ from pyspark.storagelevel import StorageLevel
 from poiweave.functions import geometry as G
 from poiweave.functions.text import is_blank, strip_ws, url_slug
 from poiweave.model import bag, rejects, to_features, vlist, vtext, vtexts
+from poiweave.operators.hierarchy import class_descendants, group_criteria
 from poiweave.session import run_dir
 from poiweave.sources import feed_pages as FP
 from poiweave.sources.gpx import assemble_tracks
@@ -100,7 +101,12 @@ def _sorted_texts(c: Column) -> Column:
 
 
 def agenda_events(records: DataFrame, as_of: str) -> DataFrame:
-    """Typed upcoming events: kept when some timing ends on or after ``as_of`` (first 10 characters)."""
+    """Typed upcoming events: kept when some timing ends on or after ``as_of`` (first 10 characters).
+
+    If an event was landed with different contents, its first occurrence counts.
+    """
+    records = records.groupBy(vget("record", "$.uid").alias("uid")).agg(
+        F.min_by("record_json", F.struct("page_no", "pos")).alias("record")).select(F.parse_json("record").alias("record"))
     r = F.col("record")
     ends = vget(r, "$.timings", "array<struct<begin: string, end: string>>")
     upcoming = F.exists(F.coalesce(ends, F.array()), lambda t: F.substring(t["end"], 1, 10) >= F.lit(as_of))
@@ -127,7 +133,7 @@ def agenda_events(records: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def agenda_event_layer(spark: SparkSession, root: str, as_of: str = "2025-06-01", out_dir: str | None = None,
+def agenda_event_layer(spark: SparkSession, root: str, as_of: str = "2023-01-08", out_dir: str | None = None,
                        feed: str = AGENDA_FEED, layer: str = "events") -> DataFrame:
     """Publish upcoming agenda events as the ``events`` layer; events without coordinates are rejected.
 
@@ -231,18 +237,24 @@ def trek_layer(spark: SparkSession, root: str, portal: int = 1, out_dir: str | N
         "layer", F.create_map(F.lit("fr-FR"), F.concat(F.lit("Randonnées "), F.col("layer"))).alias("name"),
         F.lit(None).cast("string").alias("attribution"), F.lit(False).alias("internal"))
     write_layers(feats, layers, out)
-    t.where("track_gap").select("id", "gpx", F.lit("track_far_from_point").alias("warning")) \
-        .write.mode("overwrite").parquet(f"{out}/warnings")
+    write_track_warnings(t, out)
     write_catalog(layers, f"{out}/catalog")
     t.unpersist()
     # The published rows as typed columns (recomputed from the landed pages).
     return trek_rows(spark, root, portal)
 
 
-def attach_track_rows(spark: SparkSession, root: str, portal: int = 1) -> DataFrame:
-    """Geometry of each trek after attaching its landed trace."""
+def write_track_warnings(treks_: DataFrame, out: str) -> None:
+    """One warning for each trek whose trace lies far from its departure point."""
+    treks_.where("track_gap").select("id", "gpx", F.lit("track_far_from_point").alias("warning")) \
+        .write.mode("overwrite").parquet(f"{out}/warnings")
+
+
+def attach_track_rows(spark: SparkSession, root: str, portal: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Geometry of each trek after attaching its landed trace; treks far from their trace are written as ``warnings``."""
     t = treks(_records_of(spark, root, F.col("feed") == TREK_FEED), portal)
     t = attach_tracks(t.withColumn("geometry", G.point(F.col("lon"), F.col("lat"))), landed_tracks(spark, root))
+    write_track_warnings(t, f"{out_dir or run_dir(spark, 'published')}/tracks")
     g = F.col("geometry")
     return t.select("id", g["type"].alias("geometry_type"), F.size(g["parts"]).cast("int").alias("n_parts"),
                     G.n_positions(g).cast("int").alias("n_points"))
@@ -430,7 +442,6 @@ def pivot_award_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def group_criteria_rows(spark: SparkSession, root: str) -> DataFrame:
     """Classification and rating labels of the playlist records grouped into slugged native keys."""
-    from poiweave.operators.hierarchy import group_criteria
 
     recs = _records_of(spark, root, F.col("feed").startswith("tourism-system/playlist-"))
     r = F.col("record")
@@ -444,12 +455,8 @@ def group_criteria_rows(spark: SparkSession, root: str) -> DataFrame:
     return group_criteria(rows, flatten_hierarchy_rows(spark, root))
 
 
-def class_descendant_rows(spark: SparkSession, root: str, top: str = "06") -> DataFrame:
-    """Descendants of one class of the code thesaurus, read as a class graph."""
-    from poiweave.operators.hierarchy import class_descendants
-
-    t = flatten_hierarchy_rows(spark, root)
-    edges = t.where(F.col("parent").isNotNull()).select(F.col("code").alias("child"), "parent")
-    labels = t.select(F.col("code").alias("class"),
-                      F.map_from_entries(F.array(F.struct(F.lit("fr-FR"), F.col("label")))).alias("labels"))
-    return class_descendants(edges, labels, top)
+def class_descendant_rows(spark: SparkSession, root: str, top: str = "PointOfInterest") -> DataFrame:
+    """All classes below one class of the landed class graph, with their paths and labels."""
+    graph = read_table(spark, root, "class_graph")
+    edges = graph.select(F.col("class_id").alias("child"), F.explode("parent_ids").alias("parent"))
+    return class_descendants(edges, graph.select(F.col("class_id").alias("class"), "labels"), top)

@@ -22,10 +22,15 @@ def _osm_features(spark: SparkSession, root: str) -> DataFrame:
     return feats.checkpoint(eager=True)
 
 
+def attribute_findings(features: DataFrame, rules: DataFrame) -> DataFrame:
+    """Findings of both bags."""
+    return check_attributes(features, rules).unionByName(check_attributes(features, rules, "natives"))
+
+
 def check_attribute_rows(spark: SparkSession, root: str) -> DataFrame:
     """Findings of the OSM job's features against the rules declared in the catalog sidecars."""
     rules = C.schema_rules(read_table(spark, root, "layer_sidecars"))
-    return check_attributes(_osm_features(spark, root), rules)
+    return attribute_findings(_osm_features(spark, root), rules)
 
 
 def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, strict: bool = True) -> DataFrame:
@@ -45,7 +50,7 @@ def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, str
     status = geometry_status(F.col("geometry"))
     geo = trimmed.withColumn("_geo", status)
     rules = C.schema_rules(sidecars)
-    findings = check_attributes(geo.where(F.col("_geo") == "ok").drop("_geo"), rules)
+    findings = attribute_findings(geo.where(F.col("_geo") == "ok").drop("_geo"), rules)
     findings.write.mode("overwrite").parquet(f"{out}/findings")
     findings = spark.read.parquet(f"{out}/findings")
     repaired = (F.col("problem") == "not_in_enum") & F.regexp(F.col("path"), F.lit(r"^[^.]+([.]\[\])?$"))
@@ -54,6 +59,7 @@ def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, str
     refused_geo = geo.where(F.col("_geo") != "ok").select(
         "layer", "id", F.concat(F.col("_geo"), F.lit("_geometry")).alias("reason"))
     kept = drop_invalid_values(geo.where(F.col("_geo") == "ok").drop("_geo"), findings)
+    kept = drop_invalid_values(kept, findings, "natives")
     if strict:
         refused_attr = kept.join(errors, ["layer", "id"], "left_semi").select("layer", "id",
                                                                              F.lit("invalid_attributes").alias("reason"))

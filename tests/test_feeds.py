@@ -5,11 +5,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from poiweave.plans import feeds
-from poiweave.sources.tables import read_table
-from poiweave.streaming.landing import start_landing
+from poiweave.sources.tables import SCHEMAS, read_table
+from poiweave.streaming.landing import land_batch, landed_records, start_landing
 
 ENVELOPES = {"apidae/": "objetsTouristiques", "openagenda/": "events", "geotrek/": "results",
              "tourism-system/playlist-": "data"}
@@ -93,16 +92,30 @@ def test_audit_counts_distinct_records(spark, data_root, scale, tmp_path):
 
 def test_stream_lands_each_record_once(spark, data_root, tmp_path):
     root = f"{data_root}/sf0.1"
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    for _ in range(2):  # a restart must not land anything twice
-        q = start_landing(spark, root, out, ckpt, files="feed_pages.parquet", available_now=True)
+    out = str(tmp_path / "out")
+    for checkpoint in ("one", "one", "two"):  # neither a restart nor a new checkpoint may land anything twice
+        q = start_landing(spark, root, out, str(tmp_path / checkpoint), files="feed_pages.parquet", available_now=True)
         q.awaitTermination()
-    landed = spark.read.parquet(out)
+    landed = landed_records(spark, out)
     assert landed.count() == landed.select("feed", "digest").distinct().count()
     batch = feeds.feed_page_ingest(spark, root, out_dir=str(tmp_path / "batch"))
     assert landed.select("feed", "record_json").distinct().count() == batch.count()
 
 
+def test_late_pages_land_and_repeated_batches_replace_themselves(spark, tmp_path):
+    # Made-up agenda pages: the second one arrives a year later with an older fetch time, repeating one event.
+    import datetime as dt
+    page = lambda number, year, *uids: ("openagenda/a", number, f"u{number}", 200, dt.datetime(year, 1, 1),
+                                        json.dumps({"total": 3, "events": [{"uid": u} for u in uids]}))
+    table = lambda *rows: spark.createDataFrame(rows, SCHEMAS["feed_pages"])
+    out = str(tmp_path)
+    land_batch(table(page(0, 2024, 1, 2)), out, "a-0")
+    for _ in range(2):
+        land_batch(table(page(1, 2020, 2, 3), page(0, 2025, 9)), out, "a-1")
+    landed = sorted((r.page_no, r.pos, r.record_json) for r in landed_records(spark, out).collect())
+    assert landed == [(0, 0, '{"uid":1}'), (0, 1, '{"uid":2}'), (1, 1, '{"uid":3}')]
+
+
 def test_treks_first_occurrence_and_difficulty(spark, tmp_path):
     # Made-up landed pages: one trek page fetched twice, a trek republished with other content.
     page = {"count": 3, "next": None, "results": [

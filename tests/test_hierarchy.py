@@ -18,6 +18,15 @@ def test_descendants_with_several_parents_and_a_cycle(spark):
     assert got["G"].path == ["A", "B", "D", "E", "F", "G"]
 
 
+def test_graph_with_millions_of_paths(spark):
+    # Made-up graph of 22 levels with two classes each, both below both of the level before: 2^21 paths lead to the last.
+    edges = [(f"{i}{c}", f"{i - 1}{p}" if i else "top") for i in range(22) for c in "ab" for p in ("ab" if i else "a")]
+    labels = spark.createDataFrame([], "class STRING, labels MAP<STRING,STRING>")
+    found = {r["class"]: r for r in class_descendants(spark.createDataFrame(edges, "child STRING, parent STRING"), labels, "top").collect()}
+    assert len(found) == 44 and found["21b"].depth == 22 and found["21b"].parents == ["20a", "20b"]
+    assert found["21b"].path == ["top", *(f"{i}a" for i in range(21)), "21b"]
+
+
 def test_criteria_grouped_by_parent_code(spark):
     # Made-up thesaurus and coded labels.
     thes = spark.createDataFrame(
