@@ -16,7 +16,7 @@ from poiweave.operators.attributes import derive_attributes, project_natives, ro
 from poiweave.operators.conflate import conflate_features, ranked
 from poiweave.plans import osm, syndication
 from poiweave.session import run_dir, work_dir
-from poiweave.sources.layers import read_layers, write_catalog, write_layers
+from poiweave.sources.layers import published_manifest, read_layers, write_catalog, write_layers
 from poiweave.sources.tables import read_table
 
 
@@ -70,7 +70,7 @@ def conflate_published_layers(spark: SparkSession, root: str, out_dir: str | Non
     write_catalog(layers, f"{out}/catalog")
     merged.where(F.col("members") > 1).groupBy("layer").agg(F.count(F.lit(1)).alias("merged")) \
         .write.mode("overwrite").parquet(f"{out}/merged_counts")
-    counts = spark.read.parquet(f"{out}/manifest").select("layer", "n_features")
+    counts = published_manifest(spark, out).select("layer", "n_features")
     merged_counts = spark.read.parquet(f"{out}/merged_counts")
     return counts.join(merged_counts, "layer", "left").select(
         "layer", "n_features", F.coalesce("merged", F.lit(0)).alias("merged"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from poiweave.functions import geometry as G
-from poiweave.model import FEATURE_SCHEMA, rejects, to_features, vlist, vnum, vtext, vtexts
+from poiweave.model import rejects, to_features, vlist, vnum, vtext, vtexts
 from poiweave.operators import osm_tags as T
 from poiweave.operators.attributes import exclude_rows, filter_by_values, select_layers, trim_map
 from poiweave.operators.dissolve import dissolve
@@ -28,7 +28,7 @@ from poiweave.operators.taxonomy import (
     taxonomy_translations,
 )
 from poiweave.session import run_dir, work_dir
-from poiweave.sources.layers import write_catalog, write_layers
+from poiweave.sources.layers import published_data, write_catalog, write_layers
 from poiweave.sources.osm import osm_features
 from poiweave.sources.tables import read_table
 
@@ -364,7 +364,7 @@ def osm_poi_layers(spark: SparkSession, root: str, out_dir: str | None = None, j
     write_catalog(layers, f"{out}/catalog", rules=taxonomy_rules(leaves),
                   translations=taxonomy_translations(ontology), selectors=selector_table(leaves))
     checked.unpersist()
-    back = spark.read.schema(FEATURE_SCHEMA).parquet(f"{out}/data")
+    back = published_data(spark, out)
     return back.select("layer", "id", "updated_at", F.col("geometry.type").alias("geometry_type"),
                        F.size("tags").cast("int").alias("n_tags"))
 

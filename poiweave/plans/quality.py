@@ -11,7 +11,7 @@ from poiweave.operators.quality import dangling_refs, geometry_status
 from poiweave.operators.validate import check_attributes, drop_invalid_values
 from poiweave.plans import osm
 from poiweave.session import run_dir, work_dir
-from poiweave.sources.layers import write_catalog, write_layers
+from poiweave.sources.layers import published_data, write_catalog, write_layers
 from poiweave.sources.tables import read_table
 
 
@@ -74,7 +74,7 @@ def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, str
     manifest = write_layers(kept, declared, out)
     refused.write.mode("overwrite").parquet(f"{out}/rejects")
     write_catalog(declared, f"{out}/catalog", rules=C.merge_rules(rules))
-    published = spark.read.parquet(f"{out}/data")
+    published = published_data(spark, out)
     dangling_refs(published.select("id"), published.where(F.col("refs").isNotNull()).select("id", "refs")) \
         .write.mode("overwrite").parquet(f"{out}/dangling_refs")
     back = spark.read.parquet(f"{out}/rejects").groupBy("layer", F.col("reason").alias("status")).agg(

@@ -24,7 +24,7 @@ from poiweave.operators.quality import geometry_status
 from poiweave.operators.validate import check_attributes
 from poiweave.plans import catalog, feeds, osm, syndication, tourism, transit
 from poiweave.session import run_dir, work_dir
-from poiweave.sources.layers import read_layers, write_layers
+from poiweave.sources.layers import published_manifest, read_layers, write_layers
 from poiweave.sources.tables import read_table
 
 
@@ -152,7 +152,7 @@ def partial_layer_refresh(spark: SparkSession, root: str, out_dir: str | None =
     base = out_dir or run_dir(spark, "published")
     osm.osm_poi_layers(spark, root, out_dir=base)
     refresh_osm_layers(spark, root, f"{base}/osm", prefixes=["hosting-"])
-    return spark.read.parquet(f"{base}/osm/manifest").select("layer", "n_features")
+    return published_manifest(spark, f"{base}/osm").select("layer", "n_features")
 
 
 # ---------------------------------------------------------------- enrichment cache

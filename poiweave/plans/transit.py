@@ -15,7 +15,7 @@ from poiweave.operators.transit import (
     stop_features,
 )
 from poiweave.session import run_dir
-from poiweave.sources.layers import layer_manifest, write_catalog, write_layers
+from poiweave.sources.layers import published_data, write_catalog, write_layers
 from poiweave.sources.tables import read_table
 
 GTFS_TABLES = ("gtfs_routes", "gtfs_trips", "gtfs_stop_times", "gtfs_stops", "gtfs_shapes")
@@ -80,7 +80,7 @@ def gtfs_transit_layers(spark: SparkSession, root: str, out_dir: str | None = No
     write_layers(features, layers, out)
     refused.write.mode("overwrite").parquet(f"{out}/rejects")
     write_catalog(layers, f"{out}/catalog")
-    published = spark.read.parquet(f"{out}/data")
+    published = published_data(spark, out)
     return published.select(
         "layer", "id", "updated_at",
         F.col("geometry.type").alias("geometry_type"),
@@ -100,11 +100,14 @@ def transit_dangling_refs(spark: SparkSession, root: str) -> DataFrame:
     return dangling_refs(features.select("id"), routes)
 
 
-def transit_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The layer manifest of the transit job against the declared catalog sidecars."""
+def transit_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the transit job into the layers that the catalog sidecars declare and return the run's manifest.
+
+    A layer without a declaration fails the run: its manifest shows the layer, but what was published before stays.
+    """
     features, _, _ = transit_features(spark, root)
     declared = read_table(spark, root, "layer_sidecars").select("layer", "internal")
-    return layer_manifest(features, declared)
+    return write_layers(features, declared, f"{out_dir or run_dir(spark, 'published')}/declared", strict=False)
 
 
 # Check SQL (DuckDB dialect) of the typed route rows, used by the tests.

@@ -11,6 +11,7 @@ from poiweave.functions import geometry as G
 from poiweave.operators.quality import geometry_status
 from poiweave.operators.spatial import within_metres
 from poiweave.plans import feeds, osm, published
+from poiweave.sources.layers import published_data
 from poiweave.sources.tables import read_table
 
 
@@ -73,9 +74,9 @@ def test_revalidation_matches_a_plain_reading(spark, sf01, tmp_path):
     assert {r.feature_no: (r.removed, r.wrong_type) for r in found} == expected
     assert any(r.removed for r in found) and any(not r.published for r in found)
     out = f"{tmp_path}/revalidated"
-    assert spark.read.parquet(f"{out}/data").count() == sum(r.published for r in found)
+    assert published_data(spark, out).count() == sum(r.published for r in found)
     assert spark.read.parquet(f"{out}/rejects").count() == sum(not r.published for r in found)
-    cuisines = spark.read.parquet(f"{out}/data").select(F.explode(F.try_variant_get(
+    cuisines = published_data(spark, out).select(F.explode(F.try_variant_get(
         F.col("tags")["cuisine"], "$", "array<string>")).alias("c")).distinct().collect()
     assert {r.c for r in cuisines} <= enums["tags", "cuisine"]
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from poiweave.plans import refresh
+from poiweave.plans import osm, refresh
+from poiweave.sources.layers import published_manifest
 
 
 def test_cache_reuses_fresh_entries_and_recomputes_stale_ones(spark, sf001, tmp_path):
@@ -29,19 +30,12 @@ def test_full_refresh_switches_the_pointer(spark, sf001, tmp_path):
 
 
 def test_partial_refresh_leaves_other_layers_alone(spark, sf001, tmp_path):
-    import os
-
-    from poiweave.plans import osm
-
-    base = str(tmp_path)
-    osm.osm_poi_layers(spark, sf001, out_dir=base)
-    data = os.path.join(base, "osm", "data", "visibility=public")
-    before = {d: sorted(os.listdir(os.path.join(data, d))) for d in os.listdir(data)}
-    counts = {r.layer: r.n_features for r in spark.read.parquet(f"{base}/osm/manifest").collect()}
-    refreshed = refresh.refresh_osm_layers(spark, sf001, f"{base}/osm", prefixes=["hosting-"]).collect()
-    assert {r.layer for r in refreshed} == {l for l in counts if l.startswith("hosting-")}
-    after = {d: sorted(os.listdir(os.path.join(data, d))) for d in os.listdir(data)}
-    for d, files in before.items():
-        if not d.startswith("layer_file=hosting-"):
-            assert after[d] == files, d
-    assert {r.layer: r.n_features for r in spark.read.parquet(f"{base}/osm/manifest").collect()} == counts
+    path = f"{tmp_path}/osm"
+    osm.osm_poi_layers(spark, sf001, out_dir=str(tmp_path))
+    state = lambda: {r.layer: (r.n_features, r.run) for r in published_manifest(spark, path).collect()}
+    before = state()
+    refreshed = {r.layer for r in refresh.refresh_osm_layers(spark, sf001, path, prefixes=["hosting-"]).collect()}
+    assert refreshed == {name for name in before if name.startswith("hosting-")}
+    after = state()
+    assert {name: n for name, (n, _) in before.items()} == {name: n for name, (n, _) in after.items()}
+    assert {name for name in before if after[name][1] != before[name][1]} == refreshed
