@@ -24,6 +24,7 @@ MIN_PERCENT = 75
 COLLECTION = 24
 ROWS_PER_HALF = 4
 BLOCK_SHINGLES = 100_000
+BLOCK_TEXTS = 2_000
 BITMAP_BITS = 1 << 26
 _BLOCK = 1024
 
@@ -120,16 +121,18 @@ def _stars(classes: DataFrame, collection: int) -> DataFrame:
     An entry that no other text has can't be part of a shared key. Dropping those first leaves keys only for texts
     that have near copies or long common passages. The centre is the text with the most shared entries.
     """
-    halves = classes.select("node", F.posexplode("halves").alias("at", "half"))
+    # Dealt out by entry once, for counting and for filtering.
+    halves = classes.select("node", F.posexplode("halves").alias("at", "half")).repartition("half")
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    own = (
+    own = staged(
         halves.join(shared, "half", "left_semi")
         .groupBy("node")
         .agg(
             F.collect_list(F.when(F.col("at") < collection, F.col("half"))).alias("firsts"),
             F.collect_list(F.when(F.col("at") >= collection, F.col("half"))).alias("seconds"),
         )
-        .withColumn("weight", F.size("firsts") + F.size("seconds"))
+        .withColumn("weight", F.size("firsts") + F.size("seconds")),
+        "near_duplicates",
     )
     members = (
         own.select("node", "weight", "seconds", F.explode("firsts").alias("first"))
@@ -147,6 +150,8 @@ def _stars(classes: DataFrame, collection: int) -> DataFrame:
 
 def _confirmed(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare every text with its centres on the full sets."""
+    # Both joins find the sets dealt out by their node.
+    sets = sets.repartition("node")
     centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("inner"))
     both = (F.size("inner") + F.size("shingles")).cast("long")
     common = F.size(F.array_intersect("inner", "shingles")).cast("long")
@@ -207,23 +212,27 @@ def _block_comparer(percent: int) -> Callable:
 def _rest(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between texts of one centre where the centre itself is no link: each such text against all others.
 
-    Large clusters are cut into blocks of about equal content. Every pair of blocks is one group of its own, so no
+    Large clusters are cut into blocks of bounded content and number of texts. Every pair of blocks is one group of its own, so no
     task holds a whole cluster.
     """
     clusters = (
         compared.groupBy("centre")
         .agg(F.count("*").alias("n"), F.bool_and("linked").alias("settled"), F.sum("size").alias("content"))
         .where("n > 1 AND NOT settled")
-        .select("centre", F.ceil(F.col("content") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .select("centre", F.ceil(F.greatest(F.col("content") / BLOCK_SHINGLES, F.col("n") / BLOCK_TEXTS)).cast("int").alias("blocks"))
+    )
+    members = compared.join(clusters, "centre").select(
+        "centre", "node", "linked", F.expr("int(pmod(xxhash64(node), blocks))").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     )
-    members = compared.join(clusters, "centre").withColumn("own", F.expr("int(pmod(xxhash64(node), blocks))"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = members.where("NOT linked").select("centre", "node", F.col("own").alias("row"), every.alias("column"),
-                                              F.lit(True).alias("open"))
-    right = members.select("centre", "node", every.alias("row"), F.col("own").alias("column"),
-                           F.lit(False).alias("open"))
+    # Block pair (row, column) meets the open texts of its row with all texts of its column. Where both are the same
+    # block, each text comes once.
+    columns = members.select("centre", "node", F.col("other").alias("row"), F.col("own").alias("column"),
+                             (~F.col("linked") & (F.col("own") == F.col("other"))).alias("open"))
+    rows = members.where("NOT linked AND own <> other").select(
+        "centre", "node", F.col("own").alias("row"), F.col("other").alias("column"), F.lit(True).alias("open"))
     return (
-        left.union(right)
+        columns.union(rows)
         .join(sets, "node")
         .groupBy("centre", "row", "column")
         .applyInArrow(_block_comparer(percent), "centre LONG, node LONG")
@@ -270,7 +279,8 @@ def near_duplicates(
     some = texts.where("doc_id IS NOT NULL").withColumn("bit", _bit("doc_id")).mapInArrow(
         reader, "node LONG, shingles ARRAY<LONG>"
     )
-    sets = staged(some.join(wanted.withColumnRenamed("doc_id", "node"), "node", "left_semi"), "near_duplicates")
+    # The few other sets that the bitmap lets through meet no candidate below.
+    sets = staged(some, "near_duplicates")
     compared = staged(_confirmed(stars, sets, percent), "near_duplicates")
     links = compared.where("linked").select("centre", "node").union(_rest(compared, sets, percent))
     groups = (
@@ -299,9 +309,9 @@ def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
         "near_duplicates",
     )
     same = documents["doc_id"].cast("long")
-    left = documents.join(ids.where("NOT kept"), same == F.col("judged"), "left_anti")
+    left = documents.join(ids.where("NOT kept"), same == ids["judged"], "left_anti")
     repeated = ids.where("kept").select("judged")
     if repeated.isEmpty():
         return left
-    once = left.join(repeated, same == F.col("judged"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, same == F.col("judged"), "left_anti").union(once)
+    once = left.join(repeated, same == repeated["judged"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same == repeated["judged"], "left_anti").union(once)
