@@ -6,8 +6,6 @@ each point meets only the areas or addresses of its own neighbourhood.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,8 +114,6 @@ def within_metres(a: DataFrame, b: DataFrame, metres: float, on: tuple[str, ...]
     return pairs.where(F.col("distance_m") <= metres)
 
 
-# Metres per degree of latitude on the sphere used for distances.
-METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180.0
 # Search radii tried in turn, as fractions of the largest one.
 NEAREST_LEVELS = (1 / 16, 1 / 4, 1.0)
 
@@ -126,35 +122,19 @@ def nearest_within(points: DataFrame, targets: DataFrame, max_m: float, point_ke
                    target_id: str = "addr_id", levels: tuple[float, ...] = NEAREST_LEVELS) -> DataFrame:
     """For each point, the nearest target within ``max_m`` metres (ties to the smallest id).
 
-    An adaptive grid keeps the work local: a point first meets only the
-    targets of small cells around it (radius ``max_m * levels[0]``); only
-    points with nothing that close move on to the next, wider radius.  At
-    each radius ``r`` the cells probed cover every target within ``r``
-    (one cell of latitude each way, and as many cells of longitude as the
-    point's latitude needs), so a point with a candidate within ``r`` has
-    its exact answer.  Dense areas therefore never pair a point with a
-    whole town's addresses.  Returns the key columns, ``target_id`` and
-    ``distance_m``.
+    The search starts with a small radius (``max_m * levels[0]``), and only
+    points with nothing that close move on to the next, wider one.  Dense
+    areas therefore never pair a point with a whole town's addresses.  It
+    holds near the poles and across the 180th meridian.  Returns the key
+    columns, ``target_id`` and ``distance_m``.
     """
-    pending = points.select(*point_key, F.col("lon").alias("plon"), F.col("lat").alias("plat"))
+    pending = points.select(*point_key, "lon", "lat")
+    places = targets.select(target_id, "lon", "lat")
     found = []
-    for i, frac in enumerate(levels):
-        r = max_m * frac
-        cell = r / METRES_PER_DEGREE
-        t = targets.select(target_id, "lon", "lat").withColumn("cx", _cell(F.col("lon"), cell)).withColumn(
-            "cy", _cell(F.col("lat"), cell))
-        reach = F.ceil(F.lit(1.0) / F.greatest(
-            F.cos(F.radians(F.abs("plat")) + F.lit(r / EARTH_RADIUS_M)), F.lit(1e-6))).cast("int")
-        p = pending.withColumn("px", _cell(F.col("plon"), cell)).withColumn("py", _cell(F.col("plat"), cell))
-        p = p.withColumn("dx", F.explode(F.sequence(-reach, reach))).withColumn(
-            "dy", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-        p = p.select(*point_key, "plon", "plat", (F.col("px") + F.col("dx")).alias("cx"),
-                     (F.col("py") + F.col("dy")).alias("cy"))
-        j = p.join(t, ["cx", "cy"]).withColumn(
-            "distance_m", haversine_m(F.col("plon"), F.col("plat"), F.col("lon"), F.col("lat")))
-        best = j.where(F.col("distance_m") <= r).groupBy(*point_key).agg(
-            F.min(F.struct("distance_m", target_id)).alias("b"))
-        best = best.select(*point_key, F.col(f"b.{target_id}").alias(target_id), F.col("b.distance_m").alias("distance_m"))
+    for i, share in enumerate(levels):
+        near = within_metres(pending.select(F.struct(*point_key).alias("key"), "lon", "lat"), places, max_m * share)
+        best = near.groupBy("a.key").agg(F.min(F.struct("distance_m", f"b.{target_id}")).alias("best")).select(
+            "key.*", f"best.{target_id}", "best.distance_m")
         if i < len(levels) - 1:
             # One row per resolved point, written to the shared checkpoint folder: the next radius
             # reads it instead of recomputing this level's join.

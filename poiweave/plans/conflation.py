@@ -15,6 +15,7 @@ from poiweave.functions.text import layer_slug
 from poiweave.operators.attributes import derive_attributes, project_natives, route_layers
 from poiweave.operators.conflate import conflate_features, ranked
 from poiweave.plans import osm, syndication
+from poiweave.plans.published import published_features, registry_key
 from poiweave.session import run_dir, work_dir
 from poiweave.sources.layers import published_manifest, read_layers, write_catalog, write_layers
 from poiweave.sources.tables import read_table
@@ -61,7 +62,9 @@ def conflate_published_layers(spark: SparkSession, root: str, out_dir: str | Non
     syndication.syndication_layers(spark, root, out_dir=base)
     first = read_layers(spark, f"{base}/osm")
     second = read_layers(spark, f"{base}/syndication")
-    merged = conflate_features(ranked([first, second]), name_postcode_key(F.col("tags")))
+    # Places of different layers stay apart, even with the same name and postcode.
+    key = name_postcode_key(F.col("tags"))
+    merged = conflate_features(ranked([first, second]), F.when(key.isNotNull(), F.concat_ws("|", "layer", key)))
     layers = merged.select("layer").distinct().select(
         "layer", F.create_map(F.lit("fr-FR"), F.col("layer")).alias("name"),
         F.lit(None).cast("string").alias("attribution"), F.lit(False).alias("internal"))
@@ -77,13 +80,12 @@ def conflate_published_layers(spark: SparkSession, root: str, out_dir: str | Non
 
 
 def derive_attribute_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Syndication features with derived attributes: a copied reference, a joined label, a computed flag."""
-    feats, _, _ = syndication.map_records(read_table(spark, root, "tour_records"))
+    """Published features with derived attributes: a copied reference, a computed flag, and natives taken from the tags."""
     d = derive_attributes(
-        feats,
+        published_features(spark, root),
         tags={"ref:source": "ref", "has_phone": F.when(F.col("tags")["phone"].isNotNull(), F.lit("yes"))},
-        natives={"layer_label": F.col("layer").cast("variant")},
-        exclude={"tags": ["facebook"]},
+        natives={"layer_label": F.col("layer").cast("variant"), "registry": registry_key(F.col("tags")).cast("variant")},
+        exclude={"tags": ["cuisine"]},
     )
     return d.select("layer", "id", F.to_json("tags").alias("tags_json"), F.to_json("natives").alias("natives_json"))
 

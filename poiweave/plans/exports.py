@@ -184,6 +184,7 @@ PARTS = {
     "cdt87": {"contacts": ["MoyensDeComs"], "photos": ["Photoss"], "addresses": ["AdresseCompletes"],
               "periods": ["PeriodeOuvertures"], "rating": "ClassementPrefectoral.ThesLibelle",
               "services": "PrestationsConfortss", "cuisines": "ClassificationTypeCuisines",
+              "events": "ClassificationCategoriesFMAs",
               "routes": "LocomotionTempDifficultes", "files": "Fichierss"},
 }
 # Lists and their fields that may hold a description; the first one present counts.
@@ -226,6 +227,46 @@ DIFFICULTIES = FD.DIFFICULTIES | {"Moyen": "normal"}
 GUIDES = {"en-US": "FichePDFGB.Url", "fr-FR": "FichePDFFR.Url", "es-ES": "FichePDFES.Url"}
 ITINERARIES, RESTAURANTS = "Itinéraires touristiques", "Restauration"
 EVENTS = "Fêtes et manifestations"
+HOTELS = ["Hôtel", "Hôtels"]
+# Object types whose rating counts as stars.
+RATED = ["Campings", "Hébergements locatifs (meublés et chambres d'hôtes)", *HOTELS, "Résidences", "Villages Vacances"]
+# Event categories of the exports and the event types they stand for.
+EVENT_TYPES = {
+    "Brocante": "BricABrac",
+    "Foire ou salon": "FairOrShow",
+    "Marché": "Market",
+    "Portes ouvertes": "OpenDay",
+    "Vide greniers Braderie": "GarageSale",
+    "Atelier/Stage": "TrainingWorkshop",
+    "Conférence / Colloque": "Congress",
+    "Animations locales": "LocalAnimation",
+    "Carnaval": "Carnival",
+    "Défilé Cortège Parade": "Parade",
+    "Évènement religieux": "ReligiousEvent",
+    "Loisir culturel": "CulturalEvent",
+    "Commémoration": "Commemoration",
+    "Concert": "Concert",
+    "Conférence": "Conference",
+    "Animation Jeune Public": "ChildrensEvent",
+    "Exposition": "Exhibition",
+    "Festival": "Festival",
+    "Opéra": "Opera",
+    "Théâtre": "TheaterEvent",
+    "Projection / Retransmission": "ScreeningEvent",
+    "Récital": "Recital",
+    "Spectacle": "ShowEvent",
+    "Loisir sportif": "SportsEvent",
+    "Compétition sportive": "SportsCompetition",
+    "Rallye": "Rally",
+    "Loisir nature": "Rambling",
+    "Animation patrimoine": "Other",
+    "Dégustations / Repas": "Other",
+    "Divertissement": "Other",
+    "Fête de ville, village, quartier": "Other",
+    "Meeting": "Other",
+    "Visite": "Other",
+    "Rendez-vous numérique": "Other",
+}
 
 
 def trace_paths(trace: Column) -> Column:
@@ -357,7 +398,7 @@ def nested_features(records: DataFrame, export: str) -> DataFrame:
         "addr": vtexts(F.create_map(F.lit("street"), street, F.lit("postcode"), address["CodePostal"],
                                     F.lit("city"), address["Commune"])),
         "image": vlist(F.transform("photos", lambda p: p["Photo"]["Url"])),
-        "stars": vtext(stars),
+        "stars": vtext(F.when(field("ObjectTypeName").isin(RATED), stars)),
         "route": F.col("route"),
         "cuisine": F.when(is_restaurant, vlist(cuisines["cuisine"])),
         "diet:vegetarian": F.when(is_restaurant, vtext(F.get(cuisines["diet:vegetarian"], 0))),
@@ -365,7 +406,11 @@ def nested_features(records: DataFrame, export: str) -> DataFrame:
         "start_date": vtext(F.when(F.col("is_event"), F.col("hours.start_date"))),
         "end_date": vtext(F.when(F.col("is_event"), F.col("hours.end_date"))),
     }
+    if "events" in parts:
+        types = F.transform(_values(parts["events"], "ThesLibelle"), lambda v: FD.recode(v, EVENT_TYPES)[0])
+        tags["event"] = F.when(F.col("is_event"), vlist(F.array_distinct(F.filter(types, lambda t: t.isNotNull()))))
     if export != "cdt66":
+        tags["tourism"] = vtext(F.when(field("ObjectTypeName").isin(HOTELS), "hotel"))
         tags["opening_hours"] = vtext(F.col("hours.opening_hours"))
     return to_features(staged, layer=F.lit(export), id=field("SyndicObjectID"), updated_at=field("Updated"),
                        geometry=F.coalesce("trace", _point("GmapLongitude", "GmapLatitude")), tags=bag(tags),

@@ -198,6 +198,16 @@ def html_breaks(c: Column) -> Column:
     return F.regexp_replace(c, "\r?\n", "<br />\n")
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """One row per record id: the latest ``Updated`` as an instant, then the greatest text.
+
+    A record is judged by its latest version alone.  If that one is refused, an older one doesn't take its place.
+    """
+    at = F.coalesce(F.try_to_timestamp(F.col("Updated")), F.to_timestamp(F.lit("1970-01-01")))
+    best = records.groupBy("SyndicObjectID").agg(F.max_by(F.struct(*records.columns), F.struct(at, F.col("Updated"))).alias("b"))
+    return best.select("b.*")
+
+
 def map_records(records: DataFrame, photo_base_url: str = "https://media.example.org/",
                 variant: str = "sirtaqui") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(features, steps, rejects) of a flat syndication export.
@@ -208,7 +218,7 @@ def map_records(records: DataFrame, photo_base_url: str = "https://media.example
     photo.  Republished records keep their latest version.
     """
     c = F.col
-    df = coordinates(records)
+    df = coordinates(latest_records(records))
     checks = admission_checks()
     if variant == "cdt50":
         checks = [x for x in checks if x[0] != "filtered_out"]
@@ -267,7 +277,6 @@ def map_records(records: DataFrame, photo_base_url: str = "https://media.example
     feats = to_features(a, layer=layer, id=c("SyndicObjectID"), updated_at=c("Updated"),
                         geometry=G.point(c("_lon"), c("_lat")), tags=tags, refs=c("_step_ids"),
                         source=F.lit("tour_records"))
-    feats = latest_version(feats)
     step_feats = to_features(
         steps, layer=F.lit(f"{STEP_LAYER}-steps"), id=c("id"), updated_at=c("updated_at"),
         geometry=G.point(c("lon"), c("lat")),
@@ -275,23 +284,10 @@ def map_records(records: DataFrame, photo_base_url: str = "https://media.example
                   "description": vtexts(F.create_map(F.lit("fr-FR"), c("description"))),
                   "waypoint:type": F.lit("waypoint").cast("variant")}),
     )
-    step_feats = latest_version(step_feats)
     refused_rows = rejects(refused, layer=layer, id=c("SyndicObjectID"), stage="admit", reason=c("reason"))
     return feats, step_feats, refused_rows
 
 
-def latest_version(f: DataFrame) -> DataFrame:
-    """One feature per (layer, id): the latest ``updated_at`` as an instant, then the greatest text.
-
-    Records equal in id and ``Updated`` are copies of one another, so these
-    two keys decide; no content comparison is needed to break ties.
-    """
-    ts = F.coalesce(F.try_to_timestamp(F.col("updated_at")), F.to_timestamp(F.lit("1970-01-01")))
-    g = f.withColumn("_ts", ts)
-    best = g.groupBy("layer", "id").agg(F.max_by(F.struct(*f.columns), F.struct("_ts", "updated_at")).alias("b"))
-    return best.select("b.*")
-
-
 def syndication_layers(spark: SparkSession, root: str, out_dir: str | None = None,
                        job: str = "syndication") -> DataFrame:
     """Publish the export as one layer per object type plus the step layer; returns counts per layer and reason.

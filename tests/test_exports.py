@@ -77,3 +77,20 @@ def test_itineraries_list_their_steps(spark, sf01):
     refs = {ref for r in found for ref in r.refs or []}
     # Steps of an itinerary without a position are published all the same.
     assert refs and refs <= steps
+
+
+def test_event_categories_and_stars_of_lodging_only(spark, sf01):
+    raw = {}
+    for r in exports.export_records(spark, sf01, "cdt87").selectExpr("to_json(r) AS j").collect():
+        record = json.loads(r.j)
+        raw[record["SyndicObjectID"]] = record
+    found = {r.id: json.loads(r.tags_json) for r in exports.cdt87_feature_rows(spark, sf01).collect()}
+    seen = set()
+    for i, tags in found.items():
+        kind = raw[i]["ObjectTypeName"]
+        labels = {c["ThesLibelle"] for c in raw[i].get("ClassificationCategoriesFMAs") or []} if kind == exports.EVENTS else set()
+        assert set(tags.get("event", [])) == {exports.EVENT_TYPES[x] for x in labels}
+        assert "stars" not in tags or kind in exports.RATED
+        assert (tags.get("tourism") == "hotel") == (kind in exports.HOTELS)
+        seen |= labels
+    assert len(seen) == 3
