@@ -17,7 +17,9 @@ from poiweave.functions.text import is_blank, nonblank, strip_ws
 from poiweave.model import bag, to_features, vlist, vnum, vtext, vtexts
 from poiweave.operators.osm_tags import valid_https
 from poiweave.plans.syndication import CUISINES, STARS, html_breaks
+from poiweave.session import run_dir
 from poiweave.sources.gpx import assemble_traces
+from poiweave.sources.sheets import sheet_features
 from poiweave.sources.tables import read_table
 
 EPOCH = "1970-01-01"
@@ -172,6 +174,23 @@ def registry_feature_rows(spark: SparkSession, root: str) -> DataFrame:
                              source=F.lit("registry")))
 
 
+def sheet_feature_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Spreadsheet records with typed natives; the rules and labels of the columns are written as a catalog.
+
+    Cells are named by their column's label, or by its id where it has none.
+    """
+    cells = F.coalesce(F.try_variant_get("r", "$", "map<string,string>"), F.create_map().cast("map<string,string>"))
+    filled = F.map_filter(cells, lambda k, v: nonblank(v).isNotNull())
+    records = export_records(spark, root, "sheet").select(F.col("record_no").cast("string").alias("id"), filled.alias("fields"))
+    name = F.coalesce(nonblank(field("label")), field("column_id"))
+    columns = export_records(spark, root, "sheet_columns").select(name.alias("col_id"), field("type").alias("type"), name.alias("label"))
+    features, rules, labels = sheet_features(records, columns, "sheet")
+    catalog = f"{out_dir or run_dir(spark, 'published')}/sheet/catalog"
+    rules.write.mode("overwrite").json(f"{catalog}/rules")
+    labels.write.mode("overwrite").json(f"{catalog}/translations")
+    return features.select("id", "updated_at", "geometry.type", F.to_json("natives").alias("natives_json"))
+
+
 # ---------------------------------------------------------------- nested syndication exports
 
 # Where each export keeps its parts; a part may have several names.

@@ -2,7 +2,7 @@
 
 Records arrive as ``(id, fields)`` with ``fields`` a ``MAP<STRING,STRING>``
 of cell texts; column descriptions ``(col_id, type, label)`` say how to
-read them: ``Numeric`` and ``Int`` cells are numbers, ``Bool`` cells
+read them: ``Numeric`` and ``Int`` cells are numbers, ``Bool`` and ``Boolean`` cells
 booleans, ``ChoiceList`` cells lists (a JSON array, or text split on
 ``,``), anything else text.  The descriptions are a handful of rows per
 sheet; they become a literal map in the plan, so every record is typed in
@@ -20,7 +20,7 @@ from poiweave.model import to_features
 
 EPOCH = "1970-01-01"
 # Column types of the sheet and the rule type they give.
-RULE_TYPES = {"Numeric": "number", "Int": "number", "Bool": "boolean", "ChoiceList": "array"}
+RULE_TYPES = {"Numeric": "number", "Int": "number", "Bool": "boolean", "Boolean": "boolean", "ChoiceList": "array"}
 
 
 def _cell(kind: Column, v: Column) -> Column:
@@ -28,7 +28,7 @@ def _cell(kind: Column, v: Column) -> Column:
                          F.transform(F.split(v, ","), strip_ws))
     return (F.when(v.isNull(), F.lit(None).cast("variant"))
             .when(kind.isin("Numeric", "Int"), v.try_cast("double").cast("variant"))
-            .when(kind == "Bool", F.lower(strip_ws(v)).isin("true", "1", "yes").cast("variant"))
+            .when(kind.isin("Bool", "Boolean"), F.lower(strip_ws(v)).isin("true", "1", "yes").cast("variant"))
             .when(kind == "ChoiceList", F.to_variant_object(as_list))
             .otherwise(v.cast("variant")))
 

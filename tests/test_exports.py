@@ -94,3 +94,15 @@ def test_event_categories_and_stars_of_lodging_only(spark, sf01):
         assert (tags.get("tourism") == "hotel") == (kind in exports.HOTELS)
         seen |= labels
     assert len(seen) == 3
+
+
+def test_sheet_cells_are_typed_by_their_columns(spark, sf01, out_dir):
+    rows = lambda export: [json.loads(r.j) for r in exports.export_records(spark, sf01, export).selectExpr("to_json(r) AS j").collect()]
+    python_types = {"Text": str, "Date": str, "DateTime": str, "Numeric": (int, float), "Boolean": bool, "ChoiceList": list}
+    kinds = {c.get("label") or c["column_id"]: python_types[c["type"]] for c in rows("sheet_columns")}
+    found = [(json.loads(r.natives_json), r.type) for r in exports.sheet_feature_rows(spark, sf01, out_dir).collect()]
+    records = rows("sheet")
+    assert len(found) == len(records)
+    assert all(isinstance(v, kinds[k]) for natives, _ in found for k, v in natives.items())
+    filled = lambda r: {k for k, v in r.items() if v and v.strip() and k not in ("lon", "lat")}
+    assert sorted(sorted(n) for n, _ in found) == sorted(sorted(filled(r)) for r in records)
