@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from poiweave.llm.lexicon import Lexicon
 from poiweave.llm.staging import staged
-from poiweave.llm.token_counts import SPACE, default_vocabulary, load_tokenizer
+from poiweave.llm.token_counts import PIECE, SPACE, default_vocabulary, load_tokenizer
 from poiweave.llm.words import slices, tidy
 
 VOCABULARY = "word_bpe_49k.json"
@@ -49,18 +49,33 @@ def _ids(tokenizer, words: list[str]) -> list[list[int]]:
     return [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
 
-def _encoder(model: str, lexicon_file: str, names: list[str]) -> Callable:
+def _keeps_blanks(tokenizer) -> bool:
+    """Whether white space enters the ids, so that a word's ids depend on what stands before it.
+
+    Either way, a text must encode like its pieces, or the lexicon can't serve the vocabulary.
+    """
+    probe = "two words  here\n and\tthere "
+    whole = tokenizer.encode(probe, add_special_tokens=False).ids
+    for keeps, pieces in ((False, probe.split()), (True, PIECE.findall(probe))):
+        if whole == list(chain.from_iterable(_ids(tokenizer, pieces))):
+            return keeps
+    raise ValueError("this vocabulary has tokens that span words")
+
+
+def _encoder(model: str, lexicon_file: str, names: list[str], keeps_blanks: bool) -> Callable:
     """An Arrow function that adds the token ids of each text."""
 
+    def cut(text: str) -> list[str]:
+        if keeps_blanks:
+            return PIECE.findall(text)
+        return _WORD.findall(text) if _SEPARATORS.search(text) else text.split()
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(model)
         lexicon = Lexicon.load(SparkFiles.get(lexicon_file))
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                texts = [
-                    _WORD.findall(t) if _SEPARATORS.search(t) else t.split()
-                    for t in (t or "" for t in part.column("text").to_pylist())
-                ]
+                texts = [cut(t or "") for t in part.column("text").to_pylist()]
                 number: dict[str, int] = {}
                 for words in texts:
                     number.update(dict.fromkeys(words))
@@ -115,19 +130,22 @@ def encode_texts(
 
     The most frequent words of all texts are encoded once and compiled into a minimal automaton. Spark hands its file
     to the executors, whose workers map it into memory and look up the distinct words of a batch together. The
-    tokenizer itself merges words that the lexicon lacks, so the ids equal its own for every text. No token of a
-    vocabulary that drops white space spans two words.
+    tokenizer itself merges words that the lexicon lacks, so the ids equal its own for every text. Where a vocabulary
+    keeps white space, words are looked up with the white space before them. A vocabulary with tokens that span words
+    raises a ValueError.
 
-    Returns all columns of `documents`; input columns named like the new ones are replaced. Null and blank texts have
+    Returns all columns of `documents`; input columns named like the new ones are replaced. Null and empty texts have
     no ids.
     """
     documents = documents.drop("ids", *["decoded"] * decoded).withColumn("text", documents["text"].cast("string"))
     model = Path(vocabulary or default_vocabulary(VOCABULARY)).read_text(encoding="utf-8")
-    words = frequent_words(documents, lexicon_words)
-    path = Lexicon.build(zip(words, _ids(load_tokenizer(model), words), strict=True)).save()
+    tokenizer = load_tokenizer(model)
+    keeps_blanks = _keeps_blanks(tokenizer)
+    words = [" " * keeps_blanks + word for word in frequent_words(documents, lexicon_words)]
+    path = Lexicon.build(zip(words, _ids(tokenizer, words), strict=True)).save()
     documents.sparkSession.sparkContext.addFile(path)
     schema = T.StructType([*documents.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    encode = _encoder(model, os.path.basename(path), schema.names)
+    encode = _encoder(model, os.path.basename(path), schema.names, keeps_blanks)
     if not decoded:
         return documents.mapInArrow(tidy(encode), schema)
     schema = T.StructType([*schema.fields, T.StructField("decoded", T.StringType())])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,8 @@ LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": LETTERS[1:],
 }
-MAX_CHARS = 40
+#: Letters of the longest word that is looked for; only restored letters count, not gaps or repeats.
+LONGEST_WORD = 40
 #: Costs in nats of writing a letter as a lookalike, of a repeated letter and of a gap.
 LOOKALIKE_COST, REPEAT_COST, GAP_COST = 0.5, 0.5, 0.1
 
@@ -27,8 +28,15 @@ _NUMBER = np.zeros(256, np.int32)
 _NUMBER[97:123] = np.arange(1, 27)
 _NUMBER[65:91] = np.arange(1, 27)
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "@$") + "«»“”„’…"
-_SWAPPED = re.compile(r"[a-z][^a-z]*[0-9@$!|+*]+[^a-z]*[a-z]|^[0-9@$!|+*]+[a-z]+.*[a-z]|^[a-z].*[a-z][@$01345]$")
+_PLAIN = re.compile(r"[a-z]+")
 _REPEATED = re.compile(r"([a-z])\1\1")
+_DOUBLED = re.compile(r"([a-z])\1")
+_LETTER = re.compile(r"[a-z]")
+_READABLE = re.compile(f"[a-z{re.escape(''.join(LOOKALIKES) + _GAPS)}]+")
+_WITHOUT_GAPS = str.maketrans("", "", _GAPS)
+_REPEATS = re.compile(r"(.)\1+", re.S)
+#: Characters written more than three times in a row read as three.
+_RUN = re.compile(r"(.)\1{3,}", re.S)
 #: Four or more single characters with one gap character between each two.
 SPACED = re.compile(r"(?<!\S)[a-z0-9@$!|](?:[ .\-_*][a-z0-9@$!|]){3,}(?!\S)")
 
@@ -64,17 +72,44 @@ class Restorer:
         self.costs = -np.log(smooth / smooth.sum(2, keepdims=True))
 
     def word(self, token: str) -> str:
-        """The plain form of a lower-case token: without outer punctuation, and decoded if it looks disguised."""
+        """The plain form of a lower-case token: without outer punctuation, and decoded unless it is plain letters.
+
+        Doubled letters belong to many words and stay; three in a row don't.
+        """
         core = token.strip(_EDGES)
-        if 3 <= len(core) <= MAX_CHARS and (_SWAPPED.search(core) or _REPEATED.search(core)):
-            return self.decode(core)
-        return core
+        bare = core.rstrip("@$")
+        if len(core) - len(bare) > 1:
+            core = bare
+        if _PLAIN.fullmatch(core) and not _REPEATED.search(core):
+            return core
+        return self.decode(core) if self._may_hide_a_word(core) else core
+
+    def find(self, token: str, wanted: Container[str]) -> str | None:
+        """The wanted word that a lower-case token stands for, if any: as `word` reads it, or with a letter too many."""
+        word = self.word(token)
+        if word in wanted:
+            return word
+        if _PLAIN.fullmatch(word) and not _DOUBLED.search(word):
+            return None
+        core = token.strip(_EDGES + "@$")
+        for reading in (core, self.decode(core) if self._may_hide_a_word(core) else core):
+            if reading in wanted:
+                return reading
+        return None
+
+    @staticmethod
+    def _may_hide_a_word(core: str) -> bool:
+        """Whether a text has a letter, only characters that can stand for letters or gaps, and no more than a word's."""
+        if not 3 <= len(core) or not _READABLE.fullmatch(core) or not _LETTER.search(core):
+            return False
+        letters = core.translate(_WITHOUT_GAPS)
+        return len(letters) <= LONGEST_WORD or len(_REPEATS.sub(r"\1", letters)) <= LONGEST_WORD
 
     def decode(self, written: str) -> str:
         """The cheapest path through the letters that each character may stand for."""
         paths = {(0, 0): (0.0, "")}
         before = ""
-        for char in written:
+        for char in _RUN.sub(r"\1\1\1", written):
             options = [(c, 0.0) for c in char if "a" <= c <= "z"]
             options += [(c, LOOKALIKE_COST) for c in LOOKALIKES.get(char, "")]
             skip = REPEAT_COST if char == before else GAP_COST if char in _GAPS else None

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from poiweave.llm.columns import unused
 from poiweave.llm.staging import staged
 from poiweave.llm.words import SPACES, slices
 
@@ -78,9 +79,7 @@ def drop_repeated_lines(
     document. Rows without a doc_id never count and never hold the line that stays.
     """
     documents = documents.drop("n_lines", "n_dropped")
-    drops = "dropped_lines"
-    while drops in documents.columns:
-        drops += "_"
+    drops, owner = unused("dropped_lines", documents), unused("dropped_from", documents)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     lines = staged(texts.mapInArrow(_hasher(min_chars), "doc_id LONG, line BINARY"), "line_dedup")
     frequent = staged(
@@ -91,14 +90,14 @@ def drop_repeated_lines(
     )
     dropped = (
         lines.join(frequent, "line").where("doc_id IS NULL OR doc_id <> holder")
-        .groupBy(F.col("doc_id").alias("dropped_from")).agg(F.collect_set("line").alias(drops))
+        .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("line").alias(drops))
     )
     names = [*documents.columns, "n_lines", "n_dropped"]
     schema = T.StructType([
         *(T.StructField("text", T.StringType()) if f.name == "text" else f for f in documents.schema.fields),
         T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType()),
     ])
-    same = documents["doc_id"].cast("long").eqNullSafe(dropped["dropped_from"])
-    return documents.join(dropped, same, "left").drop("dropped_from").mapInArrow(
+    same = documents["doc_id"].cast("long").eqNullSafe(dropped[owner])
+    return documents.join(dropped, same, "left").drop(owner).mapInArrow(
         _rebuilder(min_chars, "text", drops, names), schema
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from poiweave.llm.columns import unused
 from poiweave.llm.staging import staged
 
 WEIGHTS = (5, 2, 1)
@@ -68,11 +69,12 @@ def mix_sources(
     """
     added = ["size", "source_size", "target", "copies"]
     documents = documents.drop(*added)
-    targets = staged(source_targets(documents, weights, share, most), "mixture").withColumnRenamed("source", "of")
+    of = unused("of", documents)
+    targets = staged(source_targets(documents, weights, share, most), "mixture").withColumnRenamed("source", of)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 53)) / float(1 << 53)
     return (
-        documents.join(targets, documents["source"].eqNullSafe(targets["of"]), "left")
+        documents.join(targets, documents["source"].eqNullSafe(targets[of]), "left")
         .withColumn("size", n_words(F.col("text")))
         .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long"))
         .select(*documents.columns, *added)
@@ -81,5 +83,6 @@ def mix_sources(
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as `mix_sources` takes it, with the columns of `documents`."""
-    mixed = mix_sources(documents, **options).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(documents.columns)
+    packed = documents.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    mixed = mix_sources(packed, **options).where("copies > 0")
+    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

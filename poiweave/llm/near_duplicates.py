@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poiweave.llm.columns import unused
 from poiweave.llm.components import connected_components
 from poiweave.llm.staging import staged
 from poiweave.llm.words import FOLD_CASE, mix, slices, split_words, tidy, window_hashes
@@ -302,16 +303,17 @@ def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     Rows without a doc_id stay. Of rows that repeat both doc_id and text one stays; rows that share only their id stay
     together as long as one of them is its group's first.
     """
+    judged = unused("judged", documents)
     marks = near_duplicates(documents, **options).where("doc_id IS NOT NULL")
     ids = staged(
-        marks.groupBy(F.col("doc_id").alias("judged")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+        marks.groupBy(F.col("doc_id").alias(judged)).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
         .where("n > 1 OR NOT kept"),
         "near_duplicates",
     )
     same = documents["doc_id"].cast("long")
-    left = documents.join(ids.where("NOT kept"), same == ids["judged"], "left_anti")
-    repeated = ids.where("kept").select("judged")
+    left = documents.join(ids.where("NOT kept"), same == ids[judged], "left_anti")
+    repeated = ids.where("kept").select(judged)
     if repeated.isEmpty():
         return left
-    once = left.join(repeated, same == repeated["judged"], "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, same == repeated["judged"], "left_anti").union(once)
+    once = left.join(repeated, same == repeated[judged], "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same == repeated[judged], "left_anti").union(once)

@@ -140,9 +140,10 @@ def quality_outliers(documents: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     Returns the columns of `documents` but `text`, the statistics, `base_failed`, `distance` (null where base_failed
     or without a pool) and `kept`; input columns of those names are replaced. Null languages and sources are values.
     """
-    added = ["base_failed", "distance", "kept", "row_key", "pool", "x"]
+    others = documents.drop("text", "base_failed", "distance", "kept", *STATISTICS).columns
+    packed = documents.select("text", "lang", "source", F.struct(*(f"`{c}`" for c in others)).alias("document"))
     measured = staged(
-        text_statistics(documents.drop(*added)).withColumn(
+        text_statistics(packed).withColumn(
             "base_failed",
             (F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
@@ -194,5 +195,5 @@ def quality_outliers(documents: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         pooled.join(shapes, "pool", "left")
         .withColumn("distance", F.when(~F.col("base_failed"), distance / F.col("scale")))
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
-        .drop("x", "pool", "centre", "inverse", "scale")
+        .select("document.*", *STATISTICS, "base_failed", "distance", "kept")
     )

@@ -20,7 +20,7 @@ _PIECES = 1 << 19
 _KNOWN = 300_000
 #: Unicode white space, as the tokenizer's split pattern sees it.
 SPACE = r"\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 def default_vocabulary(name: str) -> str:
@@ -42,9 +42,9 @@ def load_tokenizer(model: str):
 def _pieces(text: str) -> Iterator[list[str]]:
     """A text cut before all white space that follows other text, in lists of bounded length."""
     if len(text) <= _PIECES:
-        yield _PIECE.findall(text)
+        yield PIECE.findall(text)
     else:
-        found = (m.group() for m in _PIECE.finditer(text))
+        found = (m.group() for m in PIECE.finditer(text))
         while some := list(itertools.islice(found, _PIECES)):
             yield some
 

@@ -18,7 +18,6 @@ from poiweave.llm.staging import staged
 from poiweave.llm.words import slices, tidy
 
 TRAINING_ROWS = 20_000
-MAX_TERMS = 5_000
 #: Least likelihood ratio statistic of a term; chance alone reaches it once in 10,000 words.
 MIN_EVIDENCE = 15.0
 THRESHOLD = 0.3
@@ -44,8 +43,7 @@ def _word_reader(restorer: Restorer, wanted: dict | None = None) -> Callable:
         if len(known) > _KNOWN:
             known.clear()
         for token in set().union(*tokens) - known.keys():
-            word = restorer.word(token)
-            known[token] = word if word and (wanted is None or word in wanted) else None
+            known[token] = (restorer.word(token) if wanted is None else restorer.find(token, wanted)) or None
         telling = {t for t in set().union(*tokens) if known[t]} if wanted is not None else None
         found = []
         for text, own in zip(lowered, tokens, strict=True):
@@ -114,7 +112,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
     """Learn from `labels` (doc_id, toxic) which words tell toxic texts.
 
     The letter model counts all texts. The classifier learns from about `training_rows` labelled texts at most, chosen by
-    a hash of their ids. Rows without a label or doc_id are left out; a repeated label counts once, as toxic if any says
+    a hash of their ids. Every word of these texts that tells toxic from clean beyond chance gets a weight, so their number
+    is bounded by the sample. Rows without a label or doc_id are left out; a repeated label counts once, as toxic if any says
     so. Without both kinds of labels, every text gets the share of toxic labels as its score.
     """
     restorer = Restorer(trigram_counts(documents))
@@ -140,7 +139,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
     evidence = 2 * (part(F.col("a"), n_toxic) + part(F.col("b"), n_clean))
     found = (
         counts.where(F.col("a") * n_clean > F.col("b") * n_toxic).withColumn("evidence", evidence)
-        .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()
+        .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").collect()
     )
     terms = {r.term: i for i, r in enumerate(found)}
     rows = sample.mapInArrow(_term_finder(restorer, terms), "toxic INT, terms ARRAY<INT>").collect()
@@ -164,7 +163,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, the probability from 0 to 1 that a text is toxic, from its restored words alone.
 
     Returns all columns of `documents`; an input column `toxicity` is replaced. Null and empty texts get the score of a
-    text without any telling word.
+    text without any telling word. Repeated rows score alike, and an empty table gives an empty result.
     """
     documents = documents.drop("toxicity").withColumn("text", documents["text"].cast("string"))
     schema = T.StructType([*documents.schema.fields, T.StructField("toxicity", T.DoubleType())])

@@ -82,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     added = ["host", "path", "rule", "verdict", "fitted"]
     host, path = host_and_path(F.col("url"))
-    pages = pages.drop(*added).withColumns({"host": host, "path": path})
+    pages = pages.drop(*added).select("url", F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
     address = F.coalesce(F.col("url").cast("string"), F.lit(""))
     places = pages.select(address.alias("address"), F.concat("host", "path").alias("place")).distinct()
     tokens = places.withColumn(
@@ -105,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .select(F.col("address").alias("at_address"), "best")
     )
     return pages.join(judged, address == F.col("at_address"), "left").select(
-        *pages.columns,
+        "page.*", "host", "path",
         F.when(F.col("best.site") == 1, F.col("best.rule")).alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
         F.col("best.rule").alias("fitted"),

@@ -14,6 +14,7 @@ from poiweave.llm.deobfuscation import Restorer
 from poiweave.llm.license_scan import TEMPLATES, scan_licenses
 from poiweave.llm.line_dedup import drop_repeated_lines
 from poiweave.llm.mixture import mix_sources, mixed_documents, source_targets
+from poiweave.llm.near_duplicates import without_near_duplicates
 from poiweave.llm.quality_outliers import STATISTICS, quality_outliers, text_statistics
 from poiweave.llm.token_counts import count_tokens, default_vocabulary, load_tokenizer
 from poiweave.llm.top_k import top_k
@@ -55,6 +56,14 @@ def test_encoding_equals_the_tokenizer_and_decodes(odd):
     _same(encode_texts(docs, lexicon_words=3, decoded=True).select("doc_id", "ids", "decoded").collect(), wanted)
 
 
+def test_encoding_with_a_vocabulary_that_keeps_blanks(odd):
+    rows, docs = odd
+    path = default_vocabulary("byte_bpe_50k.json")
+    tokenizer = load_tokenizer(open(path, encoding="utf-8").read())
+    wanted = [(i, tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t, _ in rows]
+    _same(encode_texts(docs, path).select("doc_id", "ids").collect(), wanted)
+
+
 def test_text_statistics(odd):
     rows, docs = odd
     _same(text_statistics(docs).select("doc_id", *STATISTICS).collect(), [(i, *plain.statistics(t)) for i, t, _ in rows])
@@ -188,9 +197,10 @@ def test_disguised_words_are_restored(spark):
     rows = [(i, text(*(["idiot", "stupid"] if i % 5 == 0 else [])), "s") for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id LONG, toxic INT")
     model = train_toxicity(spark.createDataFrame(rows, DOCS), labels)
-    tests = ["idiot", "1d10t", "$tup1d", "stuuupid", "i d i o t", "s.t.u.p.i.d", "idiot!!", "", "1234", "b00k"]
+    tests = ["idiot", "1d10t", "$tup1d", "stuuupid", "i d i o t", "s.t.u.p.i.d", "idiot!!", "idiot$$$", "id.iot", "iddiot",
+             "idi" + "o" * 60 + "t", "i-d-i" + "." * 60 + "o-t", "", "1234", "b00k", "x" * 5000, "ab1." * 3000]
     scored = score_toxicity(spark.createDataFrame([(i, text(t), "") for i, t in enumerate(tests)] + [(99, None, "")], DOCS), model)
-    assert {r.doc_id for r in scored.where("toxicity >= 0.3").collect()} == set(range(7))
+    assert {r.doc_id for r in scored.where("toxicity >= 0.3").collect()} == set(range(12))
     assert isinstance(model.restorer, Restorer)
 
 
@@ -202,6 +212,30 @@ def test_held_out_toxicity(spark, data_root):
     assert counts[1, 1] >= 0.8 * toxic and counts.get((0, 1), 0) <= 0.02 * counts[0, 0]
 
 
-@pytest.mark.parametrize("operator", [count_tokens, encode_texts, drop_repeated_lines, mix_sources, scan_licenses, quality_outliers])
+def _judged(pages):
+    return judge_urls(pages, compile_rules(pages.sparkSession))
+
+
+OPERATORS = [count_tokens, encode_texts, drop_repeated_lines, mix_sources, mixed_documents, scan_licenses, quality_outliers,
+             without_near_duplicates, _judged]
+#: Names that the operators use for columns of their own, in results or on the way there.
+CLASHES = ["of", "size", "copies", "scale", "centre", "x", "pool", "best", "at_address", "address", "page", "document", "judged",
+           "dropped_from", "dropped_lines", "kept", "n", "line", "ids", "n_words", "token", "url_"]
+
+
+@pytest.mark.parametrize("operator", OPERATORS)
 def test_empty_tables(spark, operator):
-    assert operator(spark.createDataFrame([], DOCS + ", lang STRING")).count() == 0
+    assert operator(spark.createDataFrame([], DOCS + ", lang STRING, url STRING")).count() == 0
+
+
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_clashing_columns_change_nothing(spark, operator):
+    """Made-up texts with copies; each result is the same beside columns with an operator's own names."""
+    line = "a line that is long enough to count as one and recurs in all texts"
+    rows = [(i, f"{line}\n" + f"text {i // 2} has some words of its own " * 3, "s", "en", f"http://a{i}.net/es/") for i in range(12)]
+    plain_docs = spark.createDataFrame(rows, DOCS + ", lang STRING, url STRING")
+    found = operator(plain_docs.withColumns({c: F.lit("mine") for c in CLASHES}))
+    wanted = operator(plain_docs)
+    _same(found.select(wanted.columns).collect(), wanted.collect())
+    replaced = set(wanted.columns)
+    assert all(r[c] == "mine" for r in found.collect() for c in CLASHES if c not in replaced)
