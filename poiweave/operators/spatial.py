@@ -146,3 +146,72 @@ def nearest_within(points: DataFrame, targets: DataFrame, max_m: float, point_ke
     for f in found[1:]:
         out = out.unionByName(f)
     return out
+
+
+def _on_sphere(lon: Column, lat: Column) -> Column:
+    """A position as a unit vector."""
+    lon, lat = F.radians(lon), F.radians(lat)
+    return F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
+
+
+def _sum(a: Column, s: Column, b: Column, t: Column) -> Column:
+    """``s * a + t * b`` for vectors a and b."""
+    return F.array(*(s * a[i] + t * b[i] for i in range(3)))
+
+
+def _angle(a: Column, b: Column) -> Column:
+    """The angle between unit vectors; exact for close ones too."""
+    gap = _sum(a, F.lit(1.0), b, F.lit(-1.0))
+    return 2 * F.asin(F.least(F.sqrt(_dot(gap, gap)) / 2, F.lit(1.0)))
+
+
+def line_pieces(lines: DataFrame, metres: float) -> DataFrame:
+    """Lines cut into great-circle arcs of at most ``metres``.
+
+    ``lines`` has ``line`` (any id) and ``geometry``.  Returns ``line``, the unit vectors ``start`` and ``end`` of each
+    piece, and ``lon`` and ``lat`` of its middle.  Nothing joins the parts of a multi-line.
+    """
+    part = F.filter("part", lambda p: F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull())
+    rest = F.greatest(F.size("part") - 1, F.lit(0))
+    steps = lines.select("line", F.explode("geometry.parts").alias("part")).withColumn("part", part).select(
+        "line", F.explode(F.arrays_zip(F.slice("part", 1, rest).alias("a"), F.slice("part", 2, rest).alias("b"))).alias("step"))
+    arcs = steps.select("line", _on_sphere(F.col("step.a")[0], F.col("step.a")[1]).alias("a"),
+                        _on_sphere(F.col("step.b")[0], F.col("step.b")[1]).alias("b")).withColumn("angle", _angle(F.col("a"), F.col("b")))
+    n = F.greatest(F.ceil(F.col("angle") * EARTH_RADIUS_M / metres), F.lit(1))
+    cut = arcs.withColumn("n", n).withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)))
+
+    def along(k: Column) -> Column:
+        share, angle = k / F.col("n"), F.col("angle")
+        before = F.when(angle > 0, F.sin((1 - share) * angle) / F.sin(angle)).otherwise(1 - share)
+        after = F.when(angle > 0, F.sin(share * angle) / F.sin(angle)).otherwise(share)
+        return _sum(F.col("a"), before, F.col("b"), after)
+
+    k = F.col("k")
+    middle = cut.select("line", along(k).alias("start"), along(k + 1).alias("end"), along(k + 0.5).alias("m"))
+    x, y, z = (F.col("m")[i] for i in range(3))
+    return middle.select("line", "start", "end", F.degrees(F.atan2(y, x)).alias("lon"),
+                         F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"))
+
+
+def near_lines(points: DataFrame, lines: DataFrame, metres: float) -> DataFrame:
+    """Each point with each line that passes within ``metres`` of it, and the distance to the line's nearest position.
+
+    ``points`` has ``point`` (any id), ``lon`` and ``lat``; ``lines`` has ``line`` and ``geometry``.  Returns ``line``,
+    ``point`` and ``distance_m``, one row per pair.  Lines are cut into short pieces, and pieces meet only the points around
+    their middle, so neither long lines nor dense towns pair everything with everything.
+    """
+    near = within_metres(line_pieces(lines, metres), points.select("point", "lon", "lat"), 1.5 * metres)
+    start, end, at = F.col("a.start"), F.col("a.end"), F.col("at")
+    arc = _sum(end, F.lit(1.0), start, F.lit(-1.0))
+    placed = near.select("a", "b.point", _on_sphere(F.col("b.lon"), F.col("b.lat")).alias("at"), arc.alias("arc"))
+    length2, ahead = _dot(F.col("arc"), F.col("arc")), _dot(_sum(at, F.lit(1.0), start, F.lit(-1.0)), F.col("arc"))
+    share = F.when(length2 > 0, F.greatest(F.least(ahead / length2, F.lit(1.0)), F.lit(0.0))).otherwise(0.0)
+    foot = placed.withColumn("foot", _sum(start, F.lit(1.0), F.col("arc"), share))
+    size = F.sqrt(_dot(F.col("foot"), F.col("foot")))
+    distance = EARTH_RADIUS_M * _angle(at, F.transform("foot", lambda x: x / size))
+    return foot.select("a.line", "point", distance.alias("distance_m")).where(F.col("distance_m") <= metres).groupBy(
+        "line", "point").agg(F.min("distance_m").alias("distance_m"))

@@ -69,13 +69,8 @@ def _merged_bag(members: DataFrame, bag: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("key", "first.feature_no"))).alias(f"{bag}_from"))
 
 
-def place_register(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the public layers with one feature per real place and say which features each was made from.
-
-    Features are one place if they share a registry key, or if their names and positions match.  Members are ordered by
-    their source's rank.  The first gives id, date, source and geometry; each tag and native comes from the first member
-    where it isn't blank.
-    """
+def place_members(spark: SparkSession, root: str) -> DataFrame:
+    """The sound features of the public layers with ``place_no``, the real place that each describes, and their ``rank`` in it."""
     internal = read_table(spark, root, "layer_sidecars").where("internal").select("layer").distinct()
     features = written(published_features(spark, root).join(internal, "layer", "left_anti").where(
         geometry_status(F.col("geometry")) == "ok"), "places")
@@ -83,7 +78,17 @@ def place_register(spark: SparkSession, root: str, out_dir: str | None = None) -
     known = features.select("feature_no", "layer", registry_key(F.col("tags")).alias("registry")).join(points, "feature_no", "left")
     pairs = unkeyed_place_pairs(spark, root).select("feature_no_a", "feature_no_b")
     numbers = place_numbers(known, pairs).select("feature_no", "place_no")
-    members = written(features.join(numbers, "feature_no").withColumn("rank", F.struct("src_rank", "feature_no")), "places")
+    return written(features.join(numbers, "feature_no").withColumn("rank", F.struct("src_rank", "feature_no")), "places")
+
+
+def place_register(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the public layers with one feature per real place and say which features each was made from.
+
+    Features are one place if they share a registry key, or if their names and positions match.  Members are ordered by
+    their source's rank.  The first gives id, date, source and geometry; each tag and native comes from the first member
+    where it isn't blank.
+    """
+    members = place_members(spark, root)
     own = members.groupBy("place_no", "layer").agg(
         F.array_sort(F.collect_set("feature_no")).alias("members"),
         F.min_by(F.struct("id", "updated_at", "source", "geometry", "refs"), "rank").alias("first"))
