@@ -39,6 +39,36 @@ _REPEATS = re.compile(r"(.)\1+", re.S)
 _RUN = re.compile(r"(.)\1{3,}", re.S)
 #: Four or more single characters with one gap character between each two.
 SPACED = re.compile(r"(?<!\S)[a-z0-9@$!|](?:[ .\-_*][a-z0-9@$!|]){3,}(?!\S)")
+#: One letter for all characters that may stand for each other; a gap stands for nothing.
+_SHAPES = str.maketrans(
+    {c: letters[0] for char, letters in LOOKALIKES.items() if char != "*" for c in char + letters} | dict.fromkeys(_GAPS)
+)
+
+
+def shape(word: str) -> str:
+    """What all spellings of a word have in common, but for those with a star: no gaps, repeats or lookalikes."""
+    return _REPEATS.sub(r"\1", word.translate(_SHAPES))
+#: For outlines: one value for characters that may stand for each other, 0 for those left out.
+_OUTLINE = np.zeros(256, np.uint8)
+_OUTLINE[10] = 10
+for _c in "0123456789abcdefghijklmnopqrstuvwxyz":
+    _OUTLINE[ord(_c)] = ord(LOOKALIKES.get(_c, _c)[0])
+_OUTLINE[[ord(c) for char in "@$!|+" for c in char + LOOKALIKES[char]]] = 0
+_OUTLINE[_OUTLINE == ord("i")] = 0
+for _c in "1457":
+    _OUTLINE[ord(_c)] = 0
+
+
+def outlines(words: list[str]) -> list[bytes]:
+    """A cruder `shape` of many words at once, that punctuation around a word doesn't change either.
+
+    It also leaves out all letters that a symbol may stand for.
+    """
+    codes = _OUTLINE[np.frombuffer("\n".join(words).encode(), np.uint8)]
+    codes = codes[codes > 0]
+    fresh = np.ones(len(codes), bool)
+    fresh[1:] = (codes[1:] != codes[:-1]) | (codes[1:] == 10)
+    return codes[fresh].tobytes().split(b"\n")
 
 
 def trigram_counts(documents: DataFrame) -> np.ndarray:
@@ -76,6 +106,8 @@ class Restorer:
 
         Doubled letters belong to many words and stay; three in a row don't.
         """
+        if token.isascii() and token.isalpha() and not _REPEATED.search(token):
+            return token
         core = token.strip(_EDGES)
         bare = core.rstrip("@$")
         if len(core) - len(bare) > 1:
@@ -84,14 +116,21 @@ class Restorer:
             return core
         return self.decode(core) if self._may_hide_a_word(core) else core
 
-    def find(self, token: str, wanted: Container[str]) -> str | None:
-        """The wanted word that a lower-case token stands for, if any: as `word` reads it, or with a letter too many."""
+    def find(self, token: str, wanted: Container[str], shapes: Container[str]) -> str | None:
+        """The wanted word that a lower-case token stands for, if any: as `word` reads it, or with a letter too many.
+
+        `shapes` holds the `shape` of every wanted word; a token of another shape can't decode to one.
+        """
+        inner = token.strip(_EDGES)
+        readings = {inner, inner.rstrip("@$"), inner.strip("@$")}
+        if "*" not in inner and not any(shape(r) in shapes for r in readings):
+            return None
         word = self.word(token)
         if word in wanted:
             return word
         if _PLAIN.fullmatch(word) and not _DOUBLED.search(word):
             return None
-        core = token.strip(_EDGES + "@$")
+        core = inner.strip("@$")
         for reading in (core, self.decode(core) if self._may_hide_a_word(core) else core):
             if reading in wanted:
                 return reading

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from poiweave.llm.deobfuscation import SPACED, Restorer, trigram_counts
+from poiweave.llm.deobfuscation import SPACED, Restorer, outlines, shape, trigram_counts
 from poiweave.llm.staging import staged
 from poiweave.llm.words import slices, tidy
 
@@ -36,14 +36,20 @@ class ToxicityModel:
 def _word_reader(restorer: Restorer, wanted: dict | None = None) -> Callable:
     """A function from texts to the set of restored words of each; with `wanted`, only those in it."""
     known: dict[str, str | None] = {}
+    shapes = {shape(word) for word in wanted or ()}
+    sketches = set(outlines(list(wanted or ())))
 
     def read(texts: list[str | None]) -> list[set]:
         lowered = [(t or "").lower() for t in texts]
         tokens = [set(t.split()) for t in lowered]
         if len(known) > _KNOWN:
             known.clear()
-        for token in set().union(*tokens) - known.keys():
-            known[token] = (restorer.word(token) if wanted is None else restorer.find(token, wanted)) or None
+        new = list(set().union(*tokens) - known.keys())
+        if wanted is not None:
+            known.update(dict.fromkeys(new))
+            new = [t for t, sketch in zip(new, outlines(new), strict=True) if sketch in sketches or "*" in t] if new else []
+        for token in new:
+            known[token] = (restorer.word(token) if wanted is None else restorer.find(token, wanted, shapes)) or None
         telling = {t for t in set().union(*tokens) if known[t]} if wanted is not None else None
         found = []
         for text, own in zip(lowered, tokens, strict=True):
