@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from poiweave.session import run_dir
+from poiweave.session import run_dir, table_path
 from poiweave.sources import feed_pages as FP
 from poiweave.sources.tables import SCHEMAS
 
@@ -71,8 +71,9 @@ def landed_records(spark: SparkSession, out: str) -> DataFrame:
 
 
 def land_pages_now(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Land the page files of ``root`` with the stream (run until caught up) and return the landed records."""
+    """Land the page table of ``root``, one file or a folder of files, with the stream and return the landed records."""
     base = out_dir or run_dir(spark, "stream")
-    q = start_landing(spark, root, f"{base}/landed", f"{base}/checkpoint", files="feed_pages.parquet", available_now=True)
+    # Streams take a single file only by a pattern.
+    q = start_landing(spark, table_path(root, "{feed_pages}"), f"{base}/landed", f"{base}/checkpoint", files="*", available_now=True)
     q.awaitTermination()
     return landed_records(spark, f"{base}/landed").select("feed", "page_no", "pos", "record_json")

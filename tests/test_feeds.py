@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from poiweave.plans import feeds
 from poiweave.sources.tables import SCHEMAS, read_table
-from poiweave.streaming.landing import land_batch, landed_records, start_landing
+from poiweave.streaming.landing import land_batch, land_pages_now, landed_records, start_landing
 
 ENVELOPES = {"apidae/": "objetsTouristiques", "openagenda/": "events", "geotrek/": "results",
              "tourism-system/playlist-": "data"}
@@ -102,6 +102,18 @@ def test_stream_lands_each_record_once(spark, data_root, tmp_path):
     assert landed.select("feed", "record_json").distinct().count() == batch.count()
 
 
+def test_stream_lands_a_page_table_of_one_file_or_of_several(spark, tmp_path):
+    # Made-up agenda pages, one event each.
+    pages = spark.createDataFrame([("openagenda/a", n, f"u{n}", 200, None, json.dumps({"total": 4, "events": [{"uid": n}]}))
+                                   for n in range(4)], SCHEMAS["feed_pages"]).withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    pages.repartition(3).write.parquet(str(tmp_path / "several/feed_pages.parquet"))
+    (tmp_path / "one").mkdir()
+    pages.toPandas().to_parquet(tmp_path / "one/feed_pages.parquet", coerce_timestamps="us")
+    for root in ("one", "several"):
+        landed = land_pages_now(spark, str(tmp_path / root), out_dir=str(tmp_path / f"{root}-out"))
+        assert sorted(r.record_json for r in landed.collect()) == [f'{{"uid":{n}}}' for n in range(4)]
+
+
 def test_late_pages_land_and_repeated_batches_replace_themselves(spark, tmp_path):
     # Made-up agenda pages: the second one arrives a year later with an older fetch time, repeating one event.
     import datetime as dt
