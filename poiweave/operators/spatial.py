@@ -6,11 +6,16 @@ each point meets only the areas or addresses of its own neighbourhood.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from poiweave.functions.geometry import haversine_m
-from poiweave.session import work_dir
+from poiweave.session import work_dir, written
 
 EARTH_RADIUS_M = 6371000.0
 
@@ -197,6 +202,18 @@ def line_pieces(lines: DataFrame, metres: float) -> DataFrame:
                          F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"))
 
 
+def _metres_to_arcs(lon: np.ndarray, lat: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Distance of each position to the nearest one on a short arc, given by the unit vectors of its ends."""
+    lon, lat = np.radians(lon), np.radians(lat)
+    at = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    arc = end - start
+    length2 = (arc * arc).sum(axis=0)
+    share = np.clip(((at - start) * arc).sum(axis=0) / np.where(length2 > 0, length2, 1.0), 0.0, 1.0)
+    foot = start + share * arc
+    gap = at - foot / np.sqrt((foot * foot).sum(axis=0))
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(np.sqrt((gap * gap).sum(axis=0)) / 2, 1.0))
+
+
 def near_lines(points: DataFrame, lines: DataFrame, metres: float) -> DataFrame:
     """Each point with each line that passes within ``metres`` of it, and the distance to the line's nearest position.
 
@@ -204,14 +221,18 @@ def near_lines(points: DataFrame, lines: DataFrame, metres: float) -> DataFrame:
     ``point`` and ``distance_m``, one row per pair.  Lines are cut into short pieces, and pieces meet only the points around
     their middle, so neither long lines nor dense towns pair everything with everything.
     """
-    near = within_metres(line_pieces(lines, metres), points.select("point", "lon", "lat"), 1.5 * metres)
-    start, end, at = F.col("a.start"), F.col("a.end"), F.col("at")
-    arc = _sum(end, F.lit(1.0), start, F.lit(-1.0))
-    placed = near.select("a", "b.point", _on_sphere(F.col("b.lon"), F.col("b.lat")).alias("at"), arc.alias("arc"))
-    length2, ahead = _dot(F.col("arc"), F.col("arc")), _dot(_sum(at, F.lit(1.0), start, F.lit(-1.0)), F.col("arc"))
-    share = F.when(length2 > 0, F.greatest(F.least(ahead / length2, F.lit(1.0)), F.lit(0.0))).otherwise(0.0)
-    foot = placed.withColumn("foot", _sum(start, F.lit(1.0), F.col("arc"), share))
-    size = F.sqrt(_dot(F.col("foot"), F.col("foot")))
-    distance = EARTH_RADIUS_M * _angle(at, F.transform("foot", lambda x: x / size))
-    return foot.select("a.line", "point", distance.alias("distance_m")).where(F.col("distance_m") <= metres).groupBy(
-        "line", "point").agg(F.min("distance_m").alias("distance_m"))
+    # Written first, so that the join reads plain numbers instead of working them out for every copy of a piece.
+    pieces = written(line_pieces(lines, metres), "line_pieces")
+    near = within_metres(pieces, points.select("point", "lon", "lat"), 1.5 * metres)
+    ends = [F.col(f"a.{end}")[i].alias(f"{end}{i}") for end in ("start", "end") for i in range(3)]
+    pairs = near.select("a.line", "b.point", "b.lon", "b.lat", *ends)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lon, lat, *arc = (c.to_numpy(zero_copy_only=False) for c in batch.columns[2:])
+            distance = _metres_to_arcs(lon, lat, np.array(arc[:3]), np.array(arc[3:]))
+            found = pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(distance)], ["line", "point", "distance_m"])
+            yield found.filter(pa.array(distance <= metres))
+
+    schema = StructType([pairs.schema["line"], pairs.schema["point"], StructField("distance_m", DoubleType())])
+    return pairs.mapInArrow(measured, schema).groupBy("line", "point").agg(F.min("distance_m").alias("distance_m"))

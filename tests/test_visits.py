@@ -99,3 +99,11 @@ def test_event_calendar_matches_sql(spark, sf01):
     found = visits.event_calendar(spark, sf01).collect()
     assert {r.source == "tour_records" for r in found} == {True, False}
     assert same(found, duck(sf01, visits.EVENT_CALENDAR_SQL, ["feed_pages", "tour_records"]))
+
+
+def test_distance_to_lines_is_not_worked_out_over_and_over(spark):
+    """The search reads each pair's numbers once: copies of the formulas would make its plan many times as long."""
+    points = spark.createDataFrame([(1, 1.0, 2.0)], "point INT, lon DOUBLE, lat DOUBLE")
+    lines = spark.createDataFrame([(1, ("LineString", [[[1.0, 2.0], [1.1, 2.0]]]))],
+                                  "line INT, geometry STRUCT<type: STRING, parts: ARRAY<ARRAY<ARRAY<DOUBLE>>>>")
+    assert len(near_lines(points, lines, 500.0)._jdf.queryExecution().optimizedPlan().toString()) < 10_000
