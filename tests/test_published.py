@@ -105,3 +105,9 @@ def test_multipolygon_survives_a_round_trip(spark):
     polygons = json.loads(row.text)["coordinates"]
     assert row.status == "ok" and [len(p) for p in polygons] == [2, 1]
     assert sorted(map(tuple, polygons[0][1])) == sorted(map(tuple, square(1.0, 2.0)))
+
+
+def test_stops_near_places_are_counted_without_sorting_pairs(spark, sf001):
+    plan = published.transit_access_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    counts = [line for line in plan.splitlines() if "count(1)" in line]
+    assert counts and all("SortAggregate" not in line for line in counts)
