@@ -92,6 +92,63 @@ def within_areas(points: DataFrame, areas: DataFrame, area_ids: list[int] | Data
     return found.unionByName(missing)
 
 
+def _count_in_rings(areas: pa.Table, spots: pa.Table) -> pa.Table:
+    """Things inside each area of one grid cell: numbers per kind, and one row each for things that lie in several cells."""
+    spots = spots.sort_by("lat")
+    lon, lat, spread = (spots[c].to_numpy() for c in ("lon", "lat", "spread"))
+    things, thing = np.unique(spots["thing"].to_numpy(), return_inverse=True)
+    kinds = spots["kind"].combine_chunks().dictionary_encode()
+    kind = kinds.indices.to_numpy(zero_copy_only=False)
+    kind_of, spread_of = np.zeros(len(things), int), np.zeros(len(things), bool)
+    kind_of[thing], spread_of[thing] = kind, spread
+    rows, found_kinds, found_things, numbers = [], [], [], []
+    for row, (xs, ys, own) in enumerate(zip(*(areas[c].to_pylist() for c in ("xs", "ys", "own")), strict=True)):
+        x1, y1 = np.array(xs, float)[:, None], np.array(ys, float)[:, None]
+        x2, y2 = np.roll(x1, -1), np.roll(y1, -1)
+        near = slice(np.searchsorted(lat, np.nanmin(y1)), np.searchsorted(lat, np.nanmax(y1), "right"))
+        px, py = lon[near], lat[near]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            crossed = ((y1 > py) != (y2 > py)) & (px < (x2 - x1) * (py - y1) / (y2 - y1) + x1)
+        inside = np.zeros(len(things), bool)
+        inside[thing[near][crossed.sum(axis=0) % 2 == 1]] = True
+        if own is not None:
+            inside &= things != own
+        n = np.bincount(kind_of[inside & ~spread_of], minlength=len(kinds.dictionary))
+        several = np.flatnonzero(inside & spread_of)
+        some = np.flatnonzero(n)
+        rows += [row] * (len(some) + len(several))
+        found_kinds += [*some, *kind_of[several]]
+        found_things += [None] * len(some) + things[several].tolist()
+        numbers += [*n[some], *[1] * len(several)]
+    return pa.table({"area": areas["area"].take(pa.array(rows, pa.int64())), "kind": kinds.dictionary.take(pa.array(found_kinds, pa.int64())),
+                     "thing": pa.array(found_things, pa.int64()), "n": pa.array(numbers, pa.int64())})
+
+
+def count_inside(spots: DataFrame, areas: DataFrame, cell: float, shares: int = 8) -> DataFrame:
+    """How many things of each kind lie inside each area: ``area``, ``kind`` and ``n``, without zeros.
+
+    ``spots`` has ``thing`` (a long), its ``kind``, ``lon`` and ``lat``; a thing with several spots counts once, as soon as one
+    is inside.  ``areas`` has ``area`` (a text), ``ring`` and ``own``, a thing that isn't counted, or null.  Areas meet the spots
+    of the grid cells they touch, and only numbers leave a cell, not pairs.  The areas of a cell are dealt into ``shares``
+    groups, so that a dense town isn't one task.
+    """
+    at = spots.distinct().withColumns({"cx": _cell(F.col("lon"), cell), "cy": _cell(F.col("lat"), cell)})
+    cells = at.groupBy("thing").agg((F.min(F.struct("cx", "cy")) != F.max(F.struct("cx", "cy"))).alias("spread"))
+    dealt = at.join(cells, "thing").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    rings = areas.where(F.size("ring") > 0).select(
+        "area", "own", F.transform("ring", lambda p: p["lon"]).alias("xs"), F.transform("ring", lambda p: p["lat"]).alias("ys"))
+    for axis in "xy":
+        rings = rings.withColumn(f"c{axis}", F.explode(F.sequence(
+            _cell(F.array_min(f"{axis}s"), cell), _cell(F.array_max(f"{axis}s"), cell))))
+    rings = rings.withColumn("share", F.pmod(F.xxhash64("area"), F.lit(shares)).cast("int"))
+    on = ["cx", "cy", "share"]
+    found = rings.groupBy(on).cogroup(dealt.groupBy(on)).applyInArrow(
+        lambda a, s: _count_in_rings(a, s), "area STRING, kind STRING, thing BIGINT, n BIGINT")
+    # Things counted within one cell add up; one that lies in several cells may have been found in each.
+    once = found.groupBy("area", "kind", "thing").agg(F.when(F.col("thing").isNull(), F.sum("n")).otherwise(1).alias("n"))
+    return once.groupBy("area", "kind").agg(F.sum("n").alias("n"))
+
+
 def within_metres(a: DataFrame, b: DataFrame, metres: float, on: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Pairs of a row of ``a`` and a row of ``b`` that lie at most ``metres`` apart and agree in the ``on`` columns.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poiweave.functions.text import nonblank, strip_ws
 from poiweave.operators.quality import geometry_status
-from poiweave.operators.spatial import area_cells, near_lines, ray_inside
+from poiweave.operators.spatial import count_inside, near_lines
 from poiweave.plans.feeds import vget
 from poiweave.plans.places import place_members
 from poiweave.plans.published import located, published_features
@@ -20,7 +20,7 @@ TREK_LAYERS = "treks/"
 NEAR_METRES = 500.0
 NEARBY_LAYER = "places-near-treks"
 #: Grid cells in degrees, about the size of a quarter of an hour's travel.
-ZONE_CELL = 0.05
+ZONE_CELL = 0.1
 EVENT_TYPE = "Fêtes et manifestations"
 
 
@@ -56,16 +56,13 @@ def reachable_places(spark: SparkSession, root: str) -> DataFrame:
     A place that several sources publish counts once, and is inside as soon as one of its positions is.
     """
     members = place_members(spark, root)
-    zone = F.struct("feature_no", "threshold")
-    zones = read_table(spark, root, "travel_zones").dropDuplicates(["feature_no", "threshold"]).select(
-        zone.alias("area_id"), F.array("ring").alias("rings"))
-    cell = [F.floor(F.col(c) / ZONE_CELL).cast("long").alias(n) for c, n in (("lon", "cx"), ("lat", "cy"))]
-    spots = located(members).select("place_no", "layer", "lon", "lat", *cell).distinct()
-    inside = spots.join(area_cells(zones, ZONE_CELL), ["cx", "cy"]).where(
-        ray_inside(F.col("lon"), F.col("lat"), F.col("edges"))).select("area_id.*", "place_no", "layer").distinct()
-    start = members.select("feature_no", F.col("place_no").alias("start_no"))
-    others = inside.join(start, "feature_no", "left").where("start_no IS NULL OR start_no <> place_no")
-    return others.groupBy("feature_no", "threshold", "layer").agg(F.count("*").alias("n_places"))
+    start = members.select("feature_no", F.col("place_no").alias("own"))
+    zones = read_table(spark, root, "travel_zones").dropDuplicates(["feature_no", "threshold"]).join(start, "feature_no", "left").select(
+        F.concat_ws(" ", "feature_no", "threshold").alias("area"), "ring", "own")
+    spots = located(members).select(F.col("place_no").alias("thing"), F.col("layer").alias("kind"), "lon", "lat")
+    zone = F.split("area", " ")
+    return count_inside(spots, zones, ZONE_CELL).select(
+        zone[0].cast("bigint").alias("feature_no"), zone[1].cast("int").alias("threshold"), F.col("kind").alias("layer"), F.col("n").alias("n_places"))
 
 
 def _dates(texts: Column) -> Column:

@@ -8,7 +8,7 @@ from oracle import duck, same
 from pyspark.sql import functions as F
 
 from poiweave.operators.quality import geometry_status
-from poiweave.operators.spatial import near_lines
+from poiweave.operators.spatial import count_inside, near_lines
 from poiweave.plans import places, published, visits
 from poiweave.sources.layers import read_layers
 from poiweave.sources.tables import read_table
@@ -107,3 +107,14 @@ def test_distance_to_lines_is_not_worked_out_over_and_over(spark):
     lines = spark.createDataFrame([(1, ("LineString", [[[1.0, 2.0], [1.1, 2.0]]]))],
                                   "line INT, geometry STRUCT<type: STRING, parts: ARRAY<ARRAY<ARRAY<DOUBLE>>>>")
     assert len(near_lines(points, lines, 500.0)._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+
+
+def test_things_inside_areas_count_once_over_several_cells(spark):
+    """Made-up squares: one over four cells with a thing that has spots in two of them, and one that doesn't count its own thing."""
+    square = lambda x, y, size: [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+    areas = spark.createDataFrame([("a", square(0.5, 0.5, 1.0), None), ("b", square(0.0, 0.0, 0.9), 2), ("c", square(5.0, 5.0, 1.0), 1)],
+                                  "area STRING, ring ARRAY<STRUCT<lon: DOUBLE, lat: DOUBLE>>, own BIGINT")
+    spots = spark.createDataFrame([(1, "x", 0.8, 0.8), (1, "x", 1.2, 1.2), (1, "x", 0.7, 0.7), (2, "x", 0.6, 0.6), (2, "x", 0.65, 0.6), (3, "y", 1.4, 0.6),
+                                   (4, "y", 3.0, 3.0)], "thing BIGINT, kind STRING, lon DOUBLE, lat DOUBLE")
+    found = {(r.area, r.kind): r.n for r in count_inside(spots, areas, 1.0).collect()}
+    assert found == {("a", "x"): 2, ("a", "y"): 1, ("b", "x"): 1}
