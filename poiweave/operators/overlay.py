@@ -1,7 +1,9 @@
 """Union of overlapping geometries: lines split where they meet, boundaries inside other areas dropped, rest chained.
 
-The work is per edge: edges meet through a grid of box sizes, and a piece of boundary stays if exactly one of its sides
-lies in an area. Only the edges that remain, the outline itself, come together per group.
+The work is per edge, and a piece of boundary stays if exactly one of its sides lies in an area. Where many areas overlap,
+nearly all boundaries lie inside some other area. So the plane is split into ever smaller cells until a cell holds few
+edges; cells that one area fills have no outline in them and are left out with all their edges. Edges meet, and sides are
+tested, only within the cells that remain. Only the outline itself comes together per group.
 
 Coordinates are rounded to nine decimals (a tenth of a millimetre), and gaps or slivers below a millimetre may close.
 """
@@ -9,7 +11,9 @@ Coordinates are rounded to nine decimals (a tenth of a millimetre), and gaps or
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +25,12 @@ DECIMALS = 9
 ON_EDGE = 1e-9
 ASIDE = 4e-9
 SMALLEST_CELL = 1e-4
-STRIP_EDGES = 32
-BOX = ["x0", "y0", "x1", "y1"]
+CELL_EDGES = 24
+#: Edges this close to a cell count as in it, so that what touches across a cell's side is found.
+MARGIN = 2e-8
+#: No rounded coordinate falls on a side of a cell.
+ORIGIN = -1000.00000000031831
+CELL = ["level", "cx", "cy"]
 
 
 def _size(level: Column) -> Column:
@@ -78,14 +86,63 @@ def _edges(parts: Column) -> Column:
     return F.filter(F.flatten(F.transform(parts, of_part)), lambda e: e["a"] != e["b"])
 
 
-def _boxed(df: DataFrame) -> DataFrame:
-    ends = {"x0": F.least("a.x", "b.x"), "y0": F.least("a.y", "b.y"), "x1": F.greatest("a.x", "b.x"), "y1": F.greatest("a.y", "b.y")}
-    return df.withColumns(ends)
+def _crossed(x0: str, y0: str, x: str, y: str) -> str:
+    """Whether the way from (x0, y0), first along y and then along x, crosses an odd number of `edges`."""
+    up = f"(e.a.x > {x0}) <> (e.b.x > {x0})"
+    at_y = f"e.a.y + ({x0} - e.a.x) / (e.b.x - e.a.x) * (e.b.y - e.a.y)"
+    across = f"(e.a.y > {y}) <> (e.b.y > {y})"
+    at_x = f"e.a.x + ({y} - e.a.y) / (e.b.y - e.a.y) * (e.b.x - e.a.x)"
+    return f"""(size(filter(edges, e -> ({up} AND ({at_y} > {y0}) <> ({at_y} > {y}))
+        <> ({across} AND ({at_x} > {x0}) <> ({at_x} > {x})))) % 2 = 1)"""
+
+
+def _split(shapes: DataFrame) -> DataFrame:
+    """Shapes dealt out to the cells `cx0` to `cx1` and `cy0` to `cy1` of their `level`, each with its edges there.
+
+    `inside` says whether the position (`px`, `py`) lies in the area; in the result, this is the cell's lower left corner.
+    A row without edges is a cell that the area fills.
+    """
+    half = f"(size / 2 + {MARGIN})"
+    near = f"""least(e.a.x, e.b.x) <= x + size + {MARGIN} AND greatest(e.a.x, e.b.x) >= x - {MARGIN}
+        AND least(e.a.y, e.b.y) <= y + size + {MARGIN} AND greatest(e.a.y, e.b.y) >= y - {MARGIN}
+        AND abs((e.b.x - e.a.x) * (y + size / 2 - e.a.y) - (e.b.y - e.a.y) * (x + size / 2 - e.a.x))
+            <= {half} * (abs(e.b.x - e.a.x) + abs(e.b.y - e.a.y))"""
+    cells = shapes.withColumn("cx", F.explode(F.sequence("cx0", "cx1"))).withColumn("cy", F.explode(F.sequence("cy0", "cy1")))
+    placed = cells.withColumn("size", _size(F.col("level"))).withColumns(
+        {"x": F.lit(ORIGIN) + F.col("cx") * F.col("size"), "y": F.lit(ORIGIN) + F.col("cy") * F.col("size")})
+    return placed.selectExpr("key", *CELL, "is_area", f"is_area AND inside <> {_crossed('px', 'py', 'x', 'y')} AS inside", "x AS px", "y AS py",
+                             f"filter(edges, e -> {near}) AS edges").where("inside OR size(edges) > 0")
+
+
+def _cells(shapes: DataFrame) -> DataFrame:
+    """Shapes (`key`, `is_area`, `edges`) by cell, down to cells of few edges, without the cells that an area fills."""
+    ends = "flatten(transform(edges, e -> array(e.a.{0}, e.b.{0})))"
+    boxes = shapes.where("size(edges) > 0").selectExpr("*", *[f"array_{m}({ends.format(c)}) AS {c}{i}" for c in "xy" for i, m in enumerate(("min", "max"))])
+    extent = F.max(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"), F.lit(SMALLEST_CELL)))
+    first = boxes.groupBy("key").agg(F.greatest(F.ceil(F.log2(extent / SMALLEST_CELL)).cast("int") - 2, F.lit(0)).alias("level"))
+    reach = {f"c{c}{i}": F.floor((F.col(f"{c}{i}") - ORIGIN) / _size(F.col("level"))) for c in "xy" for i in (0, 1)}
+    # One group may hold most shapes: they are dealt out by their own content, not by group.
+    open_ = boxes.join(first, "key").withColumns(reach).selectExpr(
+        "key", "level", "is_area", "edges", "false AS inside", "x0 - 1 AS px", "y0 - 1 AS py", *reach).repartition(F.xxhash64("edges"))
+    found = []
+    while True:
+        dealt = written(_split(open_), "union")
+        state = dealt.groupBy("key", *CELL).agg(F.bool_or(F.size("edges") == 0).alias("filled"), F.sum(F.size("edges")).alias("n"))
+        kept = written(dealt.join(state.where("NOT filled"), ["key", *CELL]).withColumn(
+            "done", (F.col("n") <= CELL_EDGES) | (F.col("level") == 0)).drop("filled", "n"), "union")
+        found.append(kept.where("done").drop("done"))
+        rest = kept.where("NOT done")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        inner = [f"c{c} * 2 + {i} AS c{c}{i}" for c in "xy" for i in (0, 1)]
+        open_ = rest.selectExpr("key", "level - 1 AS level", "is_area", "edges", "inside", "px", "py", *inner)
 
 
 def _cuts(edges: DataFrame, on: list[str]) -> DataFrame:
-    """(edge, place) wherever an edge meets another one: crossings, and ends of one edge on the other."""
-    pairs = box_pairs(edges, edges, on).where("l.a < r.a OR (l.a = r.a AND l.b < r.b)")
+    """(edge, place) wherever an edge meets another one of its cell: crossings, and ends of one edge on the other."""
+    l, r = (edges.select(*on, *CELL, F.struct("a", "b").alias(side)) for side in "lr")
+    boxes = " AND ".join(f"least({p}.a.{c}, {p}.b.{c}) <= greatest({q}.a.{c}, {q}.b.{c})" for c in "xy" for p, q in ("lr", "rl"))
+    pairs = l.join(r, [*on, *CELL]).where(f"(l.a < r.a OR (l.a = r.a AND l.b < r.b)) AND {boxes}")
 
     def near(p: str, e: str) -> str:
         """Whether p lies on edge e, away from its ends."""
@@ -109,36 +166,18 @@ def _cuts(edges: DataFrame, on: list[str]) -> DataFrame:
 
 
 def _pieces(edges: DataFrame, on: list[str]) -> DataFrame:
-    """Edges cut wherever they meet others; a piece that several edges share is one row, from its smaller end."""
+    """Edges, given by cell, cut wherever they meet others; a piece that several edges share is one row, from its smaller end."""
     cuts = _cuts(edges, on).groupBy(*on, "a", "b").agg(F.collect_set("cut").alias("cuts"))
     along = "(p.x - a.x) * (b.x - a.x) + (p.y - a.y) * (b.y - a.y)"
     ordered = F.expr(f"transform(array_sort(transform(cuts, p -> struct({along} AS at, p AS p))), q -> q.p)")
     stops = F.concat(F.array("a"), F.coalesce(ordered, F.array().cast("array<struct<x: double, y: double>>")), F.array("b"))
-    steps = edges.join(cuts, [*on, "a", "b"], "left").select(*on, "is_line", stops.alias("stops")).select(
+    whole = edges.groupBy(*on, "a", "b").agg(F.bool_and("is_line").alias("is_line"))
+    steps = whole.join(cuts, [*on, "a", "b"], "left").select(*on, "is_line", stops.alias("stops")).select(
         *on, "is_line", F.explode(F.expr("transform(sequence(1, size(stops) - 1), i -> struct(stops[i - 1] AS p, stops[i] AS q))")).alias("s"))
     return steps.where("s.p <> s.q").groupBy(*on, F.least("s.p", "s.q").alias("a"), F.greatest("s.p", "s.q").alias("b")).agg(
         F.bool_and("is_line").alias("is_line"))
 
 
-def _strips(areas: DataFrame, on: list[str]) -> DataFrame:
-    """Areas cut into horizontal strips of about as many edges each, so that a test reads a slice of a long boundary."""
-    ys, xs = F.flatten(F.transform("parts", lambda r: r["y"])), F.flatten(F.transform("parts", lambda r: r["x"]))
-    bounds = areas.select(*on, "area", _edges(F.col("parts")).alias("edges"), F.array_min(ys).alias("low"), F.array_max(ys).alias("high"),
-                          F.array_min(xs).alias("x0"), F.array_max(xs).alias("x1")).where("high > low")
-    strip = "least(n - 1, int(floor(({0}(e.a.y, e.b.y) - low) / (high - low) * n)))"
-    rows = bounds.withColumn("n", F.ceil(F.size("edges") / STRIP_EDGES).cast("int")).withColumn("e", F.explode("edges")).drop("edges")
-    return rows.withColumn("strip", F.explode(F.expr(f"sequence({strip.format('least')}, {strip.format('greatest')})"))).groupBy(
-        *on, "area", "strip", "n", "low", "high", "x0", "x1").agg(F.collect_list("e").alias("edges")).selectExpr(
-        *on, "area", "edges", "x0", "x1", "low + (high - low) * strip / n AS y0",
-        "if(strip = n - 1, high, low + (high - low) * (strip + 1) / n) AS y1", "strip = n - 1 AS top")
-
-
-def _inside(x: str, y: str) -> Column:
-    """Even-odd test of a position against a strip's edges."""
-    return F.expr(f"""y0 <= {y} AND ({y} < y1 OR top AND {y} <= y1) AND size(filter(edges, e -> (e.a.y > {y}) <> (e.b.y > {y})
-        AND {x} < e.a.x + ({y} - e.a.y) / (e.b.y - e.a.y) * (e.b.x - e.a.x))) % 2 = 1""")
-
-
 def outline_rings(edges: list[tuple]) -> list[list[tuple]]:
     """Closed rings of directed edges; a loop that returns to a position it already passed is a ring of its own."""
     following = defaultdict(list)
@@ -206,9 +245,12 @@ def _assembled(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     out = []
     rings = outline_rings(places.get("area", []))
     outers = sorted((r for r in rings if _area(r) > 0), key=_area)
+    sizes = np.array([_area(r) for r in outers])
+    low, high = (np.array([m(r, axis=0) for r in outers]).reshape(-1, 2) for m in (np.min, np.max))
     holes = defaultdict(list)
     for hole in (r for r in rings if _area(r) < 0):
-        holes[next((i for i, outer in enumerate(outers) if _area(outer) > -_area(hole) and _holds(outer, hole)), -1)].append(hole)
+        around = (sizes > -_area(hole)) & (low <= np.max(hole, axis=0)).all(axis=1) & (high >= np.min(hole, axis=0)).all(axis=1)
+        holes[next((i for i in np.flatnonzero(around).tolist() if _holds(outers[i], hole)), -1)].append(hole)
     parts = [ring for i, outer in enumerate(outers) for ring in (outer, *holes[i])]
     if outers:
         out.append(("Polygon" if len(outers) == 1 else "MultiPolygon", parts))
@@ -235,27 +277,28 @@ def union_geometries(features: DataFrame, on: list[str]) -> DataFrame:
     group, keyed = ["key"], parts.select("key", "type", "parts")
     is_area, is_point = F.col("type").isin("Polygon", "MultiPolygon"), F.col("type").isin("Point", "MultiPoint")
     closed = F.transform("parts", lambda r: F.when(F.get(r, 0) != F.element_at(r, -1), F.concat(r, F.slice(r, 1, 1))).otherwise(r))
-    areas = keyed.where(is_area).select("key", F.filter(closed, lambda r: F.size(r) > 3).alias("parts")).distinct().withColumn(
-        "area", F.xxhash64("key", "parts"))
+    areas = keyed.where(is_area).select("key", F.filter(closed, lambda r: F.size(r) > 3).alias("parts")).distinct()
     lines = keyed.where(~is_area & ~is_point).select("key", "parts")
-    edges = areas.select("key", F.explode(_edges(F.col("parts"))).alias("e"), F.lit(False).alias("is_line")).union(
-        lines.select("key", F.explode(_edges(F.col("parts"))).alias("e"), F.lit(True).alias("is_line")))
-    edges = written(_boxed(edges.groupBy("key", F.least("e.a", "e.b").alias("a"), F.greatest("e.a", "e.b").alias("b")).agg(
-        F.bool_and("is_line").alias("is_line"))), "union")
-    pieces = _pieces(edges, group)
-    points = keyed.where(is_point).select("key", F.explode(F.flatten("parts")).alias("a")).distinct().join(
-        pieces.select("key", F.explode(F.array("a", "b")).alias("a")), ["key", "a"], "left_anti")
-    pieces = written(pieces.unionByName(points.select("key", "a", F.col("a").alias("b"), F.lit(None).cast("boolean").alias("is_line"))), "union")
-
-    # A probe stands on each side of a piece; a point is its own probe.
+    points = keyed.where(is_point).select("key", F.explode(F.flatten("parts")).alias("a")).distinct()
+    cells = written(_cells(areas.select("key", F.lit(True).alias("is_area"), _edges(F.col("parts")).alias("edges")).union(
+        lines.select("key", F.lit(False), _edges(F.col("parts")))).union(
+        points.select("key", F.lit(False), F.array(F.struct("a", F.col("a").alias("b")))))), "union")
+    edges = cells.select("key", *CELL, "is_area", F.explode("edges").alias("e")).where("e.a <> e.b").groupBy(
+        "key", *CELL, F.least("e.a", "e.b").alias("a"), F.greatest("e.a", "e.b").alias("b")).agg(F.bool_and(~F.col("is_area")).alias("is_line"))
+    pieces = written(_pieces(written(edges, "union"), group), "union")
+    apart = points.join(pieces.select("key", F.explode(F.array("a", "b")).alias("a")), ["key", "a"], "left_anti")
+    pieces = pieces.unionByName(apart.select("key", "a", F.col("a").alias("b"), F.lit(None).cast("boolean").alias("is_line")))
+
+    # A probe stands on each side of a piece; a point is its own probe. Pieces in no cell lie inside an area.
     length = "greatest(sqrt(pow(b.x - a.x, 2) + pow(b.y - a.y, 2)), 1e-300)"
-    probes = pieces.selectExpr("key", "a", "b", f"(a.x + b.x) / 2 - (b.y - a.y) / {length} * {ASIDE} AS lx", f"(a.y + b.y) / 2 + (b.x - a.x) / {length} * {ASIDE} AS ly",
-                               f"(a.x + b.x) / 2 + (b.y - a.y) / {length} * {ASIDE} AS rx", f"(a.y + b.y) / 2 - (b.x - a.x) / {length} * {ASIDE} AS ry")
-    boxes = probes.selectExpr("*", "least(lx, rx) AS x0", "least(ly, ry) AS y0", "greatest(lx, rx) AS x1", "greatest(ly, ry) AS y1")
-    covered = box_pairs(boxes, _strips(areas, group), group).select(
-        "key", "l.a", "l.b", "l.lx", "l.ly", "l.rx", "l.ry", "r.edges", "r.y0", "r.y1", "r.top").groupBy("key", "a", "b").agg(
-        F.bool_or(_inside("lx", "ly")).alias("left"), F.bool_or(_inside("rx", "ry")).alias("right"))
-    sides = pieces.join(covered, ["key", "a", "b"], "left").na.fill(False, ["left", "right"])
+    probes = pieces.selectExpr("*", "(a.x + b.x) / 2 AS x", "(a.y + b.y) / 2 AS y", f"(b.x - a.x) / {length} * {ASIDE} AS dx", f"(b.y - a.y) / {length} * {ASIDE} AS dy")
+    levels = sorted(r.level for r in cells.select("level").distinct().collect())
+    located = probes.withColumn("level", F.explode(F.lit(levels))).withColumns(
+        {f"c{c}": F.floor((F.col(c) - ORIGIN) / _size(F.col("level"))) for c in "xy"})
+    sides = located.join(cells, ["key", *CELL]).groupBy("key", "a", "b").agg(
+        F.first("is_line").alias("is_line"),
+        *[F.bool_or(F.expr(f"is_area AND inside <> {_crossed('px', 'py', *at)}")).alias(side)
+          for side, at in (("left", ("(x - dy)", "(y + dx)")), ("right", ("(x + dy)", "(y - dx)")))])
     # The area lies to the left of every edge of its outline.
     kept = sides.where("left <> right OR NOT left AND coalesce(is_line, true)").selectExpr(
         "key", "CASE WHEN left <> right THEN 'area' WHEN is_line THEN 'line' ELSE 'point' END AS kind",

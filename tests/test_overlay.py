@@ -7,7 +7,7 @@ import random
 import pytest
 
 from poiweave.functions.geometry import GEOMETRY
-from poiweave.operators.overlay import _area, box_pairs, chained_lines, union_geometries
+from poiweave.operators.overlay import _area, _cells, box_pairs, chained_lines, union_geometries
 
 SCHEMA = f"g STRING, geometry {GEOMETRY}"
 
@@ -77,6 +77,25 @@ def test_union_holds_the_same_positions_as_its_members(spark):
             assert _in_rings(shapes[0].parts, x, y) == any(_in_rings(m, x, y) for m in members)
 
 
+def test_edges_inside_a_heap_of_areas_are_left_out(spark):
+    """2,000 squares over each other: nearly every edge crosses hundreds of others, but few come near the outline."""
+    rng = random.Random(3)
+    rows = []
+    for _ in range(2000):
+        x, y = rng.random(), rng.random()
+        corners = [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1)]
+        rows.append(("g", True, [{"a": dict(zip("xy", a)), "b": dict(zip("xy", b))} for a, b in zip(corners, corners[1:] + corners[:1], strict=True)]))
+    place = "STRUCT<x: DOUBLE, y: DOUBLE>"
+    cells = _cells(spark.createDataFrame(rows, f"key STRING, is_area BOOLEAN, edges ARRAY<STRUCT<a: {place}, b: {place}>>"))
+    in_cell = [r.n for r in cells.selectExpr("key", "level", "cx", "cy", "size(edges) AS n").groupBy("key", "level", "cx", "cy").agg({"n": "sum"}).toDF(
+        "key", "level", "cx", "cy", "n").collect()]
+    assert sum(n * n for n in in_cell) < 40 * len(rows)
+    (shape,) = _union(spark, *[("Polygon", [_square(r[2][0]["a"]["x"], r[2][0]["a"]["y"])]) for r in rows]).values()
+    xs, ys = [p[0] for p in shape[0]], [p[1] for p in shape[0]]
+    assert min(xs) == pytest.approx(min(r[2][0]["a"]["x"] for r in rows), abs=1e-8)
+    assert max(ys) == pytest.approx(max(r[2][0]["a"]["y"] for r in rows) + 1, abs=1e-8)
+
+
 def test_lines_chain_through_joints():
     p = [(0.0, float(i)) for i in range(6)]
     assert chained_lines([(p[0], p[1]), (p[1], p[2])]) == [[p[0], p[1], p[2]]]
