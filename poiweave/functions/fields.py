@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poiweave.functions.maps import let
 from poiweave.functions.text import is_blank, lenient_double, strict_long, strip_ws
 
 
@@ -115,10 +116,15 @@ def route_entries(packed: Column, distance: Column, practices: dict[str, str] =
         duration_minutes(F.get(f, 1)).alias("duration_minutes"),
         route_length(distance).alias("length"),
     ))
-    rev = F.reverse(typed)
-    last = F.filter(rev, lambda e, i: ~F.exists(F.slice(rev, 1, i), lambda p: p["mode"] == e["mode"]))
-    firsts = F.filter(typed, lambda e, i: ~F.exists(F.slice(typed, 1, i), lambda p: p["mode"] == e["mode"]))
-    return F.transform(firsts, lambda e: F.get(F.filter(last, lambda l: l["mode"] == e["mode"]), 0))
+
+    def first_of_mode(all_: Column) -> Column:
+        return F.filter(all_, lambda e, i: ~F.exists(F.slice(all_, 1, i), lambda p: p["mode"] == e["mode"]))
+
+    def merged(all_: Column) -> Column:
+        return let(let(F.reverse(all_), first_of_mode), lambda last: F.transform(
+            first_of_mode(all_), lambda e: F.get(F.filter(last, lambda l: l["mode"] == e["mode"]), 0)))
+
+    return let(typed, merged)
 
 
 def has_unknown_practice(packed: Column, practices: dict[str, str] = PRACTICES) -> Column:

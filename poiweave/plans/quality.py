@@ -10,7 +10,7 @@ from poiweave.operators.attributes import drop_expired, trim_attributes
 from poiweave.operators.quality import dangling_refs, geometry_status
 from poiweave.operators.validate import check_attributes, drop_invalid_values
 from poiweave.plans import osm
-from poiweave.session import run_dir, work_dir
+from poiweave.session import run_dir, work_dir, written
 from poiweave.sources.layers import published_data, write_catalog, write_layers
 from poiweave.sources.tables import read_table
 
@@ -48,8 +48,9 @@ def finalize(features: DataFrame, sidecars: DataFrame, out: str, as_of: str, str
     live = drop_expired(features.withColumn("_end", end), as_of, "_end").drop("_end")
     trimmed = trim_attributes(live)
     status = geometry_status(F.col("geometry"))
-    geo = trimmed.withColumn("_geo", status)
-    rules = C.schema_rules(sidecars)
+    # Checks, repairs, rejects and layers all read these rows: they are worked out once.
+    geo = written(trimmed.withColumn("_geo", status), "trimmed")
+    rules = written(C.schema_rules(sidecars), "rules")
     findings = attribute_findings(geo.where(F.col("_geo") == "ok").drop("_geo"), rules)
     findings.write.mode("overwrite").parquet(f"{out}/findings")
     findings = spark.read.parquet(f"{out}/findings")

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from poiweave.functions.maps import entry, map_from_first
 from poiweave.operators.attributes import derive_attributes, drop_expired, exclude_rows, route_layers
+from poiweave.plans.osm import _first_entries
 
 
 def _bags(spark, rows):
@@ -40,3 +42,14 @@ def test_route_expire_exclude(spark):
     assert sorted(r.id for r in drop_expired(df, "2025-06-01").collect()) == ["2", "3"]
     assert sorted(r.layer for r in route_layers(df, "concat('x-', kind)").collect()) == ["x-a", "x-b", "x-c"]
     assert sorted(r.id for r in exclude_rows(df, "end_date < '2025-06-01'").collect()) == ["2", "3"]
+
+
+def test_costly_entries_are_worked_out_once_per_row(spark, capsys):
+    """Repeated keys are dropped without computing all entries again for each of them."""
+    df = spark.createDataFrame([([("a", "x"), ("A", "y"), ("b", "z")],)], "m ARRAY<STRUCT<key: STRING, value: STRING>>")
+    loud = F.transform("m", lambda e: entry(F.upper(e["key"]), e["value"]))
+    for keep_first in (map_from_first, _first_entries):
+        out = df.select(keep_first(loud).alias("m"))
+        out.explain()
+        assert capsys.readouterr().out.count("upper(") == 1
+        assert out.first().m == {"A": "x", "B": "z"}
