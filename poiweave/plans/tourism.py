@@ -21,7 +21,7 @@ from poiweave.functions.schedules import (
 )
 from poiweave.model import bag, rejects, to_features, vlist, vnum, vtext, vtexts
 from poiweave.plans.feeds import _records_of, contacts, flatten_hierarchy_rows, localized, pivot_awards, vget
-from poiweave.session import run_dir
+from poiweave.session import run_dir, written
 from poiweave.sources.layers import write_catalog, write_layers
 
 EVENT_TYPE = "FETE_ET_MANIFESTATION"
@@ -181,7 +181,8 @@ def tourism_layers(spark: SparkSession, root: str, out_dir: str | None = None) -
     out = f"{out_dir or run_dir(spark, 'published')}/tourism"
     a, ar = apidae_feature_parts(spark, root)
     t, tr = tourism_system_feature_parts(spark, root)
-    feats = a.unionByName(t)
+    # The layer names, the layers and the catalog all read the mapped features: the feeds are parsed once for them.
+    feats = written(a.unionByName(t), "tourism")
     layers = feats.select("layer").distinct().select(
         "layer", F.create_map(F.lit("fr-FR"), F.col("layer")).alias("name"),
         F.lit(None).cast("string").alias("attribution"), F.lit(False).alias("internal"))

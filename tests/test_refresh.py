@@ -1,7 +1,9 @@
 from __future__ import annotations
 
-from poiweave.plans import osm, refresh
-from poiweave.sources.layers import published_manifest
+from datetime import datetime
+
+from poiweave.plans import osm, refresh, tourism
+from poiweave.sources.layers import published_manifest, write_layers
 
 
 def test_cache_reuses_fresh_entries_and_recomputes_stale_ones(spark, sf001, tmp_path):
@@ -39,3 +41,24 @@ def test_partial_refresh_leaves_other_layers_alone(spark, sf001, tmp_path):
     after = state()
     assert {name: n for name, (n, _) in before.items()} == {name: n for name, (n, _) in after.items()}
     assert {name for name in before if after[name][1] != before[name][1]} == refreshed
+
+
+def test_tourism_feeds_are_parsed_once_for_their_layers(spark, tmp_path, monkeypatch):
+    """One made-up object; its layers come from the written features, not from the landed pages again."""
+    body = """{"numFound": 1, "objetsTouristiques": [{"id": 1, "type": "HOTELLERIE", "nom": {"libelleFr": "Hôtel du Port"},
+        "gestion": {"dateModification": "2024-01-01T00:00:00+01:00"},
+        "localisation": {"geolocalisation": {"geoJson": {"type": "Point", "coordinates": [-0.8, 43.2]}}}}]}"""
+    pages = spark.createDataFrame(
+        [("apidae/sel-100", 0, "https://feed.example/0", 200, datetime(2024, 1, 2), body)],
+        "feed STRING, page_no INT, url STRING, status INT, fetched_at TIMESTAMP, body STRING")
+    pages.write.parquet(str(tmp_path / "feed_pages.parquet"))
+    given = []
+
+    def publish(features, layers, out):
+        given.extend([features, layers])
+        return write_layers(features, layers, out)
+
+    monkeypatch.setattr(tourism, "write_layers", publish)
+    rows = tourism.tourism_layers(spark, str(tmp_path), out_dir=str(tmp_path / "out")).collect()
+    assert [(r.status, r.rows) for r in rows] == [("published", 1)]
+    assert not [f for df in given for f in df.inputFiles() if "feed_pages" in f]
