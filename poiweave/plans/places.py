@@ -9,7 +9,14 @@ from poiweave.functions import geometry as G
 from poiweave.functions.text import is_blank
 from poiweave.operators.components import connected_groups
 from poiweave.operators.quality import geometry_status
-from poiweave.plans.published import located, published_features, registry_key, unkeyed_place_pairs
+from poiweave.plans.published import (
+    DISTANCE_SQL,
+    UNKEYED_PLACE_PAIRS_SQL,
+    located,
+    published_features,
+    registry_key,
+    unkeyed_place_pairs,
+)
 from poiweave.session import run_dir, written
 from poiweave.sources.layers import write_layers
 from poiweave.sources.tables import read_table
@@ -100,3 +107,48 @@ def place_register(spark: SparkSession, root: str, out_dir: str | None = None) -
     write_layers(places.select("layer", "id", "updated_at", "source", "geometry", "tags", "natives", "refs"), layers,
                  f"{out_dir or run_dir(spark, 'published')}/places")
     return places.select("place_no", "layer", "members", "id", "tag_from")
+
+
+# Reference SQL of the register, in DuckDB's dialect: groups are found by following links from every feature.
+PLACE_REGISTER_SQL = rf"""
+WITH RECURSIVE pairs AS ({UNKEYED_PLACE_PAIRS_SQL}),
+rows_ AS (
+  SELECT DISTINCT ON (feature_no) *, geometry->>'$.type' AS kind, geometry->'$.coordinates' AS coords
+  FROM published_features WHERE layer NOT IN (SELECT layer FROM layer_sidecars WHERE internal)
+),
+sound AS (
+  SELECT feature_no, src_rank, layer, id, tags, nullif(trim(tags->>'$.ref.registry'), '') AS filled, tags->>'$.ref.registry' AS registry,
+         CASE WHEN kind = 'Point' THEN CAST(coords->>'$[0]' AS DOUBLE) END AS lon, CASE WHEN kind = 'Point' THEN CAST(coords->>'$[1]' AS DOUBLE) END AS lat
+  FROM rows_
+  WHERE CASE kind WHEN 'Point' THEN NOT (CAST(coords->>'$[0]' AS DOUBLE) = 0 AND CAST(coords->>'$[1]' AS DOUBLE) = 0)
+             WHEN 'LineString' THEN json_array_length(coords) >= 2
+             WHEN 'Polygon' THEN len([r for r in CAST(coords AS JSON[]) if json_array_length(r) < 4]) = 0
+             WHEN 'MultiPolygon' THEN len([r for r in flatten(CAST(coords AS JSON[][])) if json_array_length(r) < 4]) = 0 END
+),
+nodes AS (
+  SELECT *, CASE WHEN filled IS NULL THEN feature_no ELSE min(feature_no) OVER (PARTITION BY layer, filled IS NULL, registry) END AS node FROM sound
+),
+links AS (
+  SELECT a.node AS x, b.node AS y FROM pairs JOIN nodes a ON a.feature_no = feature_no_a JOIN nodes b ON b.feature_no = feature_no_b
+),
+reach(node, other) AS (
+  SELECT node, node FROM nodes UNION
+  SELECT r.node, l.y FROM reach r JOIN (SELECT x, y FROM links UNION SELECT y, x FROM links) l ON r.other = l.x
+),
+grouped AS (SELECT n.*, g.component FROM nodes n JOIN (SELECT node, min(other) AS component FROM reach GROUP BY node) g USING (node)),
+void AS (
+  SELECT component FROM grouped WHERE filled IS NOT NULL GROUP BY component HAVING count(DISTINCT registry) > 1
+  UNION SELECT a.component FROM grouped a JOIN grouped b USING (component)
+    WHERE a.lon IS NOT NULL AND b.lon IS NOT NULL AND {DISTANCE_SQL} > {PLACE_METRES}
+),
+members AS (SELECT *, CASE WHEN component IN (SELECT component FROM void) THEN node ELSE component END AS place_no FROM grouped),
+named AS (SELECT place_no, src_rank, feature_no, unnest(json_keys(tags)) AS key, tags FROM members),
+valued AS (SELECT *, json_extract(tags, '$."' || key || '"') AS v FROM named),
+first_ AS (
+  SELECT place_no, key, arg_min(feature_no, (src_rank, feature_no)) AS feature_no FROM valued
+  WHERE CAST(v AS VARCHAR) NOT IN ('null', 'false', '[]', '{{}}') AND NOT regexp_full_match(v->>'$', '\s*') GROUP BY place_no, key
+),
+tag_from AS (SELECT place_no, map_from_entries(list((key, feature_no))) AS tag_from FROM first_ GROUP BY place_no)
+SELECT place_no, layer, list_sort(list(feature_no)) AS members, arg_min(id, (src_rank, feature_no)) AS id, coalesce(any_value(tag_from), MAP {{}}) AS tag_from
+FROM members LEFT JOIN tag_from USING (place_no) GROUP BY place_no, layer
+"""
